@@ -1,0 +1,61 @@
+"""The star schema as its readers see it, whether it is stored or derived on the spot."""
+
+from abc import abstractmethod
+from collections.abc import Callable, Collection
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cargolake.policy import TODAY
+from cargolake.sources.tables import Tables
+
+
+class Star(Tables):
+    """Dimensions and facts by name, with the ``silver`` they come from as of ``today``."""
+
+    def __init__(self, silver: Tables, today: date = TODAY):
+        super().__init__(silver.spark)
+        self.silver = silver
+        self.today = today
+
+    @abstractmethod
+    def orders(self, *columns: str) -> DataFrame:
+        """``ft_tracking`` at one row per order: ``ss`` and the named order-level columns.
+
+        Service indicators count orders, not lines. ``valor_item`` is the total of the lines.
+        """
+
+
+class Fact(NamedTuple):
+    """A fact's columns, and a builder that joins only what the columns asked of it require."""
+
+    columns: tuple[str, ...]
+    build: Callable[[Star, Collection[str]], DataFrame]
+
+
+def fact(columns: str) -> Callable[[Callable[[Star, Collection[str]], DataFrame]], Fact]:
+    """Declare the decorated builder as a fact with these blank-separated columns."""
+    return lambda build: Fact(tuple(columns.split()), build)
+
+
+class StoredStar(Star):
+    """The star as the gold layer holds it."""
+
+    def __init__(self, silver: Tables, gold: Tables):
+        super().__init__(silver)
+        self._gold = gold
+
+    def names(self) -> list[str]:
+        return self._gold.names()
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        return self._gold.read(name, *columns)
+
+    def orders(self, *columns: str) -> DataFrame:
+        lines = self.read("ft_tracking", "ss", *columns)
+        if "valor_item" not in columns:
+            return lines.distinct()
+        by_order = lines.groupBy(*lines.drop("valor_item").columns)
+        return by_order.agg(F.sum("valor_item").alias("valor_item"))
