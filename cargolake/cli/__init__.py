@@ -1,24 +1,25 @@
-"""The command line. It exits with 1 when a gate rejects the data, so a scheduler can stop there."""
+"""The command line. It exits with 3 when a gate rejects the data, and with 1 when a job fails."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cargolake.catalog import summary
-from cargolake.cli.commands import COMMANDS
+from cargolake.cli.commands import COMMANDS, job
 from cargolake.cli.options import OPTIONS
 from cargolake.session import build_session
+from cargolake.sources.lake import IncompleteLayer
 from cargolake.sources.scratch import materialize
 
+# Apart from failure and misuse, since a scheduler should retry a crash but not rejected data.
+REJECTED = 3
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per command function, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="cargolake", description=__doc__)
-    parser.add_argument("--output", help="also write the whole result here as Parquet; must be new")
-    parser.add_argument("--rows", type=int, default=200, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         options = commands.add_parser(name, help=summary(command), description=command.__doc__)
@@ -32,6 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
                 default=None if required else parameter.default,
                 **OPTIONS[parameter.name],
             )
+        options.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        options.add_argument("--rows", type=int, default=200, help="how many result rows to print")
     return parser
 
 
@@ -40,19 +43,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     command, output, rows = (arguments.pop(name) for name in ("command", "output", "rows"))
     spark = build_session(f"cargolake {command.__name__}")
-    result = command(spark, **arguments)
+    try:
+        result = command(spark, **arguments)
+    except IncompleteLayer as error:
+        raise SystemExit(f"cargolake: {error}") from error
     if result is None:
         return 0
+    failure = _failure_condition(result)
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)
-    elif not result.isLocal():
+    elif failure and not result.isLocal():
         result = materialize(result)
-    result.show(rows, truncate=False)
-    return int(_has_failed_checks(result))
+    # Jobs leave their rows unordered; sorting for display keeps only the rows that are shown.
+    (result.orderBy(*result.columns) if command is job else result).show(rows, truncate=False)
+    return REJECTED if failure and not result.where(failure).isEmpty() else 0
 
 
-def _has_failed_checks(result: DataFrame) -> bool:
+def _failure_condition(result: DataFrame) -> str | None:
+    """What marks a failed check in this result; None if it is not a report of checks."""
     if "failed_checks" in result.columns:
-        return not result.where(F.col("failed_checks") > 0).isEmpty()
-    return ("ok", "boolean") in result.dtypes and not result.where(~F.col("ok")).isEmpty()
+        return "failed_checks > 0"
+    return "NOT ok" if ("ok", "boolean") in result.dtypes else None

@@ -15,7 +15,7 @@ from cargolake.gold.incremental import merge_suppliers, refresh_tracking
 from cargolake.plans.chain import Settings, run_chain
 from cargolake.policy import TODAY
 from cargolake.quality.bands import Bands
-from cargolake.quality.gold_checks import gold_ruler
+from cargolake.quality.gold_checks import judge_gold
 from cargolake.quality.staging_checks import staging_ruler
 from cargolake.silver.build import build_silver
 from cargolake.silver.rules import APPROVED_MEASURES
@@ -80,20 +80,20 @@ def silver(
 ) -> DataFrame:
     """Apply the cleaning rules to bronze and audit each against its approved measure."""
     layers = Lake(spark, lake)
-    return build_silver(layers.bronze, layers.silver, expected)
+    return build_silver(layers.bronze.completed(), layers.silver, expected)
 
 
 def gold(spark: SparkSession, lake: str, today: date = TODAY) -> DataFrame:
     """Build the star schema from silver."""
     layers = Lake(spark, lake)
-    return build_gold(layers.silver, layers.gold, today)
+    return build_gold(layers.silver.completed(), layers.gold, today)
 
 
 def check_gold(
     spark: SparkSession, lake: str, bands: Bands | None = None, invalid_rows: int | None = None
 ) -> DataFrame:
     """Accept or reject stored gold by conservation, key resolution and indicators."""
-    return gold_ruler(spark, lake, bands, invalid_rows)
+    return judge_gold(Lake(spark, lake), bands, invalid_rows)
 
 
 def publish(
@@ -178,7 +178,7 @@ def job(spark: SparkSession, name: str, source: str, into: str | None = None) ->
     """Run one job by name."""
     function = named_jobs().get(name)
     if function is None:
-        raise SystemExit(f"no job is named {name}; the jobs command lists them")
+        raise SystemExit(f"cargolake: no job is named {name}; the jobs command lists them")
     destinations = {"lake", "target", "report"} & inspect.signature(function).parameters.keys()
     return function(spark, source, **dict.fromkeys(destinations, into))
 

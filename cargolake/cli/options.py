@@ -1,6 +1,7 @@
 """What each command-line option means and how it is read, by the parameter name that takes it."""
 
 import json
+from argparse import ArgumentTypeError
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -12,12 +13,18 @@ from cargolake.quality.bands import Bands, parse_bands
 
 def json_file(path: str) -> Any:
     """The document in a local JSON file."""
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
 def bands_file(path: str) -> Bands:
     """The bands in a local JSON file."""
-    return parse_bands(json_file(path))
+    try:
+        return parse_bands(json_file(path))
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
 OPTIONS: dict[str, dict[str, Any]] = {

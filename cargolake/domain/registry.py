@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolake.functions.lists import in_force
 from cargolake.operators.joins import broadcast_if_small
 from cargolake.sources.tables import Tables
 
@@ -40,3 +41,13 @@ def newest_value() -> Column:
 def newest_parameter(tables: Tables, code: str) -> Column:
     """A parameter's newest value as a scalar subquery; null if it has no version."""
     return parameter_versions(tables).where(F.col("codigo") == code).agg(newest_value()).scalar()
+
+
+def with_parameter_in_force(
+    frame: DataFrame, tables: Tables, code: str, day: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the value that a parameter had on ``day``; null before its first version."""
+    versions = parameter_versions(tables).where(F.col("codigo") == code)
+    by_id = F.sort_array(F.collect_list(F.struct("id", "vigencia_inicio", "valor")))
+    history = frame.withColumn(name, versions.agg(by_id).scalar())
+    return history.withColumn(name, in_force(name, day)["valor"])

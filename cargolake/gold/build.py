@@ -14,7 +14,6 @@ from cargolake.session import run_concurrently
 from cargolake.silver.build import SILVER_TABLES, build_silver
 from cargolake.sources.lake import Lake, Layer, open_raw
 from cargolake.sources.literals import literal_table
-from cargolake.sources.manifest import MANIFEST_FILE, Manifest, has_finished
 from cargolake.sources.tables import Tables
 
 
@@ -37,7 +36,7 @@ def build_gold(silver: Tables, gold: Layer, today: date = TODAY) -> DataFrame:
     Every table is written whole, so no year of an earlier run survives. The census is also saved
     as the layer's ``_manifest.json``.
     """
-    manifest = Manifest(silver.spark, gold.location(MANIFEST_FILE))
+    manifest = gold.begin_build()
     star = DerivedStar(silver, today)
     stored = run_concurrently(silver.spark, partial(write_table, star, gold), star.names())
     counts = census(dict(zip(star.names(), stored, strict=True)))
@@ -60,7 +59,7 @@ def gold_build(spark: SparkSession, source: str, lake: str | None = None) -> Dat
 def built_lake(spark: SparkSession, source: str) -> Lake:
     """The lake at ``source`` if it has a finished gold layer, or else a new one built from it."""
     lake = Lake(spark, source)
-    if not has_finished(spark, lake.gold.location(MANIFEST_FILE)):
+    if not lake.gold.manifest():
         lake = Lake(spark)
         gold_build(spark, source, lake.path)
     return lake

@@ -143,9 +143,14 @@ def vehicles(silver: Tables) -> DataFrame:
     return number_codes(vehicle_types(silver), "sk_veiculo")
 
 
+def supplier_names(silver: Tables) -> DataFrame:
+    """Every mention of a supplier."""
+    return silver.read("agendamento", "fornecedor")
+
+
 def suppliers(silver: Tables) -> DataFrame:
     """Supplier names exactly as typed, numbered in order."""
-    return number_members(silver.read("agendamento", "fornecedor"), "sk_fornecedor")
+    return number_members(supplier_names(silver), "sk_fornecedor")
 
 
 def delivery_modes(silver: Tables) -> DataFrame:

@@ -32,9 +32,8 @@ def freight(star: Star, wanted: Collection[str]) -> DataFrame:
     # The client and the year are the invoice's own, which may differ from the order's.
     of_order = set(wanted) - {"sk_cliente", "ano"}
     if "sk_meta_frete" in wanted:
-        destination = ["sk_geografia", "tipo_destino"]
-        orders = order_attributes(star, {*of_order, *destination})
-        orders = orders.join(broadcast_if_small(_targets_by_town(star)), destination, "left")
+        orders = order_attributes(star, {*of_order, "sk_geografia", "tipo_destino"})
+        orders = _with_price_target(star, orders)
     else:
         orders = order_attributes(star, of_order)
     if "quantidade_material" in wanted:
@@ -52,14 +51,15 @@ def freight(star: Star, wanted: Collection[str]) -> DataFrame:
     )
 
 
-def _targets_by_town(star: Star) -> DataFrame:
+def _with_price_target(star: Star, orders: DataFrame) -> DataFrame:
     towns = code_list(star.silver, "municipio", "id AS sk_geografia", "regiao_id")
     targets = (
         star.read("dim_meta_frete")
         .groupBy("regiao_id", "tipo_destino")
         .agg(F.min("sk_meta_frete").alias("sk_meta_frete"))
     )
-    return towns.join(broadcast_if_small(targets), "regiao_id").drop("regiao_id")
+    placed = orders.join(broadcast_if_small(towns), "sk_geografia", "left")
+    return placed.join(broadcast_if_small(targets), ["regiao_id", "tipo_destino"], "left")
 
 
 @fact("""
@@ -71,10 +71,14 @@ def margin(star: Star, wanted: Collection[str]) -> DataFrame:
     """A row per freight invoice, return cost and storage invoice: revenue less taxes and cost."""
     operations = union_all([_transport_operations(star, wanted), _storage_operations(star.silver)])
     operations = operations.withColumns(_posting_keys())
-    if set(wanted) <= set(operations.columns):
-        return operations
-    tax = F.col("receita") * newest_parameter(star.silver, REVENUE_TAX)
-    space = F.col("m3_medio") * newest_parameter(star.silver, SPACE_COST)
+    needs_costs = not set(wanted) <= set(operations.columns)
+    return _with_costs(operations, star.silver) if needs_costs else operations
+
+
+def _with_costs(operations: DataFrame, silver: Tables) -> DataFrame:
+    """Tax and space are costed at today's rates for all of history, so that years compare."""
+    tax = F.col("receita") * newest_parameter(silver, REVENUE_TAX)
+    space = F.col("m3_medio") * newest_parameter(silver, SPACE_COST)
     costed = operations.withColumns(
         {
             "imposto_faturamento": F.when(F.col("fl_dev_reentrega"), 0).otherwise(tax).cast(_EXACT),

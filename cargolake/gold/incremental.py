@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.gold.dimensions import vehicle_types
+from cargolake.gold.keys import extend_stored_dimensions
 from cargolake.gold.model import DerivedStar
 from cargolake.operators.numbering import number_new_members
 from cargolake.operators.reshape import union_all
@@ -66,13 +66,13 @@ def refresh_tracking(raw: Tables, gold: Layer, loaded_since: datetime) -> DataFr
     A late line, passage or delivery affects the year its order was requested in, however long ago.
     Other years' files are not touched. Returns each year's rows before and after.
     """
-    before, touched, vehicles = run_concurrently(
+    before, touched, dimensions = run_concurrently(
         raw.spark,
         lambda step: step(),
         [
             partial(_tracking_counts, gold),
             partial(_touched_years, raw, loaded_since),
-            partial(_extended_vehicles, raw, gold),
+            partial(extend_stored_dimensions, raw, gold, "ft_tracking"),
         ],
     )
     if touched:
@@ -81,7 +81,7 @@ def refresh_tracking(raw: Tables, gold: Layer, loaded_since: datetime) -> DataFr
         nearby = F.col("ss").between(min(lows), max(highs))
         scope = dict.fromkeys(ORDER_TABLES, nearby)
         scope["pedido"] = nearby & F.year("dt_solicitacao").isin(*touched)
-        star = DerivedStar(Conformed(Filtered(raw, scope)), dimensions={"dim_veiculo": vehicles})
+        star = DerivedStar(Conformed(Filtered(raw, scope)), dimensions=dimensions)
         gold.replace_partitions("ft_tracking", star.read("ft_tracking"), "ano")
 
     report = []
@@ -104,14 +104,6 @@ def _touched_years(raw: Tables, loaded_since: datetime) -> dict[int, tuple[int,
     return {year: (low, high) for year, touched, low, high in years.collect() if touched}
 
 
-def _extended_vehicles(raw: Tables, gold: Layer) -> DataFrame:
-    """The stored vehicle dimension, with new types appended so that old years' keys stay valid."""
-    new = number_new_members(gold.read("dim_veiculo"), vehicle_types(raw), "sk_veiculo")
-    if not new.isEmpty():
-        gold.append("dim_veiculo", new)
-    return gold.read("dim_veiculo")
-
-
 def _tracking_counts(gold: Layer) -> dict[int, tuple[int, int]]:
     by_year = gold.read("ft_tracking").groupBy("ano").agg(F.count("*"), F.count_if("fl_entregue"))
     return {year: (rows, delivered) for year, rows, delivered in by_year.collect()}

@@ -12,7 +12,6 @@ from cargolake.gold.star import Fact, Star, StoredStar
 from cargolake.policy import TODAY
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.lake import Lake
-from cargolake.sources.manifest import MANIFEST_FILE, has_finished
 from cargolake.sources.tables import Tables
 
 FACTS: dict[str, Fact] = {
@@ -66,6 +65,4 @@ class DerivedStar(Star):
 def open_star(spark: SparkSession, source: str) -> Star:
     """The stored star of a lake at ``source``, or else one derived from what is there."""
     silver, gold = open_silver(spark, source), Lake(spark, source).gold
-    if has_finished(spark, gold.location(MANIFEST_FILE)):
-        return StoredStar(silver, gold)
-    return DerivedStar(silver)
+    return StoredStar(silver, gold) if gold.manifest() else DerivedStar(silver)

@@ -1,7 +1,7 @@
 """Rebuild a single gold table.
 
 Each job derives its table from ``source``, a staging folder or a lake, replaces it in ``lake`` and
-returns it as stored.
+returns it as stored. A fact keeps to the vehicle and supplier keys that ``lake`` already holds.
 """
 
 from datetime import date
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cargolake.gold.build import write_table
 from cargolake.gold.dimensions import key_column
-from cargolake.gold.model import DerivedStar
+from cargolake.gold.keys import extend_stored_dimensions
+from cargolake.gold.model import FACTS, DerivedStar
 from cargolake.operators.reshape import union_all
 from cargolake.policy import TODAY
 from cargolake.session import run_concurrently
@@ -143,4 +144,6 @@ def ft_armazenagem_cobranca(spark: SparkSession, source: str, lake: str | None =
 def _rebuild(
     spark: SparkSession, source: str, lake: str | None, name: str, today: date = TODAY
 ) -> DataFrame:
-    return write_table(DerivedStar(open_silver(spark, source), today), Lake(spark, lake).gold, name)
+    silver, gold = open_silver(spark, source), Lake(spark, lake).gold
+    stored = extend_stored_dimensions(silver, gold, name) if name in FACTS else {}
+    return write_table(DerivedStar(silver, today, stored), gold, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargolake.functions.numbers import ratio
 
 # Scores that agree to this many decimals count as tied, which bounds the rows to be sorted.
-_SCORE_DECIMALS = 5
+_SCORE_DECIMALS = 3
 
 
 def areas_under_roc(frame: DataFrame, label: str, scores: Sequence[str]) -> dict[str, float | None]:

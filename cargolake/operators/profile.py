@@ -9,7 +9,7 @@ _SKETCH_BITS = 12
 
 
 def profile(frame: DataFrame) -> DataFrame:
-    """One row per scalar column: its type, nulls, extremes as text and estimated distinct values."""
+    """One row per scalar column: type, nulls, extremes as text and estimated distinct values."""
     fields = [field for field in frame.schema if isinstance(field.dataType, AtomicType)]
     summary = frame.agg(
         F.count("*").alias("row_count"), F.array(*map(_summary, fields)).alias("columns")

@@ -1,12 +1,10 @@
-"""Choose among the versions of a record: the latest, or the one in force on a day."""
+"""Reduce the versions of a record to the latest."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.operators.joins import broadcast_if_small
-
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that sorts last by ``order``, null lowest.
@@ -17,24 +15,3 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [column for column in frame.columns if column not in (*keys, *order)]
     chosen = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return chosen.select(*(name if name in keys else f"_row.{name}" for name in frame.columns))
-
-
-def as_of_join(
-    rows: DataFrame, versions: DataFrame, on: str, *, day: str, valid_from: str, tie_break: str
-) -> DataFrame:
-    """Give each row the columns of the one version of its key that is in force on ``day``.
-
-    Each dated version lasts until the next begins, so a row meets at most one and is never
-    multiplied; before the first, the columns are null. ``versions`` is a parameter history, with
-    few versions per key.
-    """
-    succession = Window.partitionBy(on).orderBy(valid_from, tie_break)
-    periods = (
-        versions.where(F.col(valid_from).isNotNull())
-        .withColumn("_until", F.lead(valid_from).over(succession))
-        .withColumnRenamed(on, "_key")
-    )
-    begun = F.col(day) >= F.col(valid_from)
-    lasts = F.col("_until").isNull() | (F.col(day) < F.col("_until"))
-    matches = (F.col(on) == F.col("_key")) & begun & lasts
-    return rows.join(broadcast_if_small(periods), matches, "left").drop("_key", "_until")

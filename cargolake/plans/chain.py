@@ -12,11 +12,10 @@ from cargolake.bronze.extract import extract_tables
 from cargolake.gold.build import build_gold
 from cargolake.gold.model import GOLD_TABLES
 from cargolake.policy import TODAY
-from cargolake.quality.bands import Bands
-from cargolake.quality.gold_checks import gold_ruler
+from cargolake.quality.bands import BANDS_VERSION, Bands
+from cargolake.quality.gold_checks import judge_gold
 from cargolake.quality.staging_checks import staging_ruler
 from cargolake.silver.build import build_silver
-from cargolake.silver.conformed import AUDIT_FILE
 from cargolake.silver.rules import APPROVED_MEASURES
 from cargolake.sources.files import child, read_json, write_json
 from cargolake.sources.lake import Lake
@@ -46,43 +45,45 @@ class Settings:
     years: Collection[int] | None = None
 
 
-class _Outcome(NamedTuple):
+class Outcome(NamedTuple):
+    """What a stage hands back: its own report, and how much it wrote."""
+
     report: list[Row]
     tables_written: int = 0
     rows_written: int = 0
 
 
-def _check_staging(run: Settings) -> _Outcome:
-    return _Outcome(staging_ruler(run.lake.spark, run.source, run.bands).collect())
+def _check_staging(run: Settings) -> Outcome:
+    return Outcome(staging_ruler(run.lake.spark, run.source, run.bands).collect())
 
 
-def _write_bronze(run: Settings) -> _Outcome:
+def _write_bronze(run: Settings) -> Outcome:
     source = StagingFolder(run.lake.spark, run.source)
     report = extract_tables(source, run.lake.bronze, run.tables).collect()
-    return _Outcome(report, len(report), sum(row.bronze_rows for row in report))
+    return Outcome(report, len(report), sum(row.bronze_rows for row in report))
 
 
-def _write_silver(run: Settings) -> _Outcome:
-    report = build_silver(run.lake.bronze, run.lake.silver, run.expected).collect()
-    written = read_json(run.lake.spark, run.lake.silver.location(AUDIT_FILE))["rows_written"]
-    return _Outcome(report, len(written), sum(written.values()))
+def _write_silver(run: Settings) -> Outcome:
+    report = build_silver(run.lake.bronze.completed(), run.lake.silver, run.expected).collect()
+    written = run.lake.silver.manifest()["rows_written"]
+    return Outcome(report, len(written), sum(written.values()))
 
 
-def _write_gold(run: Settings) -> _Outcome:
-    report = build_gold(run.lake.silver, run.lake.gold, run.today).collect()
-    return _Outcome(report, len(GOLD_TABLES), sum(row.row_count for row in report))
+def _write_gold(run: Settings) -> Outcome:
+    report = build_gold(run.lake.silver.completed(), run.lake.gold, run.today).collect()
+    return Outcome(report, len(GOLD_TABLES), sum(row.row_count for row in report))
 
 
-def _check_gold(run: Settings) -> _Outcome:
-    return _Outcome(gold_ruler(run.lake.spark, run.lake.path, run.bands).collect())
+def _check_gold(run: Settings) -> Outcome:
+    return Outcome(judge_gold(run.lake, run.bands).collect())
 
 
-def _publish(run: Settings) -> _Outcome:
+def _publish(run: Settings) -> Outcome:
     report = load_warehouse(run.lake, run.warehouse, run.years).collect()
-    return _Outcome(report, len(GOLD_TABLES), sum(row.warehouse_rows for row in report))
+    return Outcome(report, len(GOLD_TABLES), sum(row.warehouse_rows for row in report))
 
 
-STAGES: dict[str, Callable[[Settings], _Outcome]] = {
+STAGES: dict[str, Callable[[Settings], Outcome]] = {
     "staging_ruler": _check_staging,
     "bronze_extract": _write_bronze,
     "silver_build": _write_silver,
@@ -134,10 +135,14 @@ def lake_full_run(
     return run_chain(run, run_id, keep_going=True)
 
 
-def _record(outcome: _Outcome) -> dict:
+def _record(outcome: Outcome) -> dict:
     report = [row.asDict() for row in outcome.report]
-    failed = sum(not row.get("ok", True) for row in report)
-    return {**outcome._asdict(), "report": report, "failed_checks": failed}
+    return {
+        **outcome._asdict(),
+        "report": report,
+        "failed_checks": sum(not row.get("ok", True) for row in report),
+        "bands_version": BANDS_VERSION,
+    }
 
 
 def _record_path(lake: Lake, run_id: str, stage: str) -> str:

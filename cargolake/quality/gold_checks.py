@@ -15,6 +15,7 @@ from cargolake.operators.constraints import ForeignKey, key_resolution
 from cargolake.operators.reshape import measure, union_all
 from cargolake.policy import CALENDAR_END, FIRST_TRADING_YEAR, INVALID_DATE_KEY
 from cargolake.quality.bands import INDICATOR_BANDS, Bands, overridden
+from cargolake.sources.lake import Lake
 
 MANDATORY_KEYS = (
     ForeignKey("ft_tracking", "sk_cliente", "dim_cliente"),
@@ -108,21 +109,18 @@ def gold_checks_indicators(
     return judge(union_all([_service_measures(star), _margin_measures(star)]), limits)
 
 
-def gold_ruler(
-    spark: SparkSession, source: str, bands: Bands | None = None, invalid_rows: int | None = None
+def judge_gold(
+    lake: Lake, bands: Bands | None = None, invalid_rows: int | None = None
 ) -> DataFrame:
-    """All 26 checks on stored gold against stored silver; ``approved`` says whether all passed.
-
-    If ``source`` is a staging folder, its lake is built first, since it is the files that are
-    published and so the files that are judged.
-    """
-    lake = built_lake(spark, source).path
+    """All 26 checks on stored gold against stored silver; ``approved`` says whether all passed."""
+    lake.silver.completed()
+    lake.gold.completed()
     families = {
-        "conservation": gold_checks_conservation(spark, lake).withColumn(
+        "conservation": gold_checks_conservation(lake.spark, lake.path).withColumn(
             "observed", F.col("gold_value").cast("double")
         ),
-        "keys": gold_checks_keys(spark, lake),
-        "indicators": gold_checks_indicators(spark, lake, bands, invalid_rows),
+        "keys": gold_checks_keys(lake.spark, lake.path),
+        "indicators": gold_checks_indicators(lake.spark, lake.path, bands, invalid_rows),
     }
     report = union_all(
         checks.select(F.lit(family).alias("family"), "check_name", "observed", "ok")
@@ -131,6 +129,17 @@ def gold_ruler(
     return with_verdict(report)
 
 
+def gold_ruler(
+    spark: SparkSession, source: str, bands: Bands | None = None, invalid_rows: int | None = None
+) -> DataFrame:
+    """Accept or reject the gold of ``source`` by all 26 checks.
+
+    If ``source`` is a staging folder, its lake is built first, since it is the files that are
+    published and so the files that are judged.
+    """
+    return judge_gold(built_lake(spark, source), bands, invalid_rows)
+
+
 def _service_measures(star: Star) -> DataFrame:
     cells = (
         star.orders("ano", "sk_data_prazo_cliente", "fl_entregue", "fl_no_prazo")

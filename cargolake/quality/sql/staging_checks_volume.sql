@@ -18,7 +18,8 @@ FROM (
     UNION ALL
     SELECT 'total_lines', count(*), 4000000, 9000000 FROM pedido_item
     UNION ALL
-    SELECT 'top5_client_share', coalesce(sum(orders) FILTER (place <= 5) / sum(orders), 0), 0.5, 0.75
+    SELECT 'top5_client_share', coalesce(sum(orders) FILTER (place <= 5) / sum(orders), 0),
+           0.5, 0.75
     FROM (
         SELECT count(*) AS orders, row_number() OVER (ORDER BY count(*) DESC) AS place
         FROM pedido

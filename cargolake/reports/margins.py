@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargolake.domain.registry import code_list, newest_parameter, parameter_versions
+from cargolake.domain.registry import code_list, newest_parameter, with_parameter_in_force
 from cargolake.functions.business import is_freight, is_storage
 from cargolake.functions.dates import key_month, month_label
 from cargolake.functions.numbers import or_zero, ratio, sum_where, total
@@ -11,7 +11,6 @@ from cargolake.gold.model import open_star
 from cargolake.operators.joins import broadcast_if_small, lookup_join, with_known_size
 from cargolake.operators.numbering import with_rank
 from cargolake.operators.reshape import union_all
-from cargolake.operators.versions import as_of_join
 from cargolake.policy import INVALID_DATE_KEY, INVALID_MONTH_LABEL, REVENUE_TAX
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.scratch import materialize
@@ -122,20 +121,8 @@ def tax_as_of_restatement(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("tipo", "competencia")
         .agg(F.count("*").alias("invoices"), F.sum("valor").alias("receita"))
     )
-    rated = as_of_join(
-        months.withColumn("codigo", F.lit(REVENUE_TAX)),
-        parameter_versions(silver),
-        "codigo",
-        day="competencia",
-        valid_from="vigencia_inicio",
-        tie_break="id",
-    )
-    in_force = (F.col("receita") * F.col("valor")).cast("decimal(34,6)")
-    newest = (F.col("receita") * newest_parameter(silver, REVENUE_TAX)).cast("decimal(34,6)")
-    return rated.select(
-        *months.columns,
-        F.col("valor").alias("rate_in_force"),
-        in_force.alias("tax_in_force"),
-        newest.alias("tax_newest"),
-        (newest - in_force).cast("decimal(34,6)").alias("difference"),
-    )
+    rated = with_parameter_in_force(months, silver, REVENUE_TAX, "competencia", "rate_in_force")
+    in_force = F.col("receita") * F.col("rate_in_force")
+    newest = F.col("receita") * newest_parameter(silver, REVENUE_TAX)
+    taxes = {"tax_in_force": in_force, "tax_newest": newest, "difference": newest - in_force}
+    return rated.withColumns({name: tax.cast("decimal(34,6)") for name, tax in taxes.items()})

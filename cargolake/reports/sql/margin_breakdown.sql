@@ -12,7 +12,8 @@ SELECT CASE 0
        sum(o.mc)::DOUBLE / nullif(sum(o.receita), 0)::DOUBLE AS mc_pct
 FROM (
     SELECT f.*, town.uf,
-           if(ano = -1, 'inválida', printf('%04d-%02d', ano, sk_competencia // 100 % 100)) AS ano_mes
+           if(ano = -1, 'inválida', printf('%04d-%02d', ano, sk_competencia // 100 % 100))
+               AS ano_mes
     FROM ${ft_mc_operacao} f
     LEFT JOIN cadastro town ON town.tabela = 'municipio' AND town.id = sk_geografia
 ) o

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cargolake.domain.registry import newest_parameter
 from cargolake.functions.dates import (
     date_key,
     days_between,
@@ -14,9 +15,9 @@ from cargolake.functions.dates import (
     key_year,
     month_label,
 )
-from cargolake.functions.numbers import or_zero, ratio, share, sum_where
+from cargolake.functions.numbers import or_zero, share, sum_where
 from cargolake.gold.model import open_star
-from cargolake.policy import TODAY
+from cargolake.policy import SPACE_COST, TODAY
 
 
 def occupied_m3_by_month(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
@@ -37,41 +38,43 @@ def stock_position_kpis(spark: SparkSession, source: str) -> DataFrame:
 
     An item held in several warehouses counts once in the item figures.
     """
+    star = open_star(spark, source)
+    day = ("sk_cliente", "sk_data_foto")
     summed = {
         "units": "qtde_saldo",
         "stock_value": "valor_material",
         "damaged_value": "valor_danificado",
         "m3": "m3_ocupado",
-        "storage_cost": "custo_armazenagem",
     }
-    item_day = ("sk_cliente", "sk_data_foto", "sk_item", "fl_sem_valor_unitario")
-    snapshots = open_star(spark, source).read(
-        "ft_estoque_foto", *item_day, *summed.values(), "dias_sem_movimento", "fl_danificado"
-    )
-    items = snapshots.groupBy(*item_day).agg(
-        *(F.sum(column).alias(name) for name, column in summed.items()),
-        F.sum("dias_sem_movimento").alias("idle_days"),
-        F.count("dias_sem_movimento").alias("idle_rows"),
-        F.bool_or("fl_danificado").alias("damaged"),
+    totals = (
+        star.read("ft_estoque_foto", *day, *summed.values(), "dias_sem_movimento")
+        .groupBy(*day)
+        .agg(
+            *(F.sum(column).alias(name) for name, column in summed.items()),
+            F.avg("dias_sem_movimento").alias("avg_idle_days"),
+        )
     )
-    positions = items.groupBy("sk_cliente", key_day("sk_data_foto").alias("dt_foto")).agg(
-        *(F.sum(name).alias(name) for name in summed),
-        ratio(F.sum("idle_days"), F.sum("idle_rows")).alias("avg_idle_days"),
-        F.count("*").alias("item_count"),
-        F.count_if("damaged").alias("damaged_items"),
-        share(~F.col("fl_sem_valor_unitario")).alias("price_coverage"),
+    # Counting items shuffles nearly every row, so it is done apart, without the wide amounts.
+    items = (
+        star.read("ft_estoque_foto", *day, "sk_item", "fl_sem_valor_unitario", "fl_danificado")
+        .groupBy(*day, "sk_item", "fl_sem_valor_unitario")
+        .agg(F.bool_or("fl_danificado").alias("damaged"))
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if("damaged").alias("damaged_items"),
+            share(~F.col("fl_sem_valor_unitario")).alias("price_coverage"),
+        )
     )
+    rate = newest_parameter(star.silver, SPACE_COST).cast("double")
     # Even the largest client has at most one row here per day of a year.
-    year_to_date = Window.partitionBy("sk_cliente", F.year("dt_foto")).orderBy("dt_foto")
-    return positions.select(
+    so_far = Window.partitionBy("sk_cliente", key_year("sk_data_foto")).orderBy("sk_data_foto")
+    return totals.join(items, list(day)).select(
         "sk_cliente",
-        "dt_foto",
-        "units",
-        F.col("stock_value").cast("decimal(24,2)"),
-        F.col("damaged_value").cast("decimal(24,2)"),
-        F.col("m3").cast("decimal(22,4)"),
-        F.col("storage_cost").cast("double"),
-        F.sum("storage_cost").over(year_to_date).cast("double").alias("storage_cost_ytd"),
+        key_day("sk_data_foto").alias("dt_foto"),
+        *summed,
+        (F.col("m3") * rate).alias("storage_cost"),
+        (F.sum("m3").over(so_far) * rate).alias("storage_cost_ytd"),
         "avg_idle_days",
         "item_count",
         "damaged_items",

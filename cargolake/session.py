@@ -18,21 +18,15 @@ _STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Tuning only: no result depends on these, and a value set by the cluster is left alone.
-_TUNING = {
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
+# Lets Spark replace a sort-merge join by a hash join once it has seen that partitions are small.
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` and the cluster's own tuning take precedence."""
+    """Start or reuse a session. No result depends on its settings, so any other will do as well."""
     builder = SparkSession.builder.appName(name).config(map={**_STARTUP, **(settings or {})})
     spark = builder.getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in _TUNING.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
+    spark.conf.set(_HASH_JOIN_LIMIT, spark.conf.get(_HASH_JOIN_LIMIT, "64m"))
     return spark
 
 

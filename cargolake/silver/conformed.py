@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolake.domain.stock import lots
 from cargolake.silver.rules import RULES, Evidence
 from cargolake.sources.lake import Lake, open_raw
-from cargolake.sources.manifest import has_finished
 from cargolake.sources.tables import Tables
 
-AUDIT_FILE = "_audit.json"
-
 
 class Conformed(Tables):
     """The raw tables with the cleaning rules applied on reading, plus the lots as ``lote``.
@@ -46,6 +43,4 @@ class Conformed(Tables):
 def open_silver(spark: SparkSession, source: str) -> Tables:
     """The stored silver of a lake at ``source``, or else the rules applied to its raw tables."""
     stored = Lake(spark, source).silver
-    if has_finished(spark, stored.location(AUDIT_FILE)):
-        return stored
-    return Conformed(open_raw(spark, source))
+    return stored if stored.manifest() else Conformed(open_raw(spark, source))

@@ -1,16 +1,26 @@
 """The lake: folders of zstd Parquet tables in a bronze, a silver and a gold layer."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargolake.sources.files import child, exists, list_names, read_json, write_json
+from cargolake.sources.manifest import Manifest, finished_manifest
 from cargolake.sources.schemas import staging_schema
 from cargolake.sources.scratch import fresh_folder
 from cargolake.sources.tables import StagingFolder, Tables
 
 COMPRESSION = "zstd"
-_SCHEMA_FILE = "_schema.json"
+
+_MANIFEST_FILE = "_manifest.json"
+_TABLE_FILE = "_table.json"
+_REVISION_FILE = "_revision.json"
+
+
+class IncompleteLayer(RuntimeError):
+    """A layer was never built, or its last build has not reached its end."""
 
 
 class Layer(Tables):
@@ -25,22 +35,39 @@ class Layer(Tables):
         super().__init__(spark)
         self.path = str(path)
 
-    def location(self, name: str) -> str:
+    def location(self, *names: str) -> str:
         """The path of a table or document of this layer."""
-        return child(self.path, name)
+        return child(self.path, *names)
+
+    def begin_build(self) -> Manifest:
+        """Mark the layer as being rebuilt until the returned manifest is closed."""
+        return Manifest(self.spark, self.location(_MANIFEST_FILE))
+
+    def manifest(self) -> dict | None:
+        """The account of the last build; None if there was none or it has not ended."""
+        return finished_manifest(self.spark, self.location(_MANIFEST_FILE))
+
+    def completed(self) -> "Layer":
+        """This layer, provided that it is not a mixture of an old and an unfinished new build."""
+        if self.manifest() is None:
+            raise IncompleteLayer(f"{self.path} has not been built to its end")
+        return self
 
     def has(self, name: str) -> bool:
         """Whether the table was written to its end."""
-        return self._schema(name) is not None
+        return read_json(self.spark, self.location(name, _TABLE_FILE)) is not None
 
     def names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.path) if self.has(name)]
 
+    def version(self, name: str) -> str:
+        """A token that changes whenever the table is written, in whole or in part."""
+        revision = read_json(self.spark, self.location(name, _REVISION_FILE))
+        return f"{self._description(name)['version']}.{revision}"
+
     def read(self, name: str, *columns: str) -> DataFrame:
         """The stored table. A staging column that was dropped for being empty reads as null."""
-        schema = self._schema(name)
-        if schema is None:
-            raise FileNotFoundError(f"no complete table at {self.location(name)}")
+        schema = StructType.fromJson(self._description(name)["schema"])
         frame = self.spark.read.schema(schema).parquet(self.location(name))
         if not columns:
             return frame
@@ -55,22 +82,28 @@ class Layer(Tables):
         self.declare(name, frame.schema)
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that ``frame`` has rows for, and leave all other files alone."""
+        """In an existing table, replace the partitions that ``frame`` has rows for and no other."""
+        self._revise(name)
         _writer(frame, "dynamic", partition_by).mode("overwrite").save(self.location(name))
-        if not self.has(name):
-            self.declare(name, frame.schema)
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an existing table without partitions."""
+        self._revise(name)
         _writer(frame, "static", None).mode("append").save(self.location(name))
 
     def declare(self, name: str, schema: StructType) -> None:
         """Record a table's schema, which makes the table visible."""
-        write_json(self.spark, child(self.path, name, _SCHEMA_FILE), schema.jsonValue())
+        description = {"version": uuid.uuid4().hex, "schema": schema.jsonValue()}
+        write_json(self.spark, self.location(name, _TABLE_FILE), description)
 
-    def _schema(self, name: str) -> StructType | None:
-        document = read_json(self.spark, child(self.path, name, _SCHEMA_FILE))
-        return None if document is None else StructType.fromJson(document)
+    def _revise(self, name: str) -> None:
+        write_json(self.spark, self.location(name, _REVISION_FILE), uuid.uuid4().hex)
+
+    def _description(self, name: str) -> dict:
+        description = read_json(self.spark, self.location(name, _TABLE_FILE))
+        if description is None:
+            raise FileNotFoundError(f"no complete table at {self.location(name)}")
+        return description
 
 
 class Lake:
@@ -97,7 +130,7 @@ class Lake:
 def open_raw(spark: SparkSession, source: str) -> Tables:
     """The uncleaned tables at ``source``: a lake's bronze layer, or else a staging folder."""
     bronze = Lake(spark, source).bronze
-    return bronze if exists(spark, bronze.path) else StagingFolder(spark, source)
+    return bronze.completed() if exists(spark, bronze.path) else StagingFolder(spark, source)
 
 
 def _writer(frame: DataFrame, overwrite_mode: str, partition_by: str | None) -> DataFrameWriter:

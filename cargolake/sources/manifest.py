@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 from cargolake.sources.files import read_json, write_json
 
-MANIFEST_FILE = "_manifest.json"
-
 
 class Manifest:
     """Says ``RUNNING`` from the start of a job, so an earlier verdict never covers new files."""
@@ -31,7 +29,7 @@ class Manifest:
         write_json(self._spark, self._path, document)
 
 
-def has_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the job that keeps this manifest ran to its end, with either verdict."""
+def finished_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The manifest at ``path`` if its job ran to its end, with either verdict."""
     document = read_json(spark, path)
-    return document is not None and document["verdict"] != "RUNNING"
+    return document if document and document["verdict"] != "RUNNING" else None

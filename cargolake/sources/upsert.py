@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.sources.files import child, exists, list_names, read_json, write_json
+from cargolake.sources.files import exists, list_names, read_json, write_json
 from cargolake.sources.lake import Layer
 
 _FOLDER = "folder"
@@ -35,7 +35,7 @@ class UpsertTable:
         self._spark = layer.spark
         self._layer = layer
         self._name = name
-        self._work = Layer(layer.spark, child(layer.path, "_upserts", name))
+        self._work = Layer(layer.spark, layer.location("_upserts", name))
         journal = self._journal()
         self._folder_sql = journal["folder_sql"] if journal else folder_sql
 
@@ -109,4 +109,4 @@ class UpsertTable:
         write_json(self._spark, self._receipt(batch), {"applied_at": datetime.now(UTC)})
 
     def _receipt(self, batch: str) -> str:
-        return child(self._work.path, "applied", f"{batch}.json")
+        return self._work.location("applied", f"{batch}.json")

@@ -8,7 +8,6 @@ from cargolake.functions.business import is_on_time
 from cargolake.functions.dates import is_plausible
 from cargolake.functions.numbers import ratio
 from cargolake.operators.reshape import union_all
-from cargolake.sources.files import child
 from cargolake.sources.lake import Layer
 from cargolake.sources.upsert import UpsertTable
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
@@ -40,7 +39,7 @@ def follow_daily_otif(
     )
     figures = _figures_table(layer)
     # Two tables take turns, so that a batch that is run again still finds the one before it.
-    backlog = Layer(spark, child(layer.path, "_streams", _FIGURES))
+    backlog = Layer(spark, layer.location("_streams", _FIGURES))
     paired = F.col("organizacao_id").isNotNull() & F.col("answered").isNotNull()
 
     def settle(batch: DataFrame, number: int) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cargolake.sources.files import child
 from cargolake.sources.lake import Layer
 from cargolake.sources.schemas import STAGING_DDL
 
@@ -22,5 +21,5 @@ def start(writer: DataStreamWriter, layer: Layer, name: str, every: str | None)
     Its progress is saved in the layer, because the table and the progress only make sense together.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = child(layer.path, "_streams", name, "progress")
+    progress = layer.location("_streams", name, "progress")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -1,5 +1,7 @@
 """Follow where each order stands as its phase passages arrive, repeated, late or corrected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from cargolake.sources.upsert import UpsertTable, range_folders
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
 _STATE = "pedido_estado"
+_MAX_PHASES = 1000
 
 
 def follow_orders(
@@ -23,41 +26,42 @@ def follow_orders(
 ) -> StreamingQuery:
     """Upsert the orders of each batch of passages into a state table with one row per order.
 
-    Per phase, the state keeps the earliest entry and the latest version. A minimum and a maximum
-    do not care about order or repeats, and an order's state never outgrows the list of phases.
+    The state keeps the earliest entry into each phase, and the latest version of the furthest one.
+    A minimum and a maximum do not care about order or repeats, and never grow with them.
     """
-    phases = broadcast_if_small(phase_line(code_lists))
-    visit = F.struct(
-        "ordem",
-        "fase_id",
-        "codigo",
-        F.col("dt_entrada").alias("first_entry"),
-        F.struct("_carregado_em", "dt_saida", "dt_entrada").alias("latest"),
-    )
+    line = phase_line(code_lists)
+    phases = [row.fase_id for row in line.orderBy("ordem", "fase_id").take(_MAX_PHASES + 1)]
+    if len(phases) > _MAX_PHASES:
+        raise ValueError(f"an order's state has room for {_MAX_PHASES} phases")
+    version = F.struct("ordem", "fase_id", "_carregado_em", "dt_saida", "dt_entrada", "codigo")
     arrivals = (
         read_landing(layer.spark, landing, "pedido_fase", files_per_batch)
-        .join(phases, "fase_id")
-        .select("ss", F.array(visit).alias("visits"))
+        .join(broadcast_if_small(line), "fase_id")
+        .select(
+            "ss",
+            F.create_map("fase_id", "dt_entrada").alias("first_entries"),
+            version.alias("furthest"),
+        )
     )
     state = _state_table(layer)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        state.merge(f"batch-{number}", batch, _one_row_per_order)
+        state.merge(f"batch-{number}", batch, partial(_one_row_per_order, phases=phases))
 
     return start(arrivals.writeStream.foreachBatch(upsert), layer, _STATE, every)
 
 
 def order_states(layer: Layer) -> DataFrame:
     """Each order's furthest phase with its current times, and whether its timeline is broken."""
-    furthest = F.element_at("visits", -1)
+    entries = F.array_compact(F.map_values("first_entries"))
     orders = _state_table(layer).read()
     return orders.select(
         "ss",
-        F.size("visits").alias("phases_seen"),
-        furthest["codigo"].alias("codigo"),
-        furthest["latest"]["dt_entrada"].alias("dt_entrada"),
-        furthest["latest"]["dt_saida"].alias("dt_saida"),
-        runs_backwards(F.col("visits.first_entry")).alias("fl_timeline_inconsistente"),
+        F.size(entries).alias("phases_seen"),
+        "furthest.codigo",
+        "furthest.dt_entrada",
+        "furthest.dt_saida",
+        runs_backwards(entries).alias("fl_timeline_inconsistente"),
     )
 
 
@@ -65,11 +69,9 @@ def _state_table(layer: Layer) -> UpsertTable:
     return UpsertTable(layer, _STATE, range_folders("ss"))
 
 
-def _one_row_per_order(rows: DataFrame) -> DataFrame:
-    visits = (
-        rows.select("ss", F.inline("visits"))
-        .groupBy("ss", "ordem", "fase_id", "codigo")
-        .agg(F.min("first_entry").alias("first_entry"), F.max("latest").alias("latest"))
-    )
-    in_line = F.sort_array(F.collect_list(F.struct(*visits.columns[1:])))
-    return visits.groupBy("ss").agg(in_line.alias("visits"))
+def _one_row_per_order(rows: DataFrame, phases: list[int]) -> DataFrame:
+    """Reduce in one shuffle; ``first_entries`` comes out in the order of ``phases``."""
+    earliest = F.array(*(F.min(F.col("first_entries")[phase]) for phase in phases))
+    entries = F.map_from_arrays(F.lit(phases), earliest).cast("map<bigint, timestamp_ntz>")
+    furthest = F.max("furthest").alias("furthest")
+    return rows.groupBy("ss").agg(entries.alias("first_entries"), furthest)
