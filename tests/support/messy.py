@@ -20,6 +20,7 @@ VEHICLES = ["VUC", "vuc", "TOCO", "", " VUC", "ÔNIBUS"]
 TEXTS = ["Água, sal", 'O "Rei"', " Lua ", "", "a\nb", "c\r\nd", "007", "\\N", "ｚ", "😀", "Zé\\"]
 EDGE_DAYS = ["2018-12-31", "2019-01-01", "2027-12-31", "2028-01-01", "1899-12-30", "2055-08-11"]
 START_DAYS = ["2020-01-01", "2022-03-01", "2022-03-01", "2024-08-01", "2031-01-01"]
+DOCK_DELAYS = range(-99, 400)
 PARAMETERS = ["taxa_imposto_faturamento", "custo_m3_galpao", "aging_3_6m", "aging_12m"]
 
 CLIENTS, ADDRESSES, ITEMS, ORDERS = 14, 150, 40, 700
@@ -47,7 +48,8 @@ class _Maker:
 
     def moment(self) -> datetime:
         if self.chance(0.04):
-            return datetime.fromisoformat(self.pick(EDGE_DAYS) + self.pick(["", " 23:59:59.999999"]))
+            clock = self.pick(["00:00", "23:59:59.999999"])
+            return datetime.fromisoformat(f"{self.pick(EDGE_DAYS)} {clock}")
         return datetime(2020, 1, 1) + timedelta(seconds=self.random.uniform(0, 2445 * 86400))
 
     def near(self, moment: datetime, hours: int, earliest: int = -3) -> datetime:
@@ -55,7 +57,8 @@ class _Maker:
 
     def entries(self, most: int, make) -> list:
         made = [self.with_gaps(make(), set()) for _ in range(self.random.randint(0, most))]
-        return [None if self.chance(0.15) else entry for entry in made + made[:1] * self.chance(0.2)]
+        repeated = made[:1] if self.chance(0.2) else []
+        return [None if self.chance(0.15) else entry for entry in made + repeated]
 
     def with_gaps(self, row: dict, required: set[str]) -> dict:
         return {k: None if k not in required and self.chance(0.1) else v for k, v in row.items()}
@@ -102,7 +105,8 @@ class _Maker:
     def stock_take(self) -> dict:
         start = self.moment()
         status = self.pick(["CONCLUIDO", "EM_ANDAMENTO", "concluido"])
-        return {"numero": 7, "dt_inicio": start, "dt_termino": self.near(start, 90), "status": status}
+        end = self.near(start, 90)
+        return {"numero": 7, "dt_inicio": start, "dt_termino": end, "status": status}
 
     def organizacao(self) -> list[dict]:
         def storage() -> dict:
@@ -176,7 +180,8 @@ class _Maker:
 
     def pedido(self) -> list[dict]:
         def manifest() -> dict:
-            return {"transportador": self.pick(["T1", "T2", "t0"]), "tipo_veiculo": self.pick(VEHICLES)}
+            carrier = self.pick(["T1", "T2", "t0"])
+            return {"transportador": carrier, "tipo_veiculo": self.pick(VEHICLES)}
 
         incidents = ["OCORRENCIA", "DEVOLUCAO", "REENTREGA", "AVARIA"]
         return [
@@ -262,7 +267,7 @@ class _Maker:
                 "tipo_veiculo": self.pick([*VEHICLES, "CARRETA"]),
                 "dt_cadastro": due,
                 "dt_prevista_chegada": due,
-                "dt_chegada": self.pick([None, due + timedelta(seconds=self.random.randint(-99, 400))]),
+                "dt_chegada": self.pick([None, due + timedelta(seconds=self.pick(DOCK_DELAYS))]),
                 "dt_cancelamento": self.pick([None, due]),
                 "m3": self.amount(50, 3),
                 "status": self.pick(["CONCLUIDO", "CANCELADO", "NO_SHOW", "no_show"]),
