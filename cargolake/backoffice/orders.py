@@ -41,7 +41,7 @@ def line_totals(tables: Tables) -> DataFrame:
         F.count_if(F.col("valor_total").isNull()).alias("unpriced_lines"),
         F.sum("valor_total").alias("valor"),
         F.sum(units * F.col("peso_kg")).cast("decimal(30,3)").alias("peso_kg"),
-        F.sum(units * F.col("cm3")).cast("decimal(32,6)").alias("cm3"),
+        F.sum(units * F.col("cm3")).alias("cm3"),
     )
 
 

@@ -46,7 +46,9 @@ def freight_rating(spark: SparkSession, source: str) -> DataFrame:
     placed = with_transport_class(
         raw.read("pedido", "ss", "organizacao_id", "modalidade_id", "uf", "dt_solicitacao"), raw
     )
-    volumetric = F.round(or_zero("cm3") * F.lit(Decimal(KG_PER_M3) / CM3_PER_M3), 3)
+    # Narrowed first, or Spark would drop decimals to fit the product into 38 digits.
+    cm3 = or_zero("cm3").cast("decimal(32,6)")
+    volumetric = F.round(cm3 * F.lit(Decimal(KG_PER_M3) / CM3_PER_M3), 3)
     orders = placed.join(line_totals(raw), "ss", "left").withColumn(
         "peso_taxado", F.greatest(or_zero("peso_kg"), volumetric).cast("decimal(24,3)")
     )

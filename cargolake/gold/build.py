@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.gold.model import FACTS, DerivedStar
-from cargolake.gold.star import Star
+from cargolake.gold.model import FACTS, DerivedStar, Star
 from cargolake.operators.counts import YearCounts, count_rows_by_year
 from cargolake.policy import TODAY
 from cargolake.session import run_concurrently
@@ -25,9 +24,7 @@ def write_table(star: Star, gold: Layer, name: str) -> DataFrame:
 
 def census(tables: Mapping[str, DataFrame]) -> YearCounts:
     """Rows per fact and year, and per dimension under the year None."""
-    return count_rows_by_year(
-        {name: table if name in FACTS else table.select() for name, table in tables.items()}
-    )
+    return count_rows_by_year(tables, by_year=FACTS)
 
 
 def build_gold(silver: Tables, gold: Layer, today: date = TODAY) -> DataFrame:
@@ -37,7 +34,7 @@ def build_gold(silver: Tables, gold: Layer, today: date = TODAY) -> DataFrame:
     as the layer's ``_manifest.json``.
     """
     manifest = gold.begin_build()
-    star = DerivedStar(silver, today)
+    star = DerivedStar(silver, today, many_facts=True)
     stored = run_concurrently(silver.spark, partial(write_table, star, gold), star.names())
     counts = census(dict(zip(star.names(), stored, strict=True)))
     rows = [(name, year, count) for (name, year), count in counts.items()]
@@ -53,7 +50,7 @@ def gold_build(spark: SparkSession, source: str, lake: str | None = None) -> Dat
     """Write silver from the raw tables at ``source``, then gold from that silver alone."""
     target = Lake(spark, lake)
     build_silver(open_raw(spark, source), target.silver, names=SILVER_TABLES)
-    return build_gold(target.silver, target.gold)
+    return build_gold(target.silver.completed(), target.gold)
 
 
 def built_lake(spark: SparkSession, source: str) -> Lake:

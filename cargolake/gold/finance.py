@@ -11,8 +11,7 @@ from cargolake.functions.business import freight_icms, is_cost, is_freight, is_s
 from cargolake.functions.dates import date_key
 from cargolake.functions.numbers import band_number, or_zero
 from cargolake.gold.dimensions import STORAGE, TRANSPORT, WEIGHT_BANDS
-from cargolake.gold.orders import order_attributes
-from cargolake.gold.star import Star, fact
+from cargolake.gold.facts import Inputs, fact
 from cargolake.operators.joins import broadcast_if_small, lookup_join
 from cargolake.operators.reshape import union_all
 from cargolake.policy import AGING_POLICY_START, INVALID_DATE_KEY, REVENUE_TAX, SPACE_COST
@@ -27,20 +26,20 @@ _EXACT = "decimal(28,7)"
     sk_veiculo sk_faixa_peso sk_meta_frete tipo_destino ss valor_frete valor_frete_icms icms
     peso_faturado valor_material quantidade_material fl_frete_simbolico fl_dev_reentrega ano
 """)
-def freight(star: Star, wanted: Collection[str]) -> DataFrame:
+def freight(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per freight invoice of a known order, with its weight band and price target."""
     # The client and the year are the invoice's own, which may differ from the order's.
     of_order = set(wanted) - {"sk_cliente", "ano"}
     if "sk_meta_frete" in wanted:
-        orders = order_attributes(star, {*of_order, "sk_geografia", "tipo_destino"})
-        orders = _with_price_target(star, orders)
+        orders = inputs.orders.describe({*of_order, "sk_geografia", "tipo_destino"})
+        orders = _with_price_target(inputs, orders)
     else:
-        orders = order_attributes(star, of_order)
+        orders = inputs.orders.describe(of_order)
     if "quantidade_material" in wanted:
-        lines = star.silver.read("pedido_item", "ss", "quantidade")
+        lines = inputs.silver.read("pedido_item", "ss", "quantidade")
         units = lines.groupBy("ss").agg(F.sum("quantidade").alias("quantidade_material"))
         orders = orders.join(units, "ss", "left")
-    invoices = _postings(star.silver, is_freight() & F.col("ss").isNotNull())
+    invoices = _postings(inputs.silver, is_freight() & F.col("ss").isNotNull())
     return lookup_join(invoices, orders, "ss", "inner", spread_by="id").withColumns(
         {
             **_posting_keys(),
@@ -51,10 +50,10 @@ def freight(star: Star, wanted: Collection[str]) -> DataFrame:
     )
 
 
-def _with_price_target(star: Star, orders: DataFrame) -> DataFrame:
-    towns = code_list(star.silver, "municipio", "id AS sk_geografia", "regiao_id")
+def _with_price_target(inputs: Inputs, orders: DataFrame) -> DataFrame:
+    towns = code_list(inputs.silver, "municipio", "id AS sk_geografia", "regiao_id")
     targets = (
-        star.read("dim_meta_frete")
+        inputs.dimension("dim_meta_frete")
         .groupBy("regiao_id", "tipo_destino")
         .agg(F.min("sk_meta_frete").alias("sk_meta_frete"))
     )
@@ -67,12 +66,12 @@ def _with_price_target(star: Star, orders: DataFrame) -> DataFrame:
     sk_veiculo ss receita imposto_faturamento icms impostos_totais custo_variavel custos_impostos
     mc peso_kg valor_nf fl_frete_simbolico fl_dev_reentrega ano
 """)
-def margin(star: Star, wanted: Collection[str]) -> DataFrame:
+def margin(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per freight invoice, return cost and storage invoice: revenue less taxes and cost."""
-    operations = union_all([_transport_operations(star, wanted), _storage_operations(star.silver)])
-    operations = operations.withColumns(_posting_keys())
+    kinds = [_transport_operations(inputs, wanted), _storage_operations(inputs.silver)]
+    operations = union_all(kinds).withColumns(_posting_keys())
     needs_costs = not set(wanted) <= set(operations.columns)
-    return _with_costs(operations, star.silver) if needs_costs else operations
+    return _with_costs(operations, inputs.silver) if needs_costs else operations
 
 
 def _with_costs(operations: DataFrame, silver: Tables) -> DataFrame:
@@ -96,17 +95,17 @@ def _with_costs(operations: DataFrame, silver: Tables) -> DataFrame:
     )
 
 
-def _transport_operations(star: Star, wanted: Collection[str]) -> DataFrame:
+def _transport_operations(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """Freight earns its amount and bears its order's whole haulage cost; a return only costs."""
     of_order = {"sk_modalidade", "sk_geografia", "sk_veiculo"} & set(wanted)
     haulage = (
-        _postings(star.silver, is_cost("CUSTO_FRETE"))
+        _postings(inputs.silver, is_cost("CUSTO_FRETE"))
         .groupBy("ss")
         .agg(F.sum("valor").alias("haulage"))
     )
-    orders = order_attributes(star, {*of_order, "valor_material"}).join(haulage, "ss", "left")
-    billed = is_freight()
-    postings = _postings(star.silver, (billed | is_cost("DEV_REENTREGA")) & F.col("ss").isNotNull())
+    orders = inputs.orders.describe({*of_order, "valor_material"}).join(haulage, "ss", "left")
+    billed, returned = is_freight(), is_cost("DEV_REENTREGA")
+    postings = _postings(inputs.silver, (billed | returned) & F.col("ss").isNotNull())
     figures = {
         "sk_tipo_operacao": F.lit(TRANSPORT),
         "receita": F.when(billed, F.col("valor")).otherwise(0),
@@ -139,12 +138,12 @@ def _storage_operations(silver: Tables) -> DataFrame:
     tarifa_ad_valorem tarifa_minimo valor_calculado_tarifa valor_cobrado diferenca_cobranca
     custo_galpao fl_politica_aging ano
 """)
-def storage_invoices(star: Star, wanted: Collection[str]) -> DataFrame:
+def storage_invoices(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per storage invoice, beside what the tariff in force for its month would charge."""
-    invoices = _postings(star.silver, is_storage())
-    invoices = with_storage_tariff(invoices, star.silver, spread_by="id")
+    invoices = _postings(inputs.silver, is_storage())
+    invoices = with_storage_tariff(invoices, inputs.silver, spread_by="id")
     if "custo_galpao" in wanted:
-        cost = F.col("m3_medio") * newest_parameter(star.silver, SPACE_COST)
+        cost = F.col("m3_medio") * newest_parameter(inputs.silver, SPACE_COST)
         invoices = invoices.withColumn("custo_galpao", cost.cast(_EXACT))
     due = F.greatest(metered_storage(), "tarifa_minimo").cast(_EXACT)
     return invoices.withColumns(

@@ -9,7 +9,7 @@ from cargolake.functions.business import ITEM_SIZES, unit_m3
 from cargolake.functions.dates import date_key, days_between, minutes_late
 from cargolake.functions.lists import each_entry, entry_count
 from cargolake.functions.numbers import or_zero
-from cargolake.gold.star import Star, fact
+from cargolake.gold.facts import Inputs, fact
 from cargolake.operators.joins import lookup_join
 from cargolake.sources.tables import Tables
 
@@ -48,12 +48,12 @@ def received_lines(silver: Tables, appointments: DataFrame) -> DataFrame:
     sk_data_recebimento sk_cliente sk_item sk_galpao sk_fornecedor ordem_recebimento quantidade
     valor_recebido m3_recebida dias_recebimento dias_cota fl_sem_valor_unitario ano
 """)
-def receipts(star: Star, wanted: Collection[str]) -> DataFrame:
+def receipts(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per received line, with its value, volume and lead times."""
-    booked = star.silver.read(
+    booked = inputs.silver.read(
         "agendamento", "id", "organizacao_id", "galpao_id", "fornecedor", "recebimentos"
     )
-    return received_lines(star.silver, _with_text_keys(star, booked, wanted)).withColumns(
+    return received_lines(inputs.silver, _with_text_keys(inputs, booked, wanted)).withColumns(
         {
             "sk_data_recebimento": date_key("dt_recebimento"),
             "sk_cliente": F.col("organizacao_id"),
@@ -70,11 +70,11 @@ def receipts(star: Star, wanted: Collection[str]) -> DataFrame:
     peso_geral peso_cubado qtde_volumes m3 minutos_atraso fl_chegou fl_no_show fl_cancelado
     fl_com_ocorrencia fl_agendamento_web valor_recebido ano
 """)
-def appointments(star: Star, wanted: Collection[str]) -> DataFrame:
+def appointments(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per appointment, in the year it was booked, with its outcome and the value received."""
-    booked = star.silver.read("agendamento")
+    booked = inputs.silver.read("agendamento")
     values = (
-        received_lines(star.silver, booked.select("id", "organizacao_id", "recebimentos"))
+        received_lines(inputs.silver, booked.select("id", "organizacao_id", "recebimentos"))
         .groupBy("id")
         .agg(F.sum("valor_recebido").alias("valor_recebido"))
     )
@@ -94,13 +94,13 @@ def appointments(star: Star, wanted: Collection[str]) -> DataFrame:
         }
     )
     return (
-        _with_text_keys(star, described, wanted)
+        _with_text_keys(inputs, described, wanted)
         .join(values, "id", "left")
         .withColumn("valor_recebido", or_zero("valor_recebido").cast("decimal(30,2)"))
     )
 
 
-def _with_text_keys(star: Star, booked: DataFrame, wanted: Collection[str]) -> DataFrame:
+def _with_text_keys(inputs: Inputs, booked: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Look up the keys of the supplier and the vehicle, both of which are typed as free text."""
     keyed = booked
     for dimension, key, text in (
@@ -108,6 +108,6 @@ def _with_text_keys(star: Star, booked: DataFrame, wanted: Collection[str]) -> D
         ("dim_fornecedor", "sk_fornecedor", "fornecedor"),
     ):
         if key in wanted:
-            members = star.read(dimension, text, key)
+            members = inputs.dimension(dimension).select(text, key)
             keyed = lookup_join(keyed, members, text, "left", spread_by="id", keys_from=booked)
     return keyed

@@ -1,14 +1,15 @@
-"""The whole star derived from silver."""
+"""The star schema as its readers see it, whether it is stored or derived on the spot."""
 
+from abc import abstractmethod
 from collections.abc import Mapping
 from datetime import date
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolake.gold import finance, inbound, outbound, stock
 from cargolake.gold.dimensions import DIMENSIONS
-from cargolake.gold.star import Fact, Star, StoredStar
+from cargolake.gold.facts import Fact, Inputs
 from cargolake.policy import TODAY
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.lake import Lake
@@ -29,11 +30,47 @@ FACTS: dict[str, Fact] = {
 GOLD_TABLES = (*FACTS, *DIMENSIONS)
 
 
+class Star(Tables):
+    """Dimensions and facts by name, with the ``silver`` tables they come from."""
+
+    def __init__(self, silver: Tables):
+        super().__init__(silver.spark)
+        self.silver = silver
+
+    def names(self) -> list[str]:
+        return list(GOLD_TABLES)
+
+    @abstractmethod
+    def orders(self, *columns: str) -> DataFrame:
+        """``ft_tracking`` at one row per order: ``ss`` and the named order-level columns.
+
+        Service indicators count orders, not lines. ``valor_item`` is the total of the lines.
+        """
+
+
+class StoredStar(Star):
+    """The star as the gold layer holds it."""
+
+    def __init__(self, silver: Tables, gold: Tables):
+        super().__init__(silver)
+        self._gold = gold
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        return self._gold.read(name, *columns)
+
+    def orders(self, *columns: str) -> DataFrame:
+        lines = self.read("ft_tracking", "ss", *columns)
+        if "valor_item" not in columns:
+            return lines.distinct()
+        by_order = lines.groupBy(*lines.drop("valor_item").columns)
+        return by_order.agg(F.sum("valor_item").alias("valor_item"))
+
+
 class DerivedStar(Star):
     """The star as plans over silver.
 
-    Each dimension is built once, so all facts use the same keys. ``dimensions`` supplies ready ones
-    instead, such as a stored dimension whose keys must not move.
+    ``dimensions`` supplies ready ones, such as a stored dimension whose keys must not move.
+    ``many_facts`` announces that most facts will be built, so that they share their common work.
     """
 
     def __init__(
@@ -41,28 +78,23 @@ class DerivedStar(Star):
         silver: Tables,
         today: date = TODAY,
         dimensions: Mapping[str, DataFrame] | None = None,
+        many_facts: bool = False,
     ):
-        super().__init__(silver, today)
-        self._dimensions = dict(dimensions or {})
-        self._building = {name: Lock() for name in DIMENSIONS}
-
-    def names(self) -> list[str]:
-        return list(GOLD_TABLES)
+        super().__init__(silver)
+        self._inputs = Inputs(silver, today, dimensions or {}, many_facts)
 
     def read(self, name: str, *columns: str) -> DataFrame:
         if name in FACTS:
             wanted = columns or FACTS[name].columns
-            return FACTS[name].build(self, wanted).select(*wanted)
-        with self._building[name]:
-            if name not in self._dimensions:
-                self._dimensions[name] = DIMENSIONS[name](self.silver)
-        return self._dimensions[name].select(*columns) if columns else self._dimensions[name]
+            return FACTS[name].build(self._inputs, wanted).select(*wanted)
+        dimension = self._inputs.dimension(name)
+        return dimension.select(*columns) if columns else dimension
 
     def orders(self, *columns: str) -> DataFrame:
-        return outbound.tracked_orders(self, columns)
+        return outbound.tracked_orders(self._inputs, columns)
 
 
 def open_star(spark: SparkSession, source: str) -> Star:
     """The stored star of a lake at ``source``, or else one derived from what is there."""
     silver, gold = open_silver(spark, source), Lake(spark, source).gold
-    return StoredStar(silver, gold) if gold.manifest() else DerivedStar(silver)
+    return StoredStar(silver, gold.completed()) if gold.manifest() else DerivedStar(silver)

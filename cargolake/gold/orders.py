@@ -4,6 +4,7 @@ Lines, movements and invoices then need a single join, and every lookup runs on
 """
 
 from collections.abc import Callable, Collection
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from cargolake.functions.business import is_on_time
 from cargolake.functions.dates import date_key, days_between
 from cargolake.functions.lists import holds
-from cargolake.gold.star import Star
-from cargolake.operators.joins import lookup_join
+from cargolake.operators.joins import lookup_join, with_known_size
+from cargolake.sources.tables import Tables
 
 _Attributes = dict[str, Callable[[], Column]]
 
@@ -71,30 +72,52 @@ _DELIVERY_COLUMNS = (
 )
 
 
-def order_attributes(star: Star, wanted: Collection[str]) -> DataFrame:
-    """One row per order: ``ss`` and those of the ``wanted`` columns that describe an order."""
-    silver = star.silver
-    looked_up = [key for key in _LOOKED_UP if key in wanted]
-    flag = {"fl_timeline_inconsistente"} & set(wanted)
-    own = _chosen(_OF_THE_ORDER, {*wanted, *(_LOOKED_UP[key] for key in looked_up)})
-    orders = silver.read("pedido", *_ORDER_COLUMNS, *flag).select("ss", *own)
-
-    for key in looked_up:
-        by = _LOOKED_UP[key]
-        keys = silver.read("pedido", *_ORDER_COLUMNS).select(*_chosen(_OF_THE_ORDER, {by}))
-        orders = lookup_join(orders, _lookup(star, key), by, "left", spread_by="ss", keys_from=keys)
-
-    delivery = _chosen(_OF_THE_DELIVERY, wanted)
-    if delivery:
-        orders = orders.join(silver.read("entrega", *_DELIVERY_COLUMNS), "ss", "left")
-    return orders.select("ss", *(c for c in _OF_THE_ORDER if c in wanted), *looked_up, *delivery)
+class OrderBook:
+    """Describes orders by the columns asked for, joining only what those need.
+
+    With ``shared``, the address and vehicle of every order are looked up once and kept, which pays
+    when several facts are about to ask.
+    """
+
+    def __init__(self, silver: Tables, vehicles: Callable[[], DataFrame], shared: bool):
+        self._silver = silver
+        self._vehicles = vehicles
+        self._shared = shared
+        self._kept: DataFrame | None = None
+        self._keeping = Lock()
+
+    def describe(self, wanted: Collection[str]) -> DataFrame:
+        """One row per order: ``ss`` and those of the ``wanted`` columns that describe an order."""
+        needs_lookups = any(key in wanted for key in _LOOKED_UP)
+        orders = self._all_placed() if self._shared and needs_lookups else self._placed(wanted)
+        delivery = _chosen(_OF_THE_DELIVERY, wanted)
+        if delivery:
+            orders = orders.join(self._silver.read("entrega", *_DELIVERY_COLUMNS), "ss", "left")
+        placed = (name for name in (*_OF_THE_ORDER, *_LOOKED_UP) if name in wanted)
+        return orders.select("ss", *placed, *delivery)
+
+    def _all_placed(self) -> DataFrame:
+        with self._keeping:
+            if self._kept is None:
+                everything = self._placed({*_OF_THE_ORDER, *_LOOKED_UP})
+                self._kept = with_known_size(everything.drop(*_LOOKED_UP.values()))
+        return self._kept
+
+    def _placed(self, wanted: Collection[str]) -> DataFrame:
+        lookups = {key: by for key, by in _LOOKED_UP.items() if key in wanted}
+        flag = {"fl_timeline_inconsistente"} & set(wanted)
+        own = _chosen(_OF_THE_ORDER, {*wanted, *lookups.values()})
+        orders = unjoined = self._silver.read("pedido", *_ORDER_COLUMNS, *flag).select("ss", *own)
+        for key, by in lookups.items():
+            members = self._lookup(key)
+            orders = lookup_join(orders, members, by, "left", spread_by="ss", keys_from=unjoined)
+        return orders
+
+    def _lookup(self, key: str) -> DataFrame:
+        if key == "sk_veiculo":
+            return self._vehicles()
+        return self._silver.read("endereco", "id", "municipio_id").toDF("endereco_id", key)
 
 
 def _chosen(attributes: _Attributes, wanted: Collection[str]) -> list[Column]:
     return [build().alias(name) for name, build in attributes.items() if name in wanted]
-
-
-def _lookup(star: Star, key: str) -> DataFrame:
-    if key == "sk_veiculo":
-        return star.read("dim_veiculo", "tipo_veiculo", "sk_veiculo")
-    return star.silver.read("endereco", "id", "municipio_id").toDF("endereco_id", "sk_geografia")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cargolake.domain.registry import with_code
 from cargolake.functions.business import ITEM_SIZES, unit_m3
 from cargolake.functions.dates import date_key, days_between
-from cargolake.gold.orders import order_attributes
-from cargolake.gold.star import Star, fact
+from cargolake.gold.facts import Inputs, fact
 from cargolake.operators.joins import lookup_join
 from cargolake.policy import DELIVERY_PHASE, HANDLING_PHASE
 from cargolake.sources.tables import Tables
@@ -21,23 +20,23 @@ from cargolake.sources.tables import Tables
     valor_item peso_kg m3 fl_entregue fl_no_prazo fl_ocorrencia fl_reentrega fl_devolucao
     fl_timeline_inconsistente fl_data_entrega_invalida dias_atraso ano
 """)
-def tracking(star: Star, wanted: Collection[str]) -> DataFrame:
+def tracking(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per line of a known order and item, in the year the order was requested."""
     return lookup_join(
-        _tracked_lines(star.silver, wanted),
-        order_attributes(star, wanted),
+        _tracked_lines(inputs.silver, wanted),
+        inputs.orders.describe(wanted),
         "ss",
         "inner",
         spread_by="id",
-        keys_from=star.silver.read("pedido_item", "ss"),
+        keys_from=inputs.silver.read("pedido_item", "ss"),
     )
 
 
-def tracked_orders(star: Star, wanted: Collection[str]) -> DataFrame:
+def tracked_orders(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """The orders of the tracking fact. Lines are reduced before the join rather than after it."""
-    lines = _tracked_lines(star.silver, wanted)
+    lines = _tracked_lines(inputs.silver, wanted)
     totals = lines.groupBy("ss").agg(F.sum("valor_item").alias("valor_item"))
-    return order_attributes(star, wanted).join(totals, "ss").select("ss", *wanted)
+    return inputs.orders.describe(wanted).join(totals, "ss").select("ss", *wanted)
 
 
 def _tracked_lines(silver: Tables, wanted: Collection[str]) -> DataFrame:
@@ -58,18 +57,18 @@ def _tracked_lines(silver: Tables, wanted: Collection[str]) -> DataFrame:
     id sk_data_saida sk_cliente sk_item sk_galpao sk_modalidade ss quantidade dias_manuseio
     dias_retirada fl_razao_nao_concilia fl_timeline_inconsistente ano
 """)
-def stock_issues(star: Star, wanted: Collection[str]) -> DataFrame:
+def stock_issues(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per outgoing movement of a known order, with the order's handling and pick-up days."""
     ledger_flag = {"fl_razao_nao_concilia"} & set(wanted)
     timeline_flag = {"fl_timeline_inconsistente"} & set(wanted)
 
     def issues(*columns: str) -> DataFrame:
-        ledger = star.silver.read("movimento_estoque", "tipo", "ss", *columns)
+        ledger = inputs.silver.read("movimento_estoque", "tipo", "ss", *columns)
         return ledger.where((F.col("tipo") == "SAIDA") & F.col("ss").isNotNull())
 
     orders = (
-        order_attributes(star, {"sk_cliente", "sk_modalidade", "dt_solicitacao", *timeline_flag})
-        .join(_milestones(star.silver), "ss", "left")
+        inputs.orders.describe({"sk_cliente", "sk_modalidade", "dt_solicitacao", *timeline_flag})
+        .join(_milestones(inputs.silver), "ss", "left")
         .select(
             "ss",
             "sk_cliente",

@@ -10,7 +10,7 @@ from cargolake.domain.stock import snapshot_balances
 from cargolake.functions.dates import date_key, days_between
 from cargolake.functions.lists import each_entry
 from cargolake.functions.numbers import or_zero
-from cargolake.gold.star import Star, fact
+from cargolake.gold.facts import Inputs, fact
 from cargolake.operators.joins import lookup_join
 from cargolake.policy import SPACE_COST
 
@@ -19,14 +19,14 @@ from cargolake.policy import SPACE_COST
     id sk_data_foto sk_cliente sk_item sk_galpao qtde_saldo m3_ocupado valor_material
     valor_danificado dias_sem_movimento custo_armazenagem fl_sem_valor_unitario fl_danificado ano
 """)
-def snapshots(star: Star, wanted: Collection[str]) -> DataFrame:
+def snapshots(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per snapshot of a known item. Space is costed at today's rate, so years compare."""
-    items = star.silver.read("item", "id", "organizacao_id", "fl_sem_valor_unitario")
+    items = inputs.silver.read("item", "id", "organizacao_id", "fl_sem_valor_unitario")
     items = items.withColumnsRenamed({"id": "item_id", "organizacao_id": "sk_cliente"})
-    stock = star.silver.read("estoque_snapshot")
+    stock = inputs.silver.read("estoque_snapshot")
     stock = lookup_join(stock, items, "item_id", "inner", spread_by="id")
     if "custo_armazenagem" in wanted:
-        cost = F.col("m3_ocupado") * newest_parameter(star.silver, SPACE_COST)
+        cost = F.col("m3_ocupado") * newest_parameter(inputs.silver, SPACE_COST)
         stock = stock.withColumn("custo_armazenagem", cost)
     return stock.withColumns(
         {
@@ -43,13 +43,13 @@ def snapshots(star: Star, wanted: Collection[str]) -> DataFrame:
     sk_data_validade sk_cliente sk_item lote dt_validade fl_validade_invalida fl_vencido
     dias_para_vencer saldo_ultima_foto valor_em_estoque ano
 """)
-def lot_expiry(star: Star, _: Collection[str]) -> DataFrame:
+def lot_expiry(inputs: Inputs, _: Collection[str]) -> DataFrame:
     """A row per lot. Snapshots know no lots, so each carries its item's whole balance."""
     balance = or_zero("snapshot_balance")
     items = (
-        star.silver.read("item", "id", "organizacao_id", "valor_unitario")
+        inputs.silver.read("item", "id", "organizacao_id", "valor_unitario")
         .withColumnRenamed("id", "item_id")
-        .join(snapshot_balances(star.silver), "item_id", "left")
+        .join(snapshot_balances(inputs.silver), "item_id", "left")
         .select(
             "item_id",
             F.col("organizacao_id").alias("sk_cliente"),
@@ -57,8 +57,8 @@ def lot_expiry(star: Star, _: Collection[str]) -> DataFrame:
             (balance * F.col("valor_unitario")).cast("decimal(30,2)").alias("valor_em_estoque"),
         )
     )
-    lots = lookup_join(star.silver.read("lote"), items, "item_id", "inner", spread_by="codigo")
-    days_left = days_between(F.lit(star.today), "dt_validade")
+    lots = lookup_join(inputs.silver.read("lote"), items, "item_id", "inner", spread_by="codigo")
+    days_left = days_between(F.lit(inputs.today), "dt_validade")
     return lots.withColumns(
         {
             "sk_data_validade": date_key("dt_validade"),
@@ -72,9 +72,9 @@ def lot_expiry(star: Star, _: Collection[str]) -> DataFrame:
 
 
 @fact("sk_data_inicio sk_galpao inventario dias_duracao status fl_realizado ano")
-def stock_takes(star: Star, _: Collection[str]) -> DataFrame:
+def stock_takes(inputs: Inputs, _: Collection[str]) -> DataFrame:
     """A row per stock-take of a warehouse; one that has not begun has no year."""
-    sites = code_list(star.silver, "galpao", "id AS sk_galpao", "inventarios")
+    sites = code_list(inputs.silver, "galpao", "id AS sk_galpao", "inventarios")
     return sites.select("sk_galpao", each_entry("inventarios")).withColumns(
         {
             "sk_data_inicio": date_key("dt_inicio"),

@@ -1,36 +1,34 @@
 """Row counts of many tables in one job, with which the jobs account for what they wrote."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cargolake.operators.reshape import union_all
 
 YearCounts = dict[tuple[str, int | None], int]
 
+# Rows are grouped by two plain integers, as Spark's fast hash table takes no null keys.
+_NO_YEAR = -(2**31)
+
 
 def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each frame. For Parquet tables this reads file footers only."""
-    counts = count_rows_by_year({name: frame.select() for name, frame in frames.items()})
+    counts = count_rows_by_year(frames, by_year=())
     return {name: counts[name, None] for name in frames}
 
 
-def count_rows_by_year(frames: Mapping[str, DataFrame]) -> YearCounts:
-    """Rows per name and value of ``ano``.
+def count_rows_by_year(frames: Mapping[str, DataFrame], by_year: Container[str]) -> YearCounts:
+    """Rows per name and value of ``ano``, for the frames named in ``by_year``.
 
-    A frame without that column has one count under the year None, even when it is empty.
+    Any other frame has one count under the year None, even when it is empty.
     """
-    if not frames:
-        return {}
-    counts: YearCounts = {}
-    tagged = []
-    for name, frame in frames.items():
-        by_year = "ano" in frame.columns
-        if not by_year:
-            counts[name, None] = 0
-        year = "ano" if by_year else F.expr("CAST(NULL AS int) AS ano")
-        tagged.append(frame.select(F.lit(name).alias("name"), year))
-    for name, year, rows in union_all(tagged).groupBy("name", "ano").count().collect():
-        counts[name, year] = rows
+    names = list(frames)
+    counts: YearCounts = {(name, None): 0 for name in names if name not in by_year}
+    tagged = union_all(
+        frame.selectExpr(f"{number} AS number", "ano" if name in by_year else f"{_NO_YEAR} AS ano")
+        for number, (name, frame) in enumerate(frames.items())
+    )
+    for number, year, rows in tagged.groupBy("number", "ano").count().collect():
+        counts[names[number], None if year == _NO_YEAR else year] = rows
     return counts

@@ -8,8 +8,7 @@ from cargolake.functions.dates import key_year
 from cargolake.functions.numbers import ratio, sum_where, total
 from cargolake.gold.build import built_lake
 from cargolake.gold.dimensions import STORAGE, TRANSPORT, key_column
-from cargolake.gold.model import open_star
-from cargolake.gold.star import Star
+from cargolake.gold.model import Star, open_star
 from cargolake.operators.checks import Band, judge, with_verdict
 from cargolake.operators.constraints import ForeignKey, key_resolution
 from cargolake.operators.reshape import measure, union_all

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.functions.numbers import ratio
-from cargolake.gold.model import open_star
-from cargolake.gold.star import Star
+from cargolake.gold.model import Star, open_star
 from cargolake.operators.joins import broadcast_if_small
 
 

@@ -39,23 +39,22 @@ def margin_breakdown(spark: SparkSession, source: str) -> DataFrame:
         .join(broadcast_if_small(states), "sk_geografia", "left")
         .withColumn("ano_mes", F.when(booked != INVALID_DATE_KEY, key_month(booked)))
     )
-    sets = [["sk_tipo_operacao", column] for column in _AXES.values()] + [["sk_tipo_operacao"]]
-    axis = F.coalesce(
-        *(F.when(F.grouping(column) == 0, name) for name, column in _AXES.items()), F.lit("total")
+    # Clients are many, but the other axes have few combinations. Summing those together first
+    # handles each fact row twice instead of six times.
+    kind, (client, *others) = "sk_tipo_operacao", _AXES.values()
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    cells = operations.groupingSets([[kind, client], [kind, *others]], kind, client, *others).agg(
+        (F.grouping(client) == 0).alias("of_client"), F.count("*").alias("operations"), *sums
     )
-    cells = operations.groupingSets(sets, "sk_tipo_operacao", *_AXES.values()).agg(
-        axis.alias("axis"),
-        F.count("*").alias("operations"),
-        *(F.sum(amount).alias(amount) for amount in amounts),
-    )
-    label = F.coalesce(month_label("ano_mes"), F.lit(INVALID_MONTH_LABEL))
-    return cells.withColumn("ano_mes", F.when(F.col("axis") == "month", label)).select(
-        "axis",
-        "sk_tipo_operacao",
-        *_AXES.values(),
-        "operations",
-        *amounts,
-        ratio("mc", "receita").alias("mc_pct"),
+    axes = F.when(F.col("of_client"), F.lit(["client"])).otherwise(F.lit([*_AXES, "total"][1:]))
+    members = (F.when(F.col("axis") == axis, F.col(key)).alias(key) for axis, key in _AXES.items())
+    return (
+        cells.withColumn("ano_mes", F.coalesce(month_label("ano_mes"), F.lit(INVALID_MONTH_LABEL)))
+        .withColumn("axis", F.explode(axes))
+        .groupBy("axis", kind, *members)
+        .agg(F.sum("operations").alias("operations"), *sums)
+        .withColumn("receita", F.col("receita").cast("decimal(24,2)"))
+        .withColumn("mc_pct", ratio("mc", "receita"))
     )
 
 

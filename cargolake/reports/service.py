@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.dates import key_in_calendar, key_year
 from cargolake.functions.numbers import ratio, rounded_ratio
-from cargolake.gold.model import open_star
-from cargolake.gold.star import Star
+from cargolake.gold.model import Star, open_star
 from cargolake.operators.joins import broadcast_if_small
 from cargolake.sources.literals import literal_table
 

@@ -12,10 +12,12 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# Settings that Spark only accepts before it starts.
+# Settings that Spark only accepts before it starts. One layer generates several times the 100
+# classes that Spark keeps compiled by default.
 _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Lets Spark replace a sort-merge join by a hash join once it has seen that partitions are small.

@@ -15,8 +15,10 @@ from cargolake.sources.tables import StagingFolder, Tables
 COMPRESSION = "zstd"
 
 _MANIFEST_FILE = "_manifest.json"
-_TABLE_FILE = "_table.json"
-_REVISION_FILE = "_revision.json"
+_SCHEMA_FILE = "_schema.json"
+
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteLayer(RuntimeError):
@@ -28,7 +30,7 @@ class Layer(Tables):
 
     A table's schema is saved beside its files after they are complete. It keeps the columns of an
     empty table and the type of a partition column, and a table without it counts as absent, so
-    nothing reads what a stopped write left behind.
+    nothing reads what a stopped write left behind. A folder that no layer wrote is never replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,62 +50,89 @@ class Layer(Tables):
         return finished_manifest(self.spark, self.location(_MANIFEST_FILE))
 
     def completed(self) -> "Layer":
-        """This layer, provided that it is not a mixture of an old and an unfinished new build."""
+        """This layer for reading, unless it is a mixture of an old and an unfinished new build."""
         if self.manifest() is None:
             raise IncompleteLayer(f"{self.path} has not been built to its end")
-        return self
+        return _CompletedLayer(self.spark, self.path)
 
     def has(self, name: str) -> bool:
         """Whether the table was written to its end."""
-        return read_json(self.spark, self.location(name, _TABLE_FILE)) is not None
+        return read_json(self.spark, self.location(name, _SCHEMA_FILE)) is not None
 
     def names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.path) if self.has(name)]
 
     def version(self, name: str) -> str:
         """A token that changes whenever the table is written, in whole or in part."""
-        revision = read_json(self.spark, self.location(name, _REVISION_FILE))
-        return f"{self._description(name)['version']}.{revision}"
+        return read_json(self.spark, self._version_file(name))
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """The stored table. A staging column that was dropped for being empty reads as null."""
-        schema = StructType.fromJson(self._description(name)["schema"])
-        frame = self.spark.read.schema(schema).parquet(self.location(name))
+        frame = self._table(name)
         if not columns:
             return frame
-        return frame.select(*(_stored_or_null(name, schema, column) for column in columns))
+        return frame.select(*(_stored_or_null(name, frame.schema, column) for column in columns))
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table whole, in one folder per value of ``partition_by`` if given.
 
         Rows are not shuffled by the partition column: a year would become a single task.
         """
+        self._claim(name)
         _writer(frame, "static", partition_by).mode("overwrite").save(self.location(name))
-        self.declare(name, frame.schema)
+        write_json(self.spark, self.location(name, _SCHEMA_FILE), frame.schema.jsonValue())
+
+    def create_if_missing(self, name: str, schema: StructType) -> None:
+        """Make an empty table, unless there is one of that name."""
+        if not self.has(name):
+            self._claim(name)
+            write_json(self.spark, self.location(name, _SCHEMA_FILE), schema.jsonValue())
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> None:
         """In an existing table, replace the partitions that ``frame`` has rows for and no other."""
-        self._revise(name)
+        self._claim(name)
         _writer(frame, "dynamic", partition_by).mode("overwrite").save(self.location(name))
 
+    def empty_partition(self, name: str, partition_by: str, value: int | None) -> None:
+        """Replace one partition of an existing table by no rows."""
+        self._claim(name)
+        nothing = self.read(name).drop(partition_by).limit(0)
+        folder = f"{partition_by}={_NULL_PARTITION if value is None else value}"
+        _writer(nothing, "static", None).mode("overwrite").save(self.location(name, folder))
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an existing table without partitions."""
-        self._revise(name)
+        self._claim(name)
         _writer(frame, "static", None).mode("append").save(self.location(name))
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Record a table's schema, which makes the table visible."""
-        description = {"version": uuid.uuid4().hex, "schema": schema.jsonValue()}
-        write_json(self.spark, self.location(name, _TABLE_FILE), description)
+    def _table(self, name: str) -> DataFrame:
+        schema = read_json(self.spark, self.location(name, _SCHEMA_FILE))
+        if schema is None:
+            raise FileNotFoundError(f"no complete table at {self.location(name)}")
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.location(name))
 
-    def _revise(self, name: str) -> None:
-        write_json(self.spark, self.location(name, _REVISION_FILE), uuid.uuid4().hex)
+    def _claim(self, name: str) -> None:
+        """Note a new version before any file changes, which also marks the folder as ours."""
+        note, folder = self._version_file(name), self.location(name)
+        if exists(self.spark, folder) and not exists(self.spark, note):
+            raise FileExistsError(f"{folder} was not written by this library and is left alone")
+        write_json(self.spark, note, uuid.uuid4().hex)
 
-    def _description(self, name: str) -> dict:
-        description = read_json(self.spark, self.location(name, _TABLE_FILE))
-        if description is None:
-            raise FileNotFoundError(f"no complete table at {self.location(name)}")
-        return description
+    def _version_file(self, name: str) -> str:
+        return self.location("_versions", f"{name}.json")
+
+
+class _CompletedLayer(Layer):
+    """Lists each table's files once, however many steps of a job read it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._listed: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._listed:
+            self._listed[name] = super()._table(name)
+        return self._listed[name]
 
 
 class Lake:

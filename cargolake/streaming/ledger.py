@@ -22,8 +22,7 @@ def ingest_ledger(
     """
     landed = read_landing(bronze.spark, landing, "movimento_estoque", files_per_batch)
     movements = with_lineage(landed, "movimento_estoque", F.current_timestamp())
-    if not bronze.has(STREAMED_LEDGER):
-        bronze.declare(STREAMED_LEDGER, movements.schema)
+    bronze.create_if_missing(STREAMED_LEDGER, movements.schema)
     writer = movements.writeStream.format("parquet").options(
         path=bronze.location(STREAMED_LEDGER), compression=COMPRESSION
     )

@@ -18,7 +18,8 @@ STATES = ["XA", "XB", "XC", "xa"]
 DESTINATIONS = ["LOJA", "BASE", "DISTRIBUIDOR", "REPS", "loja"]
 VEHICLES = ["VUC", "vuc", "TOCO", "", " VUC", "ÔNIBUS"]
 TEXTS = ["Água, sal", 'O "Rei"', " Lua ", "", "a\nb", "c\r\nd", "007", "\\N", "ｚ", "😀", "Zé\\"]
-EDGE_DAYS = ["2018-12-31", "2019-01-01", "2027-12-31", "2028-01-01", "1899-12-30", "2055-08-11"]
+MAGIC_DAYS = ["0001-01-05", "1500-07-10", "1899-12-30", "2055-08-11", "9998-12-31"]
+EDGE_DAYS = ["2018-12-31", "2019-01-01", "2027-12-31", "2028-01-01", *MAGIC_DAYS]
 START_DAYS = ["2020-01-01", "2022-03-01", "2022-03-01", "2024-08-01", "2031-01-01"]
 DOCK_DELAYS = range(-99, 400)
 PARAMETERS = ["taxa_imposto_faturamento", "custo_m3_galpao", "aging_3_6m", "aging_12m"]

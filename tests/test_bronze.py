@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -51,6 +52,12 @@ def test_a_new_table_is_found_and_a_rerun_replaces_it(spark, tmp_path, bronze):
     assert (bronze.manifest()["verdict"], bronze.manifest()["total_rows"]) == ("OK", 3)
 
 
+def test_a_day_that_the_calendar_reform_skipped_survives(spark, staging, bronze):
+    source = StagingFolder(spark, staging(entrega=[{"prazo_interno": "1582-10-10"}]))
+    extract_tables(source, bronze, ["entrega"])
+    assert rows_of(bronze.read("entrega", "prazo_interno")) == [(date(1582, 10, 10),)]
+
+
 def test_a_lost_row_fails_the_reconciliation(spark, staging, bronze, monkeypatch):
     source = StagingFolder(spark, staging(item=[{}, {}]))
     monkeypatch.setattr(source, "read_as_found", lambda name: source.read(name).where("id = 1"))

@@ -9,6 +9,7 @@ import pytest
 
 from cargolake.definitions import expand
 from cargolake.operators.checks import Band
+from cargolake.policy import FIRST_TRADING_YEAR, TODAY
 from cargolake.quality import audits
 from cargolake.quality.addresses import duplicate_address_groups
 from cargolake.quality.bands import DEFAULT_BANDS, parse_bands
@@ -39,6 +40,12 @@ def test_an_inverted_or_misspelt_band_is_refused(document):
         parse_bands(document)
 
 
+@pytest.mark.parametrize("family", ["orders_per_month", "otif", "promise_otif"])
+def test_every_trading_year_has_a_band(family):
+    years = range(FIRST_TRADING_YEAR, TODAY.year + 1)
+    assert {f"{family}_{year}" for year in years} <= DEFAULT_BANDS.keys()
+
+
 def test_the_ruler_approves_once_every_band_fits(spark, sample_data):
     wide = dict.fromkeys(DEFAULT_BANDS, Band(-1e9, 1e9))
     report = staging_ruler(spark, sample_data("sf0.1"), wide).collect()

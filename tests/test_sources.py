@@ -66,6 +66,13 @@ def test_a_table_name_cannot_lead_out_of_its_layer(spark, layer, name):
         layer.write(name, spark.range(1))
 
 
+def test_a_folder_that_the_layer_did_not_write_is_left_alone(spark, layer):
+    spark.range(3).write.parquet(layer.location("theirs"))
+    with pytest.raises(FileExistsError):
+        layer.write("theirs", spark.range(1))
+    assert spark.read.parquet(layer.location("theirs")).count() == 3
+
+
 def test_a_half_written_document_reads_as_absent(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"verdict": "O')
     assert read_json(spark, str(tmp_path / "cut.json")) is None
