@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.backoffice.orders import line_totals, with_transport_class
@@ -16,6 +16,7 @@ from cargolake.functions.numbers import or_zero, ratio, total
 from cargolake.operators.joins import broadcast_if_small, lookup_join
 from cargolake.policy import AGING_POLICY_START, PICKUP_MODE
 from cargolake.sources.lake import open_raw
+from cargolake.sources.literals import literal_table
 
 # The commercial terms of freight: the kilograms that a cubic metre is taxed as, the price per
 # kilogram without a tariff, the minimum, the token for a pick-up, and ICMS in and out of state.
@@ -108,16 +109,16 @@ def freight_target_grid(
 ) -> DataFrame:
     """The standard target for every region and destination type, beside the target on file."""
     raw = open_raw(spark, source)
-    # The window sees one row per commercial region.
-    place = F.row_number().over(Window.orderBy("regiao_id"))
-    prices = F.lit(list(base_prices)).cast("array<decimal(12,4)>")
+    regions = code_list(raw, "regiao", "id AS regiao_id")
+    priced = (row.regiao_id for row in regions.orderBy("regiao_id").take(len(base_prices)))
+    bases = literal_table(
+        spark, "regiao_id bigint, base decimal(12,4)", zip(priced, base_prices, strict=False)
+    )
     factors = F.map_from_arrays(
         F.lit(list(DESTINATION_FACTORS)), F.lit(list(DESTINATION_FACTORS.values()))
     )
-    grid = (
-        code_list(raw, "regiao", "id AS regiao_id")
-        .withColumn("base", F.try_element_at(prices, place))
-        .select("*", F.explode(factors).alias("tipo_destino", "factor"))
+    grid = regions.join(bases, "regiao_id", "left").select(
+        "*", F.explode(factors).alias("tipo_destino", "factor")
     )
     stored = (
         code_list(raw, "meta_frete", "id", "regiao_id", "codigo AS tipo_destino", "valor")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cargolake.domain.timeline import current_passages
+from cargolake.domain.timeline import PASSAGE_KEY, current_passages
 from cargolake.sources.lake import Layer
 from cargolake.sources.upsert import UpsertTable, range_folders
 
@@ -11,7 +11,7 @@ _COLUMNS = ("ss", "fase_id", "id", "dt_entrada", "dt_saida", "usuario_id", "_car
 
 def passage_mirror(layer: Layer) -> UpsertTable:
     """The table ``pedido_fase_atual``, which holds the current version of each passage."""
-    return UpsertTable(layer, "pedido_fase_atual", range_folders("ss"))
+    return UpsertTable(layer, "pedido_fase_atual", PASSAGE_KEY, range_folders("ss"))
 
 
 def merge_passages(mirror: UpsertTable, load_name: str, load: DataFrame) -> bool:

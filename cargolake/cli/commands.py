@@ -23,7 +23,7 @@ from cargolake.sources.database import Database, StagingDatabase
 from cargolake.sources.files import child
 from cargolake.sources.lake import Lake, open_raw
 from cargolake.sources.literals import literal_table
-from cargolake.sources.tables import StagingFolder
+from cargolake.sources.tables import StagingFolder, Tables
 from cargolake.streaming.daily_otif import follow_daily_otif
 from cargolake.streaming.ledger import ingest_ledger
 from cargolake.streaming.order_state import follow_orders
@@ -32,6 +32,8 @@ from cargolake.warehouse.targets import DatabaseWarehouse, FolderWarehouse, Ware
 
 _Properties = Mapping[str, str] | None
 
+_DEFAULT_SCHEMAS = ("public",)
+
 
 def run(
     spark: SparkSession,
@@ -39,7 +41,9 @@ def run(
     lake: str,
     target: str,
     run_id: str,
-    connection: _Properties = None,
+    schemas: Sequence[str] = _DEFAULT_SCHEMAS,
+    source_login: _Properties = None,
+    target_login: _Properties = None,
     tables: Sequence[str] | None = None,
     bands: Bands | None = None,
     expected: Mapping[str, int] = APPROVED_MEASURES,
@@ -49,14 +53,28 @@ def run(
     keep_going: bool = False,
 ) -> DataFrame:
     """Run the whole chain from staging to warehouse, halting at the first failed gate."""
-    warehouse = _warehouse(spark, target, connection)
-    settings = Settings(source, Lake(spark, lake), warehouse, tables, bands, expected, today, years)
+    settings = Settings(
+        source=_staging(spark, source, schemas, source_login),
+        lake=Lake(spark, lake),
+        warehouse=_warehouse(spark, target, target_login),
+        tables=tables,
+        bands=bands,
+        expected=expected,
+        today=today,
+        years=years,
+    )
     return run_chain(settings, run_id, until, keep_going)
 
 
-def check_staging(spark: SparkSession, source: str, bands: Bands | None = None) -> DataFrame:
+def check_staging(
+    spark: SparkSession,
+    source: str,
+    schemas: Sequence[str] = _DEFAULT_SCHEMAS,
+    source_login: _Properties = None,
+    bands: Bands | None = None,
+) -> DataFrame:
     """Accept or reject the staging data by its volumes, service, flow and margins."""
-    return staging_ruler(spark, source, bands)
+    return staging_ruler(spark, _staging(spark, source, schemas, source_login), bands)
 
 
 def bronze(
@@ -64,14 +82,11 @@ def bronze(
     source: str,
     lake: str,
     tables: Sequence[str] | None = None,
-    schemas: Sequence[str] = ("public",),
-    connection: _Properties = None,
+    schemas: Sequence[str] = _DEFAULT_SCHEMAS,
+    source_login: _Properties = None,
 ) -> DataFrame:
     """Mirror a staging folder or database into bronze and reconcile the row counts."""
-    if source.startswith("jdbc:"):
-        staging = StagingDatabase(Database(spark, source, connection), schemas)
-    else:
-        staging = StagingFolder(spark, source)
+    staging = _staging(spark, source, schemas, source_login)
     return extract_tables(staging, Lake(spark, lake).bronze, tables)
 
 
@@ -100,12 +115,12 @@ def publish(
     spark: SparkSession,
     lake: str,
     target: str,
-    connection: _Properties = None,
+    target_login: _Properties = None,
     years: Sequence[int] | None = None,
     max_partitions: int | None = None,
 ) -> DataFrame:
     """Load gold into the warehouse and reconcile every table and year."""
-    warehouse = _warehouse(spark, target, connection)
+    warehouse = _warehouse(spark, target, target_login)
     return load_warehouse(Lake(spark, lake), warehouse, years, max_partitions)
 
 
@@ -194,9 +209,17 @@ def sql(spark: SparkSession, lake: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def _warehouse(spark: SparkSession, target: str, connection: _Properties) -> Warehouse:
+def _staging(
+    spark: SparkSession, source: str, schemas: Sequence[str], login: _Properties
+) -> Tables:
+    if source.startswith("jdbc:"):
+        return StagingDatabase(Database(spark, source, login), schemas)
+    return StagingFolder(spark, source)
+
+
+def _warehouse(spark: SparkSession, target: str, login: _Properties) -> Warehouse:
     if target.startswith("jdbc:"):
-        return DatabaseWarehouse(Database(spark, target, connection))
+        return DatabaseWarehouse(Database(spark, target, login))
     return FolderWarehouse(spark, target)
 
 

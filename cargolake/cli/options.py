@@ -28,14 +28,15 @@ def bands_file(path: str) -> Bands:
 
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"help": "staging folder of <table>.parquet, or a lake; for bronze, also a JDBC URL"},
+    "source": {
+        "help": "a staging folder of <table>.parquet; a JDBC URL will also do for run, "
+        "check-staging and bronze, and a lake for the other commands"
+    },
     "lake": {"help": "location of the lake, as a path or Hadoop URI"},
     "target": {"help": "the warehouse: a folder or a JDBC URL"},
-    "connection": {
-        "type": json_file,
-        "help": "JSON file of JDBC properties, which keeps the password off the command line",
-    },
-    "schemas": {"nargs": "+", "help": "database schemas to extract"},
+    "source_login": {"type": json_file, "help": "JSON file of the source's JDBC user and password"},
+    "target_login": {"type": json_file, "help": "JSON file of the target's JDBC user and password"},
+    "schemas": {"nargs": "+", "help": "the schemas of a source database; by default, public"},
     "tables": {"nargs": "+", "help": "tables to extract; by default, all that the source lists"},
     "bands": {"type": bands_file, "help": "JSON file of {check: [lo, hi]} replacing default bands"},
     "expected": {"type": json_file, "help": "JSON file of {rule: approved measure}"},

@@ -1,11 +1,22 @@
-"""Let expression helpers take either a column or its name."""
+"""Helpers that other expressions build on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+MERGE_GROUPS = 128
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def merge_group() -> Column:
+    """A grouping key that deals tasks to a fixed number of reducers.
+
+    A whole-table sketch would send every task's partial to one reducer, which is gigabytes on a
+    large table. Merging in these groups first leaves it only a few.
+    """
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")

@@ -33,7 +33,7 @@ def merge_suppliers(gold: Layer, load_name: str, appointments: DataFrame) -> Dat
     reloaded still point at the right names. ``first_loaded`` and ``last_loaded`` span the loads
     that mentioned a supplier.
     """
-    table = UpsertTable(gold, "dim_fornecedor")
+    table = UpsertTable(gold, "dim_fornecedor", ["fornecedor"])
     seen = appointments.where(F.col("fornecedor").isNotNull()).selectExpr(
         "CAST(NULL AS bigint) AS sk_fornecedor",
         "fornecedor",

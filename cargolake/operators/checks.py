@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.sources.literals import literal_table
@@ -39,5 +39,7 @@ def judge(measures: DataFrame, bands: Mapping[str, Band]) -> DataFrame:
 
 
 def with_verdict(report: DataFrame) -> DataFrame:
-    """Add ``approved`` to a report of one row per check: true only when every check is ``ok``."""
-    return report.withColumn("approved", F.bool_and("ok").over(Window.partitionBy()))
+    """Run a report of one row per check, and add ``approved``: whether every check is ``ok``."""
+    checks = report.toArrow()
+    approved = all(checks["ok"].to_pylist())
+    return report.sparkSession.createDataFrame(checks).withColumn("approved", F.lit(approved))

@@ -1,10 +1,12 @@
 """Many-to-one joins that check a size before they broadcast and split hot keys when they cannot."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolake.functions.columns import merge_group
 from cargolake.sources.scratch import materialize
 
 CODE_LIST_BYTES = 4 * 1024 * 1024
@@ -80,10 +82,14 @@ def lookup_join(
 
 
 def _overloading_values(values: DataFrame, tasks: int) -> list[int]:
-    """The values that alone fill half a task, from a frequent-items sketch of fixed size.
+    """The values that alone fill half a task, from frequent-items sketches of fixed size.
 
     Lesser hot keys beyond the top few hundred are left to Spark's adaptive skew handling.
     """
-    frequent = F.expr(f"approx_top_k(value, {min(2 * tasks, _MAX_HOT_KEYS)}, {_TRACKED_KEYS})")
-    rows, candidates = values.agg(F.count("*"), frequent).first()
-    return [value for value, count in candidates if count > max(rows / (2 * tasks), 1)]
+    frequent = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+    rows, counts = 0, Counter()
+    for _, size, top in values.groupBy(merge_group()).agg(F.count("*"), frequent).collect():
+        rows += size
+        counts.update(dict(top))
+    overload = max(rows / (2 * tasks), 1)
+    return [value for value, count in counts.most_common(_MAX_HOT_KEYS) if count > overload]

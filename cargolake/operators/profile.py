@@ -4,18 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, TimestampNTZType, TimestampType
 
+from cargolake.functions.columns import merge_group
+from cargolake.functions.numbers import total
+
 # 2^12 registers per sketch give a standard error of about 1.6%.
 _SKETCH_BITS = 12
 
 
 def profile(frame: DataFrame) -> DataFrame:
     """One row per scalar column: type, nulls, extremes as text and estimated distinct values."""
-    fields = [field for field in frame.schema if isinstance(field.dataType, AtomicType)]
-    summary = frame.agg(
-        F.count("*").alias("row_count"), F.array(*map(_summary, fields)).alias("columns")
+    scalars = (field for field in frame.schema if isinstance(field.dataType, AtomicType))
+    fields = {f"part_{number}": field for number, field in enumerate(scalars)}
+    parts = frame.groupBy(merge_group()).agg(
+        F.count("*").alias("rows"), *(_part(field).alias(part) for part, field in fields.items())
+    )
+    whole = parts.agg(
+        total("rows").alias("row_count"),
+        F.array(*(_merged(part, field) for part, field in fields.items())).alias("columns"),
     )
     rows, filled = F.col("row_count"), F.col("filled")
-    return summary.select("row_count", F.inline("columns")).select(
+    return whole.select("row_count", F.inline("columns")).select(
         "column_name",
         "column_type",
         "row_count",
@@ -33,25 +41,27 @@ def dead_columns(frame: DataFrame) -> list[str]:
     The counts are exact, as a rounded null percentage would also drop a column that has one value
     in a million.
     """
-    rows, *filled = frame.agg(F.count("*"), *(F.count(_named(c)) for c in frame.columns)).first()
+    rows, *filled = frame.agg(F.count("*"), *(F.count(f"`{c}`") for c in frame.columns)).first()
     counts = zip(frame.columns, filled, strict=True)
     return sorted(name for name, values in counts if rows and not values)
 
 
-def _named(name: str) -> Column:
-    return F.col(f"`{name}`")
+def _part(field: StructField) -> Column:
+    value = f"`{field.name}`"
+    return F.expr(f"""struct(
+        count({value}) AS filled, min({value}) AS low, max({value}) AS high,
+        hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS}) AS sketch
+    )""")
 
 
-def _summary(field: StructField) -> Column:
-    value = _named(field.name)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+def _merged(part: str, field: StructField) -> Column:
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.lit(field.dataType.simpleString()).alias("column_type"),
-        F.count(value).alias("filled"),
-        _as_text(F.min(value), field).alias("min_value"),
-        _as_text(F.max(value), field).alias("max_value"),
-        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        total(f"{part}.filled").alias("filled"),
+        _as_text(F.min(f"{part}.low"), field).alias("min_value"),
+        _as_text(F.max(f"{part}.high"), field).alias("max_value"),
+        F.hll_sketch_estimate(F.hll_union_agg(f"{part}.sketch")).alias("approx_distinct"),
     )
 
 

@@ -22,7 +22,7 @@ from cargolake.sources.lake import Lake
 from cargolake.sources.literals import literal_table
 from cargolake.sources.schemas import STAGING_TABLES
 from cargolake.sources.scratch import fresh_folder
-from cargolake.sources.tables import StagingFolder
+from cargolake.sources.tables import StagingFolder, Tables
 from cargolake.warehouse.load import load_warehouse
 from cargolake.warehouse.targets import FolderWarehouse, Warehouse
 
@@ -35,7 +35,7 @@ _SUMMARY = """
 class Settings:
     """Where a run reads and writes, and what it accepts. Without ``tables``, it takes them all."""
 
-    source: str
+    source: Tables
     lake: Lake
     warehouse: Warehouse
     tables: Sequence[str] | None = None
@@ -58,8 +58,7 @@ def _check_staging(run: Settings) -> Outcome:
 
 
 def _write_bronze(run: Settings) -> Outcome:
-    source = StagingFolder(run.lake.spark, run.source)
-    report = extract_tables(source, run.lake.bronze, run.tables).collect()
+    report = extract_tables(run.source, run.lake.bronze, run.tables).collect()
     return Outcome(report, len(report), sum(row.bronze_rows for row in report))
 
 
@@ -129,7 +128,7 @@ def lake_full_run(
     This suits the first run on new data, when no band or measure has been approved for it yet.
     """
     warehouse = FolderWarehouse(spark, target or fresh_folder(spark, "warehouse"))
-    run = Settings(source, Lake(spark, lake), warehouse, STAGING_TABLES)
+    run = Settings(StagingFolder(spark, source), Lake(spark, lake), warehouse, STAGING_TABLES)
     run_id = f"full-{uuid.uuid4().hex}"
     run_chain(run, run_id, until="silver_build", keep_going=True)
     return run_chain(run, run_id, keep_going=True)

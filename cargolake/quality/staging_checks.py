@@ -32,6 +32,7 @@ from cargolake.quality.bands import (
     overridden,
 )
 from cargolake.sources.lake import open_raw
+from cargolake.sources.tables import Tables
 
 # Below this many deliveries in a year, a client's on-time share says little.
 _SIZEABLE_CLIENT = 100
@@ -44,7 +45,7 @@ _WATCHED_PHASES = ("EA", "DC", "EX")
 
 
 def staging_checks_volume(
-    spark: SparkSession, source: str, bands: Bands | None = None
+    spark: SparkSession, source: str | Tables, bands: Bands | None = None
 ) -> DataFrame:
     """Orders per month in each year, lines per order, and the share of the five largest clients."""
     raw = open_raw(spark, source)
@@ -66,7 +67,9 @@ def staging_checks_volume(
     return judge(union_all([per_month, lines, concentration]), overridden(VOLUME_BANDS, bands))
 
 
-def staging_checks_otif(spark: SparkSession, source: str, bands: Bands | None = None) -> DataFrame:
+def staging_checks_otif(
+    spark: SparkSession, source: str | Tables, bands: Bands | None = None
+) -> DataFrame:
     """The on-time share by request year, and that of the worst sizeable client in 2020."""
     raw = open_raw(spark, source)
     outcomes = (
@@ -93,7 +96,9 @@ def staging_checks_otif(spark: SparkSession, source: str, bands: Bands | None =
     return judge(measures, overridden(OTIF_BANDS, bands))
 
 
-def staging_checks_flow(spark: SparkSession, source: str, bands: Bands | None = None) -> DataFrame:
+def staging_checks_flow(
+    spark: SparkSession, source: str | Tables, bands: Bands | None = None
+) -> DataFrame:
     """How often orders pass certain phases, and whether known defects keep their usual rates.
 
     Too little dirt fails as well as too much: it means that something filtered the extract.
@@ -138,7 +143,7 @@ def staging_checks_flow(spark: SparkSession, source: str, bands: Bands | None =
 
 
 def staging_checks_margin(
-    spark: SparkSession, source: str, bands: Bands | None = None
+    spark: SparkSession, source: str | Tables, bands: Bands | None = None
 ) -> DataFrame:
     """The all-time contribution margins of transport and of storage, straight from the postings."""
     raw = open_raw(spark, source)
@@ -160,7 +165,9 @@ def staging_checks_margin(
     return judge(measures, overridden(MARGIN_BANDS, bands))
 
 
-def staging_ruler(spark: SparkSession, source: str, bands: Bands | None = None) -> DataFrame:
+def staging_ruler(
+    spark: SparkSession, source: str | Tables, bands: Bands | None = None
+) -> DataFrame:
     """All 28 checks in one report; ``approved`` says whether every one of them passed."""
     families = {
         "volume": staging_checks_volume,

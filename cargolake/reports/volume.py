@@ -11,6 +11,7 @@ from cargolake.gold.model import open_star
 from cargolake.operators.joins import lookup_join
 from cargolake.policy import TODAY
 from cargolake.silver.conformed import open_silver
+from cargolake.sources.scratch import materialize
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -22,21 +23,20 @@ _YEAR_BACK = -100
 def monthly_order_volume(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
     """Orders per finished month, with the peak and the growth over the same month a year before."""
     requested = "sk_data_solicitacao"
-    months = (
+    months = materialize(
         open_star(spark, source)
         .orders(requested)
         .where(key_in_closed_month(requested, today))
         .groupBy(key_month(requested).alias("month"))
         .agg(F.count("*").alias("pedidos"))
     )
-    # Both windows see at most one row per month of the calendar.
-    by_volume = Window.orderBy(F.desc("pedidos"), "month")
-    year_before = Window.orderBy("month").rangeBetween(_YEAR_BACK, _YEAR_BACK)
-    prior = F.max("pedidos").over(year_before)
+    peak = months.agg(F.max_by("month", F.struct("pedidos", -F.col("month")))).scalar()
+    same_month = Window.partitionBy(F.col("month") % 100).orderBy("month")
+    prior = F.max("pedidos").over(same_month.rangeBetween(_YEAR_BACK, _YEAR_BACK))
     return months.select(
         month_label("month").alias("ano_mes"),
         "pedidos",
-        (F.row_number().over(by_volume) == 1).alias("fl_peak"),
+        (F.col("month") == peak).alias("fl_peak"),
         prior.alias("pedidos_prior_year"),
         ratio(F.col("pedidos") - prior, prior).alias("growth"),
     )

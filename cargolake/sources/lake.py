@@ -156,8 +156,13 @@ class Lake:
         return views
 
 
-def open_raw(spark: SparkSession, source: str) -> Tables:
-    """The uncleaned tables at ``source``: a lake's bronze layer, or else a staging folder."""
+def open_raw(spark: SparkSession, source: str | Tables) -> Tables:
+    """The uncleaned tables at ``source``: a lake's bronze layer, or else a staging folder.
+
+    Tables that are open already, such as those of a database, are returned as they are.
+    """
+    if isinstance(source, Tables):
+        return source
     bronze = Lake(spark, source).bronze
     return bronze.completed() if exists(spark, bronze.path) else StagingFolder(spark, source)
 

@@ -1,6 +1,6 @@
 """Upserts into a plain Parquet table that survive a stop and ignore a replayed batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from cargolake.sources.lake import Layer
 
 _FOLDER = "folder"
 
+# Up to this many partitions, every task may write a file into each.
+_FILES_PER_TASK = 8
+
 
 def range_folders(key: str, width: int = 10_000_000, folders: int = 1024) -> str:
     """SQL that deals runs of ``width`` consecutive keys to a bounded number of folders.
@@ -21,7 +24,7 @@ def range_folders(key: str, width: int = 10_000_000, folders: int = 1024) -> str
 
 
 class UpsertTable:
-    """A table of a layer that changes batch by batch.
+    """A table of a layer, with one row per ``key``, that changes batch by batch.
 
     ``folder_sql`` maps a row's key to an integer partition, and a batch rewrites only the
     partitions it touches. The expression of the first batch stays in force for the table's life.
@@ -31,10 +34,11 @@ class UpsertTable:
     repeats it. One writer at a time may use a table.
     """
 
-    def __init__(self, layer: Layer, name: str, folder_sql: str | None = None):
+    def __init__(self, layer: Layer, name: str, key: Sequence[str], folder_sql: str | None = None):
         self._spark = layer.spark
         self._layer = layer
         self._name = name
+        self._key = key
         self._work = Layer(layer.spark, layer.location("_upserts", name))
         journal = self._journal()
         self._folder_sql = journal["folder_sql"] if journal else folder_sql
@@ -58,29 +62,38 @@ class UpsertTable:
         self._recover()
         if exists(self._spark, self._receipt(batch)):
             return False
+        folders = self._folders_of(changes)
         if self._layer.has(self._name):
-            rows = self._touched_by(changes).unionByName(changes, allowMissingColumns=True)
-            self._write(self._work, "pending", combine(rows))
+            rows = self._stored_in(folders).unionByName(changes, allowMissingColumns=True)
+            self._write(self._work, "pending", combine(rows), len(folders))
             self._begin(batch, written_aside=True)
             self._publish()
         else:
             self._begin(batch, written_aside=False)
-            self._write(self._layer, self._name, combine(changes))
+            self._write(self._layer, self._name, combine(changes), len(folders))
         self._commit(batch)
         return True
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
+    def _folders_of(self, changes: DataFrame) -> list[int]:
+        if not self._folder_sql:
+            return []
+        return [row[0] for row in changes.selectExpr(self._folder_sql).distinct().collect()]
+
+    def _stored_in(self, folders: list[int]) -> DataFrame:
         stored = self._layer.read(self._name)
         if not self._folder_sql:
             return stored
-        folders = [row[0] for row in changes.selectExpr(self._folder_sql).distinct().collect()]
         return stored.where(F.col(_FOLDER).isin(folders)).drop(_FOLDER)
 
-    def _write(self, layer: Layer, name: str, rows: DataFrame) -> None:
-        if self._folder_sql:
-            layer.write(name, rows.withColumn(_FOLDER, F.expr(self._folder_sql)), _FOLDER)
-        else:
+    def _write(self, layer: Layer, name: str, rows: DataFrame, folders: int) -> None:
+        if not self._folder_sql:
             layer.write(name, rows)
+            return
+        rows = rows.withColumn(_FOLDER, F.expr(self._folder_sql))
+        if folders > _FILES_PER_TASK:
+            # Ranges keep a partition in few files, yet still split one that holds most of the rows.
+            rows = rows.repartitionByRange(_FOLDER, *self._key)
+        layer.write(name, rows, _FOLDER)
 
     def _publish(self) -> None:
         pending = self._work.read("pending")

@@ -13,6 +13,7 @@ from cargolake.sources.upsert import UpsertTable
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
 _FIGURES = "otif_diario"
+_KEY = ("organizacao_id", "promise_day")
 _BY_QUARTER = "year(promise_day) * 10 + quarter(promise_day)"
 
 
@@ -59,7 +60,7 @@ def daily_otif(layer: Layer) -> DataFrame:
 
 
 def _figures_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _FIGURES, _BY_QUARTER)
+    return UpsertTable(layer, _FIGURES, _KEY, _BY_QUARTER)
 
 
 def _daily_counts(pairs: DataFrame) -> DataFrame:
@@ -77,4 +78,4 @@ def _daily_counts(pairs: DataFrame) -> DataFrame:
 
 def _added_up(counts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("promised", "delivered", "on_time"))
-    return counts.groupBy("organizacao_id", "promise_day").agg(*sums)
+    return counts.groupBy(*_KEY).agg(*sums)

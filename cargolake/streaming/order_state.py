@@ -66,7 +66,7 @@ def order_states(layer: Layer) -> DataFrame:
 
 
 def _state_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _STATE, range_folders("ss"))
+    return UpsertTable(layer, _STATE, ["ss"], range_folders("ss"))
 
 
 def _one_row_per_order(rows: DataFrame, phases: list[int]) -> DataFrame:

@@ -13,7 +13,7 @@ NAMES = list(chain.STAGES)
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Runs the chain with some stages failing their checks or crashing; returns those that ran."""
-    settings = chain.Settings("unused", Lake(spark, tmp_path), warehouse=None)
+    settings = chain.Settings(source=None, lake=Lake(spark, tmp_path), warehouse=None)
 
     def start(failing=(), crashing=(), run_id="night", **options):
         ran = []

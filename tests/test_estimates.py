@@ -8,27 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cargolake.definitions import expand
+from cargolake.definitions import definition
 from cargolake.quality.overview import column_profile
 from cargolake.reports.lead_times import phase_duration_percentiles
 from cargolake.reports.volume import approx_distinct_orders
 from tests.support.compare import rows_of, run_sql
 
-EXACT_DISTINCT_SQL = """
-SELECT year(dt_solicitacao) AS ano, month(dt_solicitacao) AS mes, count(*), count(DISTINCT ss),
-       count(DISTINCT item_id), count(DISTINCT organizacao_id)
-FROM pedido_item JOIN pedido USING (ss)
-GROUP BY ROLLUP (ano, mes)
-HAVING count(*) > 0
-"""
-
-SORTED_DURATIONS_SQL = """
-SELECT fase_id, ano, list(elapsed ORDER BY elapsed)
-FROM ${timed_passages}
-WHERE elapsed >= 0
-GROUP BY fase_id, ano
-"""
-
 
 @pytest.fixture(params=["sample", "messy", "empty"])
 def source(request, sample_data, messy, empty):
@@ -37,14 +22,15 @@ def source(request, sample_data, messy, empty):
 
 def test_distinct_counts_are_within_five_percent(spark, source):
     found = rows_of(approx_distinct_orders(spark, source))
-    for estimated, exact in zip(found, rows_of(run_sql(EXACT_DISTINCT_SQL, source)), strict=True):
+    truth = rows_of(run_sql(definition("exact_distinct_orders"), source))
+    for estimated, exact in zip(found, truth, strict=True):
         assert estimated[:3] == exact[:3]
         assert estimated[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, source):
     found = rows_of(phase_duration_percentiles(spark, source))
-    exact = rows_of(run_sql(expand(SORTED_DURATIONS_SQL), source))
+    exact = rows_of(run_sql(definition("sorted_phase_durations"), source))
     for row, (phase, year, hours) in zip(found, exact, strict=True):
         size, estimates = len(hours), list(row[4:])
         assert row[:4] == (phase, year, size, pytest.approx(hours[-1]))

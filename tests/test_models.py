@@ -7,20 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cargolake.definitions import expand
+from cargolake.definitions import definition
 from cargolake.models.late_delivery import late_delivery_risk
 from cargolake.models.order_forecast import market_curve, order_volume_forecast
 from cargolake.sources.tables import StagingFolder
 from tests.support.compare import assert_same_table, in_order, rows_of, run_sql
 from tests.support.files import document
 
-LABELS_AND_BASELINE_SQL = """
-SELECT ss, arrival > promise AS late,
-       avg(late::INT) FILTER (year(dt_solicitacao) < 2024) OVER (PARTITION BY modalidade_id)
-FROM ${described_orders}
-QUALIFY year(dt_solicitacao) >= 2024
-"""
-
 
 def area_by_all_pairs(labelled):
     late = np.array([score for label, score in labelled if label is True])[:, None]
@@ -38,7 +31,7 @@ def altered_copy(spark, source, folder, **changes):
 def test_risk_ranks_later_orders_better_than_their_mode_alone(spark, sample_data, tmp_path):
     source = sample_data("sf0.1")
     scored = rows_of(late_delivery_risk(spark, source, tmp_path))
-    expected = rows_of(run_sql(expand(LABELS_AND_BASELINE_SQL), source))
+    expected = rows_of(run_sql(definition("late_labels_and_baseline"), source))
     assert [row[:2] for row in scored] == [row[:2] for row in expected]
 
     model, baseline = (area_by_all_pairs([row[1:] for row in rows]) for rows in (scored, expected))

@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 
 import pytest
 
-from cargolake.definitions import expand
+from cargolake.definitions import definition
 from cargolake.operators.checks import Band
 from cargolake.policy import FIRST_TRADING_YEAR, TODAY
 from cargolake.quality import audits
@@ -20,19 +20,6 @@ from cargolake.sources.lake import Lake, Layer
 from tests.support.compare import in_order, rows_of, run_sql
 from tests.support.graphs import lowest_connected
 
-FINDINGS_SQL = """
-SELECT rule, executed FROM ${silver_build} WHERE rule <> 'EST-03'
-UNION ALL SELECT 'CAD-01', count(*) FROM cadastro WHERE tabela = 'meta_frete'
-UNION ALL SELECT 'PED-03', count(dt_entrega) FROM ${silver_entrega}
-          WHERE ss IN (SELECT ss FROM ${early_phases})
-UNION ALL SELECT 'EST-02', count(DISTINCT sk_item) FROM ${ft_validade}
-          WHERE fl_vencido AND saldo_ultima_foto > 0
-UNION ALL SELECT 'EST-03', count(*) FROM ${ledger_reconciliation} WHERE ledger_balance < 0
-UNION ALL SELECT 'FIN-02', 4 - count(DISTINCT categoria) FROM lancamento
-          WHERE tipo = 'CUSTO'
-            AND categoria IN ('COLETA', 'INSUMOS', 'MAO_DE_OBRA', 'IMPOSTO_DIFAL')
-"""
-
 
 @pytest.mark.parametrize("document", [{"total_lines": [2, 1]}, {"totl_lines": [1, 2]}])
 def test_an_inverted_or_misspelt_band_is_refused(document):
@@ -94,7 +81,7 @@ def test_audits_store_their_sections_and_count_every_finding(spark, request, tmp
         found += audit(spark, source, report.path).collect()
         assert len(set(report.names()) - {"findings"}) == expected
     measures = in_order((row.code, row.measure) for row in found)
-    assert measures == rows_of(run_sql(expand(FINDINGS_SQL), source))
+    assert measures == rows_of(run_sql(definition("audit_measures"), source))
     assert all(row.finding and row.proposed_action for row in found)
 
 

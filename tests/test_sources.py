@@ -106,7 +106,7 @@ class TestUpserts:
             return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
         def merge(batch, *rows, folder_sql=range_folders("key", width=10)):
-            table = UpsertTable(layer, "sums", folder_sql)
+            table = UpsertTable(layer, "sums", ["key"], folder_sql)
             changes = literal_table(spark, "key bigint, amount bigint", rows)
             table.merge(batch, changes, added_up)
             return table
@@ -127,6 +127,11 @@ class TestUpserts:
         kept = before & data_files(layer.location("sums"))
         assert kept == {file for file in before if file.startswith("folder=0/")} != set()
 
+    def test_many_partitions_do_not_multiply_the_files(self, add, layer, without_broadcasts):
+        table = add("a", *((key, 1) for key in range(200)))
+        assert table.read().count() == 200
+        assert len(data_files(layer.location("sums"))) <= 20 + 8
+
     def test_the_first_layout_stays_in_force(self, add):
         add("a", (11, 1))
         table = add("b", (11, 1), folder_sql=range_folders("key", width=3))
