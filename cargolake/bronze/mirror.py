@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 
 from cargolake.domain.timeline import PASSAGE_KEY, current_passages
 from cargolake.sources.lake import Layer
-from cargolake.sources.upsert import UpsertTable, range_folders
+from cargolake.sources.upsert import UpsertTable, key_ranges
 
 _COLUMNS = ("ss", "fase_id", "id", "dt_entrada", "dt_saida", "usuario_id", "_carregado_em")
 
 
 def passage_mirror(layer: Layer) -> UpsertTable:
     """The table ``pedido_fase_atual``, which holds the current version of each passage."""
-    return UpsertTable(layer, "pedido_fase_atual", PASSAGE_KEY, range_folders("ss"))
+    return UpsertTable(layer, "pedido_fase_atual", PASSAGE_KEY, key_ranges("ss"))
 
 
 def merge_passages(mirror: UpsertTable, load_name: str, load: DataFrame) -> bool:

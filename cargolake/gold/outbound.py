@@ -9,7 +9,7 @@ from cargolake.domain.registry import with_code
 from cargolake.functions.business import ITEM_SIZES, unit_m3
 from cargolake.functions.dates import date_key, days_between
 from cargolake.gold.facts import Inputs, fact
-from cargolake.operators.joins import lookup_join
+from cargolake.operators.joins import keep_known, lookup_join
 from cargolake.policy import DELIVERY_PHASE, HANDLING_PHASE
 from cargolake.sources.tables import Tables
 
@@ -47,9 +47,9 @@ def _tracked_lines(silver: Tables, wanted: Collection[str]) -> DataFrame:
         F.col("id").alias("sk_item"), "peso_kg", unit_m3().alias("m3")
     )
     measures = [name for name in ("peso_kg", "m3") if name in wanted]
-    known = lookup_join(
-        lines, items.select("sk_item", *measures), "sk_item", "inner", spread_by="id"
-    )
+    if not measures:
+        return keep_known(lines, items.select("sk_item"), spread_by="id")
+    known = lookup_join(lines, items, "sk_item", "inner", spread_by="id")
     return known.withColumns({name: F.col("quantidade") * F.col(name) for name in measures})
 
 

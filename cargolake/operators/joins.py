@@ -81,6 +81,22 @@ def lookup_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def keep_known(rows: DataFrame, members: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows whose key is in the single, distinct column of ``members``.
+
+    When there are too many members to broadcast, the unknown keys are found first. They are usually
+    few, and the rows can then be filtered where they lie, without a shuffle.
+    """
+    (key,) = members.columns
+    if fits_broadcast(members):
+        return rows.join(F.broadcast(members), key, "left_semi")
+    # An anti join could be pushed below the distinct, and would then meet the hot keys.
+    used = rows.select(key).distinct().join(members.withColumn("_known", F.lit(True)), key, "left")
+    unknown = materialize(used.where(F.col("_known").isNull()).select(key))
+    keyed = rows.where(F.col(key).isNotNull())
+    return lookup_join(keyed, unknown, key, "left_anti", spread_by=spread_by)
+
+
 def _overloading_values(values: DataFrame, tasks: int) -> list[int]:
     """The values that alone fill half a task, from frequent-items sketches of fixed size.
 

@@ -16,15 +16,7 @@ def duplicate_address_groups(spark: SparkSession, source: str) -> DataFrame:
     Addresses are never compared in pairs. Each points at the lowest id under either of its two
     keys, and only an address that shares both keys with others can join two such sets.
     """
-    places = open_raw(spark, source).read("endereco").where(F.col("tipo") == "ENTREGA")
-    street = F.regexp_replace(F.trim(F.lower("logradouro")), " {2,}", " ")
-    keyed = places.select(
-        "id",
-        "municipio_id",
-        "numero",
-        F.nullif(street, F.lit("")).alias("street"),
-        F.nullif(F.col("cnpj_local"), F.lit("")).alias("tax_number"),
-    )
+    keyed = materialize(_matching_keys(open_raw(spark, source).read("endereco")))
     anchored = keyed
     keys = {"a": ["tax_number"], "b": ["municipio_id", "numero", "street"]}
     for anchor, key in keys.items():
@@ -44,7 +36,7 @@ def duplicate_address_groups(spark: SparkSession, source: str) -> DataFrame:
     )
     grouped = lookup_join(members, groups, "component", "inner", spread_by="id")
     group_id = F.coalesce("group_id", "id")
-    return places.join(grouped, "id", "left").select(
+    return keyed.join(grouped, "id", "left").select(
         "id",
         group_id.alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -52,6 +44,18 @@ def duplicate_address_groups(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _matching_keys(addresses: DataFrame) -> DataFrame:
+    """Delivery addresses with case and spacing folded; a key that is blank becomes null."""
+    street = F.regexp_replace(F.trim(F.lower("logradouro")), " {2,}", " ")
+    return addresses.where(F.col("tipo") == "ENTREGA").select(
+        "id",
+        "municipio_id",
+        "numero",
+        F.when(F.trim("logradouro") != "", street).alias("street"),
+        F.nullif(F.col("cnpj_local"), F.lit("")).alias("tax_number"),
+    )
+
+
 def _shared_keys(addresses: DataFrame, key: list[str], anchor: str) -> DataFrame:
     """The complete values of ``key`` that several addresses have, each with their lowest id."""
     return (

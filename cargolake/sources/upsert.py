@@ -9,39 +9,55 @@ from pyspark.sql import functions as F
 from cargolake.sources.files import exists, list_names, read_json, write_json
 from cargolake.sources.lake import Layer
 
+# From a table's first batch to the SQL expression that gives each row its integer partition.
+Layout = Callable[[DataFrame], str]
+
+# Reduces stored and changed rows, taken together, to one per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 _FOLDER = "folder"
+_MOST_FOLDERS = 65_536
+_MOST_ROWS_PER_KEY = 100
 
 # Up to this many partitions, every task may write a file into each.
 _FILES_PER_TASK = 8
 
 
-def range_folders(key: str, width: int = 10_000_000, folders: int = 1024) -> str:
-    """SQL that deals runs of ``width`` consecutive keys to a bounded number of folders.
+def key_ranges(key: str, rows_per_folder: int = 50_000_000) -> Layout:
+    """Partition by runs of consecutive keys, as wide as the first batch's density suggests.
 
     A load mostly concerns recent order numbers, so it touches few folders; a hash would touch all.
+    The density is taken between the quartiles, where a stray key cannot distort it.
     """
-    return f"CAST(pmod({key} DIV {width}, {folders}) AS int)"
+
+    def layout(first_batch: DataFrame) -> str:
+        quartiles = F.percentile_approx(key, [0.25, 0.75], 100)
+        rows, low, high = first_batch.agg(F.count("*"), quartiles[0], quartiles[1]).first()
+        width = 2 * (high - low) * rows_per_folder // rows if rows else 0
+        width = min(max(width, rows_per_folder // _MOST_ROWS_PER_KEY, 1), 2**62)
+        return f"CAST(pmod({key} DIV {width}, {_MOST_FOLDERS}) AS int)"
+
+    return layout
 
 
 class UpsertTable:
     """A table of a layer, with one row per ``key``, that changes batch by batch.
 
-    ``folder_sql`` maps a row's key to an integer partition, and a batch rewrites only the
-    partitions it touches. The expression of the first batch stays in force for the table's life.
+    With a ``layout`` the table is partitioned, and a batch rewrites only the partitions it touches.
+    What the layout says for the first batch stays in force for the table's life.
 
     Parquet cannot be rewritten while it is read, so merged partitions are first written aside and
     noted in a journal, then copied over the old ones. If the copy is interrupted, the next merge
     repeats it. One writer at a time may use a table.
     """
 
-    def __init__(self, layer: Layer, name: str, key: Sequence[str], folder_sql: str | None = None):
+    def __init__(self, layer: Layer, name: str, key: Sequence[str], layout: Layout | None = None):
         self._spark = layer.spark
         self._layer = layer
         self._name = name
         self._key = key
+        self._layout = layout
         self._work = Layer(layer.spark, layer.location("_upserts", name))
-        journal = self._journal()
-        self._folder_sql = journal["folder_sql"] if journal else folder_sql
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -52,44 +68,41 @@ class UpsertTable:
         names = list_names(self._spark, self._work.location("applied"))
         return [name.removesuffix(".json") for name in names]
 
-    def merge(
-        self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> bool:
-        """Merge ``changes`` unless a batch of that name was merged; return whether it was new.
-
-        ``combine`` receives stored and changed rows together and reduces them to one per key.
-        """
+    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> bool:
+        """Merge ``changes`` unless a batch of that name was merged; return whether it was new."""
         self._recover()
         if exists(self._spark, self._receipt(batch)):
             return False
-        folders = self._folders_of(changes)
+        layout_file = self._work.location("layout.json")
         if self._layer.has(self._name):
-            rows = self._stored_in(folders).unionByName(changes, allowMissingColumns=True)
-            self._write(self._work, "pending", combine(rows), len(folders))
-            self._begin(batch, written_aside=True)
-            self._publish()
+            self._merge_into_stored(batch, changes, combine, read_json(self._spark, layout_file))
         else:
+            folder_sql = self._layout(changes) if self._layout else None
+            write_json(self._spark, layout_file, folder_sql)
             self._begin(batch, written_aside=False)
-            self._write(self._layer, self._name, combine(changes), len(folders))
+            folders = _folders_of(changes, folder_sql)
+            self._write(self._layer, self._name, combine(changes), folder_sql, len(folders))
         self._commit(batch)
         return True
 
-    def _folders_of(self, changes: DataFrame) -> list[int]:
-        if not self._folder_sql:
-            return []
-        return [row[0] for row in changes.selectExpr(self._folder_sql).distinct().collect()]
-
-    def _stored_in(self, folders: list[int]) -> DataFrame:
-        stored = self._layer.read(self._name)
-        if not self._folder_sql:
-            return stored
-        return stored.where(F.col(_FOLDER).isin(folders)).drop(_FOLDER)
-
-    def _write(self, layer: Layer, name: str, rows: DataFrame, folders: int) -> None:
-        if not self._folder_sql:
+    def _merge_into_stored(
+        self, batch: str, changes: DataFrame, combine: Combine, folder_sql: str | None
+    ) -> None:
+        stored, folders = self._layer.read(self._name), _folders_of(changes, folder_sql)
+        if folder_sql:
+            stored = stored.where(F.col(_FOLDER).isin(folders)).drop(_FOLDER)
+        rows = combine(stored.unionByName(changes, allowMissingColumns=True))
+        self._write(self._work, "pending", rows, folder_sql, len(folders))
+        self._begin(batch, written_aside=True)
+        self._publish()
+
+    def _write(
+        self, layer: Layer, name: str, rows: DataFrame, folder_sql: str | None, folders: int
+    ) -> None:
+        if not folder_sql:
             layer.write(name, rows)
             return
-        rows = rows.withColumn(_FOLDER, F.expr(self._folder_sql))
+        rows = rows.withColumn(_FOLDER, F.expr(folder_sql))
         if folders > _FILES_PER_TASK:
             # Ranges keep a partition in few files, yet still split one that holds most of the rows.
             rows = rows.repartitionByRange(_FOLDER, *self._key)
@@ -97,13 +110,13 @@ class UpsertTable:
 
     def _publish(self) -> None:
         pending = self._work.read("pending")
-        if self._folder_sql:
+        if _FOLDER in pending.columns:
             self._layer.replace_partitions(self._name, pending, _FOLDER)
         else:
             self._layer.write(self._name, pending)
 
     def _recover(self) -> None:
-        journal = self._journal()
+        journal = read_json(self._spark, self._work.location("journal.json"))
         if not journal or exists(self._spark, self._receipt(journal["batch"])):
             return
         if journal["written_aside"]:
@@ -111,11 +124,8 @@ class UpsertTable:
         if self._layer.has(self._name):
             self._commit(journal["batch"])
 
-    def _journal(self) -> dict | None:
-        return read_json(self._spark, self._work.location("journal.json"))
-
     def _begin(self, batch: str, written_aside: bool) -> None:
-        entry = {"batch": batch, "written_aside": written_aside, "folder_sql": self._folder_sql}
+        entry = {"batch": batch, "written_aside": written_aside}
         write_json(self._spark, self._work.location("journal.json"), entry)
 
     def _commit(self, batch: str) -> None:
@@ -123,3 +133,9 @@ class UpsertTable:
 
     def _receipt(self, batch: str) -> str:
         return self._work.location("applied", f"{batch}.json")
+
+
+def _folders_of(changes: DataFrame, folder_sql: str | None) -> list[int]:
+    if not folder_sql:
+        return []
+    return [row[0] for row in changes.selectExpr(folder_sql).distinct().collect()]

@@ -60,7 +60,7 @@ def daily_otif(layer: Layer) -> DataFrame:
 
 
 def _figures_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _FIGURES, _KEY, _BY_QUARTER)
+    return UpsertTable(layer, _FIGURES, _KEY, lambda _: _BY_QUARTER)
 
 
 def _daily_counts(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cargolake.domain.timeline import phase_line, runs_backwards
 from cargolake.operators.joins import broadcast_if_small
 from cargolake.sources.lake import Layer
 from cargolake.sources.tables import Tables
-from cargolake.sources.upsert import UpsertTable, range_folders
+from cargolake.sources.upsert import UpsertTable, key_ranges
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
 _STATE = "pedido_estado"
@@ -66,7 +66,7 @@ def order_states(layer: Layer) -> DataFrame:
 
 
 def _state_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _STATE, ["ss"], range_folders("ss"))
+    return UpsertTable(layer, _STATE, ["ss"], key_ranges("ss"))
 
 
 def _one_row_per_order(rows: DataFrame, phases: list[int]) -> DataFrame:

@@ -50,6 +50,16 @@ def test_only_a_side_within_its_bound_is_broadcast(spark, skewed):
     assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(large), "key", "left"))
 
 
+@pytest.mark.parametrize("threshold", ["10m", "100k", "-1"])
+def test_known_keys_are_kept_on_every_path(spark, skewed, threshold):
+    rows, members = skewed[0], skewed[1].select("key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = joins.keep_known(rows, members, spread_by="id")
+        assert ("hashpartitioning" in plan_of(kept)) == (threshold == "-1")
+        assert ("LeftSemi" in plan_of(kept)) == (threshold == "10m")
+        assert_same_table(kept, rows.join(members, "key", "left_semi"))
+
+
 def test_positions_run_without_gaps_across_tasks(spark, without_broadcasts):
     names = spark.range(5000).selectExpr("md5(string(id)) AS name")
     numbered = numbering.with_position(names, ["name"], "place")

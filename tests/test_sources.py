@@ -18,7 +18,7 @@ from cargolake.sources.schemas import STAGING_TABLES
 from cargolake.sources.scratch import materialize, shared_folder
 from cargolake.sources.tables import StagingFolder
 from cargolake.sources.text import read_csv, read_json_lines
-from cargolake.sources.upsert import UpsertTable, range_folders
+from cargolake.sources.upsert import UpsertTable, key_ranges
 from tests.support.compare import rows_of
 from tests.support.files import Stop, data_files, stop
 
@@ -105,8 +105,8 @@ class TestUpserts:
         def added_up(rows):
             return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-        def merge(batch, *rows, folder_sql=range_folders("key", width=10)):
-            table = UpsertTable(layer, "sums", ["key"], folder_sql)
+        def merge(batch, *rows, layout=lambda _: "int(key DIV 10)"):
+            table = UpsertTable(layer, "sums", ["key"], layout)
             changes = literal_table(spark, "key bigint, amount bigint", rows)
             table.merge(batch, changes, added_up)
             return table
@@ -132,9 +132,15 @@ class TestUpserts:
         assert table.read().count() == 200
         assert len(data_files(layer.location("sums"))) <= 20 + 8
 
+    @pytest.mark.parametrize("spacing", [1, 10**15])
+    def test_key_ranges_fit_dense_and_sparse_keys_alike(self, add, layer, spacing):
+        keys = [number * spacing for number in range(1000)] + [-(2**62)]
+        add("a", *((key, 1) for key in keys), layout=key_ranges("key", rows_per_folder=250))
+        assert 4 <= layer.read("sums").select("folder").distinct().count() <= 6
+
     def test_the_first_layout_stays_in_force(self, add):
         add("a", (11, 1))
-        table = add("b", (11, 1), folder_sql=range_folders("key", width=3))
+        table = add("b", (11, 1), layout=lambda _: "int(key DIV 3)")
         assert rows_of(table.read()) == [(11, 2)]
 
     @pytest.mark.parametrize("step", ["_begin", "_publish", "_commit"])
@@ -153,7 +159,7 @@ class TestUpserts:
         assert rows_of(add("a", (1, 5)).read()) == [(1, 5)]
 
     def test_rows_lost_in_an_interrupted_copy_come_back(self, spark, add, layer, monkeypatch):
-        add("a", (1, 5), (2, 1), folder_sql=None)
+        add("a", (1, 5), (2, 1), layout=None)
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(UpsertTable, "_publish", stop)
             add("b", (1, 2))
