@@ -43,7 +43,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "invalid_rows": {"type": int, "help": "margin rows expected on the invalid date member"},
     "today": {"type": date.fromisoformat, "help": "the day that lot expiry is counted from"},
     "years": {"type": int, "nargs": "+", "help": "fact years to load"},
-    "max_partitions": {"type": int, "help": "stop after this many fact years; a rerun resumes"},
+    "max_partitions": {"type": int, "help": "pause (exit 3) after this many fact years"},
     "fact": {"choices": list(FACTS), "help": "the fact to reload"},
     "amount": {"help": "the fact's column to total per year as a control"},
     "run_id": {"help": "names the run; starting it again under that name resumes it"},

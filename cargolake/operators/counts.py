@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from cargolake.operators.reshape import union_all
 
-YearCounts = dict[tuple[str, int | None], int]
+TableYear = tuple[str, int | None]
+YearCounts = dict[TableYear, int]
 
 # Rows are grouped by two plain integers, as Spark's fast hash table takes no null keys.
 _NO_YEAR = -(2**31)

@@ -1,5 +1,6 @@
 """The lake: folders of zstd Parquet tables in a bronze, a silver and a gold layer."""
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -103,7 +104,10 @@ class Layer(Tables):
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an existing table without partitions."""
         self._claim(name)
-        _writer(frame, "static", None).mode("append").save(self.location(name))
+        # Jobs otherwise share one working folder, and this one would commit a killed one's files.
+        own_folder = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        writer = _writer(frame, "static", None).options(**own_folder)
+        writer.mode("append").save(self.location(name))
 
     def _table(self, name: str) -> DataFrame:
         schema = read_json(self.spark, self.location(name, _SCHEMA_FILE))

@@ -73,6 +73,13 @@ def test_a_folder_that_the_layer_did_not_write_is_left_alone(spark, layer):
     assert spark.read.parquet(layer.location("theirs")).count() == 3
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left(spark, layer):
+    layer.write("numbers", spark.range(3))
+    spark.range(3, 5).write.parquet(layer.location("numbers", "_temporary", "0", "task_killed"))
+    layer.append("numbers", spark.range(3, 5))
+    assert rows_of(layer.read("numbers")) == [(0,), (1,), (2,), (3,), (4,)]
+
+
 def test_a_half_written_document_reads_as_absent(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"verdict": "O')
     assert read_json(spark, str(tmp_path / "cut.json")) is None
