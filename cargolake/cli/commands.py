@@ -98,10 +98,10 @@ def silver(
     return build_silver(layers.bronze.completed(), layers.silver, expected)
 
 
-def gold(spark: SparkSession, lake: str, today: date = TODAY) -> DataFrame:
+def gold(spark: SparkSession, lake: str, today: date = TODAY, keep_keys: bool = False) -> DataFrame:
     """Build the star schema from silver."""
     layers = Lake(spark, lake)
-    return build_gold(layers.silver.completed(), layers.gold, today)
+    return build_gold(layers.silver.completed(), layers.gold, today, keep_keys)
 
 
 def check_gold(

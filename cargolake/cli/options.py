@@ -42,6 +42,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "expected": {"type": json_file, "help": "JSON file of {rule: approved measure}"},
     "invalid_rows": {"type": int, "help": "margin rows expected on the invalid date member"},
     "today": {"type": date.fromisoformat, "help": "the day that lot expiry is counted from"},
+    "keep_keys": {
+        "action": "store_true",
+        "help": "keep stored vehicle and supplier keys; use it before publishing only some years",
+    },
     "years": {"type": int, "nargs": "+", "help": "fact years to load"},
     "max_partitions": {"type": int, "help": "pause (exit 3) after this many fact years"},
     "fact": {"choices": list(FACTS), "help": "the fact to reload"},

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolake.gold.keys import extend_stored_dimensions
 from cargolake.gold.model import FACTS, DerivedStar, Star
 from cargolake.operators.counts import YearCounts, count_rows_by_year
 from cargolake.policy import TODAY
@@ -27,16 +28,21 @@ def census(tables: Mapping[str, DataFrame]) -> YearCounts:
     return count_rows_by_year(tables, by_year=FACTS)
 
 
-def build_gold(silver: Tables, gold: Layer, today: date = TODAY) -> DataFrame:
+def build_gold(
+    silver: Tables, gold: Layer, today: date = TODAY, keep_keys: bool = False
+) -> DataFrame:
     """Replace all dimensions and facts, and return the census of what was written.
 
-    Every table is written whole, so no year of an earlier run survives. The census is also saved
-    as the layer's ``_manifest.json``.
+    Every fact is written whole, so no year of an earlier run survives. With ``keep_keys``, stored
+    vehicles and suppliers are extended instead of numbered afresh, which a warehouse needs if only
+    some of its years will be reloaded. The census is also saved as the layer's ``_manifest.json``.
     """
     manifest = gold.begin_build()
-    star = DerivedStar(silver, today, many_facts=True)
-    stored = run_concurrently(silver.spark, partial(write_table, star, gold), star.names())
-    counts = census(dict(zip(star.names(), stored, strict=True)))
+    kept = extend_stored_dimensions(silver, gold, *FACTS) if keep_keys else {}
+    star = DerivedStar(silver, today, kept, many_facts=True)
+    names = [name for name in star.names() if name not in kept]
+    stored = run_concurrently(silver.spark, partial(write_table, star, gold), names)
+    counts = census(dict(zip(names, stored, strict=True)) | kept)
     rows = [(name, year, count) for (name, year), count in counts.items()]
     manifest.close(
         True,

@@ -11,15 +11,15 @@ from cargolake.sources.tables import Tables
 _NUMBERED = {"dim_veiculo": vehicle_types, "dim_fornecedor": supplier_names}
 
 
-def extend_stored_dimensions(tables: Tables, gold: Layer, fact: str) -> dict[str, DataFrame]:
-    """The numbered dimensions of ``fact`` that ``gold`` holds, with any new members appended.
+def extend_stored_dimensions(tables: Tables, gold: Layer, *facts: str) -> dict[str, DataFrame]:
+    """The numbered dimensions of ``facts`` that ``gold`` holds, with any new members appended.
 
     Numbering afresh would shift keys under the facts and years that are not being rewritten.
     """
     dimensions = {}
     for name, mentions in _NUMBERED.items():
         key = key_column(name)
-        if key in FACTS[fact].columns and gold.has(name):
+        if any(key in FACTS[fact].columns for fact in facts) and gold.has(name):
             new = number_new_members(gold.read(name), mentions(tables), key)
             if not new.isEmpty():
                 gold.append(name, new)

@@ -90,9 +90,7 @@ def keep_known(rows: DataFrame, members: DataFrame, *, spread_by: str) -> DataFr
     (key,) = members.columns
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, "left_semi")
-    # An anti join could be pushed below the distinct, and would then meet the hot keys.
-    used = rows.select(key).distinct().join(members.withColumn("_known", F.lit(True)), key, "left")
-    unknown = materialize(used.where(F.col("_known").isNull()).select(key))
+    unknown = materialize(rows.select(key).distinct().join(members, key, "left_anti"))
     keyed = rows.where(F.col(key).isNotNull())
     return lookup_join(keyed, unknown, key, "left_anti", spread_by=spread_by)
 

@@ -69,7 +69,8 @@ def _write_silver(run: Settings) -> Outcome:
 
 
 def _write_gold(run: Settings) -> Outcome:
-    report = build_gold(run.lake.silver.completed(), run.lake.gold, run.today).collect()
+    silver, only_some_years = run.lake.silver.completed(), run.years is not None
+    report = build_gold(silver, run.lake.gold, run.today, keep_keys=only_some_years).collect()
     return Outcome(report, len(GOLD_TABLES), sum(row.row_count for row in report))
 
 

@@ -96,9 +96,7 @@ def _timed_passages(silver: Tables) -> DataFrame:
     return (
         current_passages(passages)
         .where(is_plausible("dt_entrada"))
-        # An anti join could be pushed below the aggregate, where one order can be a hot key.
-        .join(broken.withColumn("is_broken", F.lit(True)), "ss", "left")
-        .where(F.col("is_broken").isNull())
+        .join(broken, "ss", "left_anti")
         .join(broadcast_if_small(phases), "fase_id")
         .withColumns(
             {"ano": F.year("dt_entrada"), "hours": hours_between("dt_entrada", "dt_saida")}

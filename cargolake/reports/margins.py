@@ -46,7 +46,8 @@ def margin_breakdown(spark: SparkSession, source: str) -> DataFrame:
     cells = operations.groupingSets([[kind, client], [kind, *others]], kind, client, *others).agg(
         (F.grouping(client) == 0).alias("of_client"), F.count("*").alias("operations"), *sums
     )
-    axes = F.when(F.col("of_client"), F.lit(["client"])).otherwise(F.lit([*_AXES, "total"][1:]))
+    coarse_axes = F.lit([axis for axis in (*_AXES, "total") if axis != "client"])
+    axes = F.when(F.col("of_client"), F.lit(["client"])).otherwise(coarse_axes)
     members = (F.when(F.col("axis") == axis, F.col(key)).alias(key) for axis, key in _AXES.items())
     return (
         cells.withColumn("ano_mes", F.coalesce(month_label("ano_mes"), F.lit(INVALID_MONTH_LABEL)))

@@ -7,6 +7,8 @@ import pytest
 from cargolake.cli import REJECTED, build_parser, main
 from cargolake.cli.commands import COMMANDS
 from cargolake.silver.rules import APPROVED_MEASURES
+from cargolake.warehouse.targets import FolderWarehouse
+from tests.support.compare import rows_of
 
 
 @pytest.fixture
@@ -59,3 +61,16 @@ def test_sql_sees_every_layer(cargolake, messy_lake, capsys):
     statement = "SELECT count(*) AS days FROM gold_dim_data WHERE EXISTS (FROM silver_lote)"
     assert cargolake("sql", "--lake", messy_lake.path, "--statement", statement) == 0
     assert "3288" in capsys.readouterr().out
+
+
+def test_a_run_for_one_year_keeps_the_suppliers_of_other_years(spark, cargolake, staging, tmp_path):
+    old = {"fornecedor": "M", "dt_cadastro": "2020-01-01"}
+    new = {"fornecedor": "A", "dt_cadastro": "2026-01-01"}
+    places = ["--lake", tmp_path / "lake", "--target", tmp_path / "warehouse", "--keep-going"]
+    cargolake("run", *places, "--source", staging(agendamento=[old]), "--run-id", "first")
+    later = staging(agendamento=[old, new])
+    cargolake("run", *places, "--source", later, "--run-id", "second", "--years", 2026)
+
+    warehouse = FolderWarehouse(spark, tmp_path / "warehouse")
+    named = warehouse.read("ft_agendamento").join(warehouse.read("dim_fornecedor"), "sk_fornecedor")
+    assert rows_of(named.select("ano", "fornecedor")) == [(2020, "M"), (2026, "A")]
