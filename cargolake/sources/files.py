@@ -37,17 +37,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small document; dates and decimals become text."""
-    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small document; dates and decimals become text."""
+    text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small document; None if it is absent or a stopped run left it half written."""
     system, target = _locate(spark, path)

@@ -1,6 +1,6 @@
 """Working space in the folder that the whole cluster shares, ``spark.checkpoint.dir``."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,18 @@ from cargolake.sources.files import child
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may go without the setting."""
+    """The cluster's checkpoint folder.
+
+    Only a single-machine session may go without the setting. It works in the folder that the
+    environment variable ``CARGOLAKE_SCRATCH`` names, or else in its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cargolake-"))
-    return context.getCheckpointDir()
+    return os.environ.get("CARGOLAKE_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -37,11 +37,12 @@ def session_settings(session: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "cargolake tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -60,7 +61,10 @@ def without_broadcasts(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of a generated data set, such as ``sf0.01``."""
-    return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda name: str(Path(folder) / name)
 
 
 @pytest.fixture
