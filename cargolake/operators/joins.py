@@ -1,20 +1,16 @@
 """Many-to-one joins that check a size before they broadcast and split hot keys when they cannot."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.functions.columns import merge_group
+from cargolake.operators.skew import salts_per_key
 from cargolake.sources.scratch import materialize
 
 CODE_LIST_BYTES = 4 * 1024 * 1024
 
 _SALT = "_salt"
-_MAX_SALTS = 2048
-_MAX_HOT_KEYS = 512
-_TRACKED_KEYS = 8192
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -69,13 +65,10 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    probed = rows if keys_from is None else keys_from
-    hot = _overloading_values(probed.select(key_hash.alias("value")), tasks)
-    if not hot:
+    salts = salts_per_key(rows if keys_from is None else keys_from, key_hash)
+    if salts is None:
         return rows.join(lookup, keys, how)
-    salts = F.when(key_hash.isin(hot), min(8 * tasks, _MAX_SALTS)).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -93,17 +86,3 @@ def keep_known(rows: DataFrame, members: DataFrame, *, spread_by: str) -> DataFr
     unknown = materialize(rows.select(key).distinct().join(members, key, "left_anti"))
     keyed = rows.where(F.col(key).isNotNull())
     return lookup_join(keyed, unknown, key, "left_anti", spread_by=spread_by)
-
-
-def _overloading_values(values: DataFrame, tasks: int) -> list[int]:
-    """The values that alone fill half a task, from frequent-items sketches of fixed size.
-
-    Lesser hot keys beyond the top few hundred are left to Spark's adaptive skew handling.
-    """
-    frequent = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
-    rows, counts = 0, Counter()
-    for _, size, top in values.groupBy(merge_group()).agg(F.count("*"), frequent).collect():
-        rows += size
-        counts.update(dict(top))
-    overload = max(rows / (2 * tasks), 1)
-    return [value for value, count in counts.most_common(_MAX_HOT_KEYS) if count > overload]
