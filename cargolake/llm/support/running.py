@@ -1,0 +1,34 @@
+"""Running totals within groups, any of which may be most of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cargolake.operators.joins import lookup_join
+from cargolake.sources.scratch import materialize
+
+
+def with_running_total(
+    rows: DataFrame, group: str, order: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the row and those before it in its ``group``.
+
+    A window would sort each group in one task. Here the order is cut into even ranges, each task
+    sums within its range, and one subtotal per group and range carries the sums across. The group
+    must not be null, and the amount should be exact: an integer or a decimal.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    subtotals = ranged.groupBy(group, "_range").agg(F.sum(amount).alias("_subtotal"))
+    carried = F.sum("_subtotal").over(Window.partitionBy(group).orderBy("_range"))
+    carries = subtotals.select(group, "_range", (carried - F.col("_subtotal")).alias("_carry"))
+    so_far = Window.partitionBy(group, "_range").orderBy(*order)
+    summed = ranged.withColumn(
+        name, F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    joined = lookup_join(
+        summed, materialize(carries), [group, "_range"], "inner", spread_by=name, keys_from=ranged
+    )
+    return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_range", "_carry")
