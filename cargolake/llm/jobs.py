@@ -25,7 +25,8 @@ from cargolake.llm.support import vocabularies
 from cargolake.llm.support.documents import held_out
 from cargolake.llm.support.ragged import list_offsets
 from cargolake.llm.support.vocabularies import WordTokenizer, tokenizer_file
-from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel, train_toxicity
+from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel
+from cargolake.llm.toxicity.training import train_toxicity
 from cargolake.sources.files import child
 from cargolake.sources.scratch import fresh_folder
 

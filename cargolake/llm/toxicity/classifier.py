@@ -1,13 +1,6 @@
-"""Scoring texts by their matched clauses, and learning the insults of a corpus from labels.
+"""Scoring texts by the clauses that the grammar matches in them."""
 
-The grammar weighs each match in its clause. Matches are independent pieces of evidence, so a text
-with total weight w has the score 1 - exp(-w): one abusive clause is enough however long the text,
-and a text without a match, null and empty ones included, scores 0.
-"""
-
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -16,136 +9,85 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.functions.columns import ColumnOrName
-from cargolake.llm.support.steps import settle
-from cargolake.llm.support.workers import Batches, prepare_workers
+from cargolake.llm.support.workers import prepare_workers
 from cargolake.llm.toxicity.grammar import CLAUSE_ENDS, MATCHES, Symbol, clause_grammar
 from cargolake.llm.toxicity.word_classes import SEED_INSULTS, WORD_CLASSES
 
 THRESHOLD = 0.7
-TRAINING_LABELS = 200_000
 
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[\n.!?;…,:()"“”„«»]""")
-_CLAUSES = pa.list_(pa.struct({"clause": pa.string(), "weight": pa.float64()}))
-
-# A certain insult with no context scores 0.8.
-_MATCH_WEIGHT = -math.log(1 - 0.8)
-
-# Before any labels, one word in a thousand is an insult, and then most likely a strong one: each
-# strength is the chance that the word makes its text toxic, with the share of insults that have it.
-_INSULT_PRIOR = 0.001
-_STRENGTHS = {0.98: 0.7, 0.7: 0.2, 0.4: 0.1}
-_WEAKEST_INSULT = 0.2
+_VIOLENT = {word for word, symbol in WORD_CLASSES.items() if symbol is Symbol.VIOLENCE}
+_CLAUSE = pa.struct({"clause": pa.string(), "weight": pa.float64()})
+_ANALYSIS = pa.struct({"tokens": pa.int64(), "clauses": pa.list_(_CLAUSE)})
+_TYPICAL_TOKENS = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar with a strength from 0 to 1 for each insult. The default needs no training."""
+    """The grammar with its insults and its calibration. The default needs no training.
+
+    ``insults`` gives words a strength from 0 to 1, and ``stems`` gives one to any other word that
+    extends them. ``coefficients`` turn the :meth:`features` of a text into log-odds.
+    """
 
     insults: Mapping[str, float] = field(default_factory=SEED_INSULTS.copy)
+    stems: Mapping[str, float] = field(default_factory=dict)
+    coefficients: tuple[float, ...] = (1.5, 2.0, 0.0)
 
-    def clauses(self, text: ColumnOrName) -> Column:
-        """The matched clauses of each whole text, in lower case, each with its ``weight``."""
+    def analyse(self, text: ColumnOrName) -> Column:
+        """Each whole text's number of ``tokens``, and its matched ``clauses`` with weights."""
         prepare_workers(SparkSession.active())
 
-        @F.arrow_udf("array<struct<clause: string, weight: double>>")
+        @F.arrow_udf("tokens bigint, clauses array<struct<clause: string, weight: double>>")
         def match_clauses(texts: pa.Array) -> pa.Array:
-            classes = dict.fromkeys(self.insults, Symbol.INSULT) | WORD_CLASSES
-            harsh = {word for word in classes if classes[word] in (Symbol.INSULT, Symbol.VIOLENCE)}
-            matched = [
-                [] if harsh.isdisjoint(words) else list(self._match(words, classes))
-                for words in map(_tokens, texts.to_pylist())
-            ]
-            return pa.array(matched, _CLAUSES)
+            tokenized = map(tokens, texts.to_pylist())
+            return pa.array([(len(words), [*self._match(words)]) for words in tokenized], _ANALYSIS)
 
         return match_clauses(text)
 
-    def score(self, text: ColumnOrName) -> Column:
-        """The toxicity of each whole text, from 0 to 1."""
-        weight = F.aggregate(self.clauses(text), F.lit(0.0), lambda total, one: total + one.weight)
-        return 1 - F.exp(-weight)
+    def features(self, text: ColumnOrName) -> list[Column]:
+        """A constant, the log of the clauses' total weight (null if none), and of the length."""
+        found = self.analyse(text)
+        weight = F.aggregate(found.clauses, F.lit(0.0), lambda total, one: total + one.weight)
+        return [F.lit(1.0), F.log(weight), F.log(found.tokens / _TYPICAL_TOKENS)]
 
-    def _match(self, words: list[str], classes: dict[str, Symbol]) -> Iterator[tuple[str, float]]:
+    def score(self, text: ColumnOrName) -> Column:
+        """Each whole text's toxicity from 0 to 1. It is 0 without a match, as for a null text."""
+        terms = zip(self.features(text), self.coefficients, strict=True)
+        log_odds = sum(feature * coefficient for feature, coefficient in terms)
+        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+
+    def _match(self, words: list[str]) -> Iterator[tuple[str, float]]:
+        distinct = set(words)
+        strengths = self._insults_among(distinct)
+        if not strengths and _VIOLENT.isdisjoint(distinct):
+            return
+        classes = dict.fromkeys(strengths, Symbol.INSULT) | WORD_CLASSES
         symbols = [*(classes.get(word, Symbol.WORD) for word in words), Symbol.LINE_END]
         begin, weight = 0, 0.0
         for place, arc in enumerate(clause_grammar().run(symbols)):
             if arc.output in MATCHES:
-                weight += _MATCH_WEIGHT * arc.weight * self.insults.get(words[place], 1.0)
+                weight += arc.weight * strengths.get(words[place], 1.0)
             elif arc.output in CLAUSE_ENDS:
                 if weight:
                     yield " ".join(words[begin:place]), weight
                 begin, weight = place + 1, 0.0
 
+    def _insults_among(self, words: set[str]) -> dict[str, float]:
+        stems, found = tuple(self.stems), {}
+        for word in words:
+            if word in self.insults:
+                found[word] = self.insults[word]
+            elif word.startswith(stems, 0, -1):
+                found[word] = max(self.stems[s] for s in stems if word.startswith(s, 0, -1))
+        return {word: strength for word, strength in found.items() if strength}
+
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``."""
     return docs.where(model.score("text") < threshold)
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = TRAINING_LABELS
-) -> ToxicityModel:
-    """Learn which words are insults from ``labels``, a table of ``doc_id`` and ``toxic`` 0 or 1.
-
-    At most ``max_labels`` labelled ids are used, drawn by a hash; that also bounds what is
-    broadcast and collected. Null labels are ignored, and an id labelled both ways is toxic. Seed
-    insults that no labelled text contains keep their strength.
-    """
-    prepare_workers(docs.sparkSession)
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    uses = examples.mapInArrow(_count_uses, "word string, before string, toxic long, clean long")
-    # Copies of one text are one piece of evidence: a word counts once per word that precedes it.
-    contexts = uses.groupBy("word", "before").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
-    evidence = settle(
-        contexts.groupBy("word").agg(
-            F.least(F.sum("toxic"), F.count("before")).alias("toxic"), F.sum("clean").alias("clean")
-        )
-    )
-    toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
-    judged = evidence.select("word", _strength((toxic + 1) / (total + 2)).alias("strength"))
-    relevant = (F.col("strength") >= _WEAKEST_INSULT) | F.col("word").isin(*SEED_INSULTS)
-    strengths = SEED_INSULTS | dict(judged.where(relevant).collect())
-    return ToxicityModel(
-        {
-            word: strength
-            for word, strength in strengths.items()
-            if strength >= _WEAKEST_INSULT and word not in WORD_CLASSES
-        }
-    )
-
-
-def _tokens(text: str | None) -> list[str]:
+def tokens(text: str | None) -> list[str]:
+    """The words and punctuation marks that the grammar reads, in lower case."""
     return _TOKEN.findall((text or "").lower().replace("’", "'"))
-
-
-def _count_uses(batches: Batches) -> Batches:
-    """Per word, its numbers of toxic and clean texts, and a row for each toxic context."""
-    schema = pa.schema({"word": "string", "before": "string", "toxic": "int64", "clean": "int64"})
-    for batch in batches:
-        toxic, clean, contexts = Counter(), Counter(), set()
-        for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = _tokens(text)
-            (toxic if is_toxic else clean).update(set(words))
-            if is_toxic:
-                contexts.update(zip(words, ["", *words]))
-        rows = [(word, None, toxic[word], clean[word]) for word in toxic.keys() | clean.keys()]
-        rows += [(word, before, 0, 0) for word, before in contexts]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema)
-
-
-def _strength(base_rate: float) -> Column:
-    """A word's expected strength, given the numbers of ``toxic`` and ``clean`` texts it is in."""
-    seeds = F.create_map(*(F.lit(item) for pair in SEED_INSULTS.items() for item in pair))
-    insult = F.coalesce(seeds[F.col("word")], F.lit(_INSULT_PRIOR))
-    priors = {strength: insult * share for strength, share in _STRENGTHS.items()}
-    priors[0.0] = 1 - insult
-    logs = []
-    for strength, prior in priors.items():
-        rate = 1 - (1 - base_rate) * (1 - strength)
-        fit = F.col("toxic") * math.log(rate) + F.col("clean") * math.log(1 - rate)
-        logs.append(F.log(prior) + fit)
-    odds = [F.exp(log - F.greatest(*logs)) for log in logs]
-    return sum(strength * chance for strength, chance in zip(priors, odds)) / sum(odds)

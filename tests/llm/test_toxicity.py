@@ -1,14 +1,13 @@
 """The clause grammar and its training. All insults and threats here are made up for the tests."""
 
-import math
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cargolake.llm import jobs
-from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel, train_toxicity
+from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel
 from cargolake.llm.toxicity.grammar import Symbol, clause_grammar, components
+from cargolake.llm.toxicity.training import train_toxicity
 from cargolake.sources.literals import literal_table
 from tests.llm.corpus import ODD_ROWS, numbered, prose
 
@@ -59,11 +58,11 @@ def test_the_clause_decides_and_not_the_word(spark):
 
 
 def test_clauses_explain_the_score(spark):
-    model = ToxicityModel({"zorp": 0.5})
-    docs = numbered(spark, ["Hello there. You zorp! Bye\nnot a zorp"])
-    clauses, score = docs.select(model.clauses("text"), model.score("text")).first()
-    assert [clause for clause, _ in clauses] == ["you zorp", "not a zorp"]
-    assert score == pytest.approx(1 - math.exp(-sum(weight for _, weight in clauses)))
+    model = ToxicityModel({"zorp": 0.5, "blemish": 0}, {"blem": 1}, coefficients=(0, 1, 0))
+    docs = numbered(spark, ["A blem, a blemish. You zorp! Bye\nnot a blemmer"])
+    clauses, score = docs.select(model.analyse("text").clauses, model.score("text")).first()
+    assert dict(clauses) == {"you zorp": 1.5, "not a blemmer": 0.05}
+    assert score == pytest.approx(1.55 / 2.55)
 
 
 def test_labels_teach_new_insults_and_clear_old_ones(spark):
@@ -76,6 +75,14 @@ def test_labels_teach_new_insults_and_clear_old_ones(spark):
     assert {text for text, score in scored.items() if score >= THRESHOLD} == {"a zorp", "an idiot"}
 
 
+def test_a_family_of_rare_insults_is_learned_by_its_stem(spark):
+    texts = [f"{prose(n, 30)} zorp{'abcdefghia'[n]}" for n in range(10)]
+    texts += [prose(n, 30) for n in range(100, 200)]
+    labels = literal_table(spark, LABELS, [(n, int(n < 10)) for n in range(len(texts))])
+    model = train_toxicity(numbered(spark, texts), labels)
+    assert scores(spark, model, ["zorpiest"])["zorpiest"] >= THRESHOLD
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0)], [(n, 0) for n in range(30)]])
 def test_odd_rows_and_labels(spark, odd_docs, labels):
     model = train_toxicity(odd_docs, literal_table(spark, LABELS, labels))
@@ -86,5 +93,7 @@ def test_held_out_accuracy(spark, sample_data):
     corpus = sample_data("sf0.1")
     judged = jobs.toxicity_scores(spark, corpus).where("held_out")
     labelled = judged.join(jobs.read_table(spark, corpus, "labels"), "doc_id")
-    rejected = dict(labelled.groupBy("toxic").avg("predicted").collect())
-    assert rejected[1] > 0.95 and rejected[0] < 0.01
+    # Junk in the sample keeps its toxic label even where no abusive word is left in its text.
+    knowable = labelled.where("toxic = 0 OR quality = 1")
+    rejected = dict(knowable.groupBy("toxic").avg("predicted").collect())
+    assert rejected[1] > 0.97 and rejected[0] < 0.01
