@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.llm.support.documents import KEY, keyed, without_repeats
-from cargolake.llm.support.running import with_running_total
 from cargolake.llm.support.words import WORD_PATTERN
 from cargolake.operators.joins import lookup_join
 from cargolake.operators.numbering import with_position
+from cargolake.operators.running import with_running_total
 from cargolake.sources.scratch import materialize
 
 Weigher = Callable[[DataFrame], DataFrame]

@@ -21,11 +21,11 @@ from cargolake.llm.perplexity.kneser_ney import UNITS_PER_NAT, KneserNeyModel
 from cargolake.llm.perplexity.ngrams import ANY, END, TOKEN_BITS, TOKEN_MASK, ngrams, pack, unpack
 from cargolake.llm.support import ragged
 from cargolake.llm.support.documents import KEY, KEY_DDL, keyed
-from cargolake.llm.support.running import with_running_total
 from cargolake.llm.support.steps import settle, shuffle_tasks
 from cargolake.llm.support.vocabularies import WordTokenizer
 from cargolake.llm.support.workers import Batches
 from cargolake.operators.joins import lookup_join
+from cargolake.operators.running import with_running_total
 
 KEEP_QUANTILE = 0.9
 PASSES = 4
