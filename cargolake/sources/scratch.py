@@ -28,7 +28,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "cargolake", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return it as read from there.
 
     The copy cuts the lineage and outlives any executor. Unlike a checkpoint it is columnar and
@@ -36,5 +36,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
