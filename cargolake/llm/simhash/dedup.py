@@ -23,7 +23,6 @@ from cargolake.llm.support.words import shingle_hashes
 from cargolake.llm.support.workers import Batches, prepare_workers
 from cargolake.operators.components import connected_components
 from cargolake.operators.joins import lookup_join
-from cargolake.sources.literals import literal_table
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -111,17 +110,13 @@ def _simhash(text: ColumnOrName, shingle_words: int) -> Column:
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, size: int) -> Iterator[DataFrame]:
     """Tables of ``mask``, ``bucket`` and ``fingerprint``; every close pair shares some bucket."""
-    spark, keys = fingerprints.sparkSession, ["mask", "bucket"]
+    keys = ["mask", "bucket"]
     members, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
     while masks:
-        finer = [(mask, _widened(mask, radius + 1)) for mask in masks]
-        bands = literal_table(spark, "mask bigint, finer array<bigint>", finer)
-        banded = (
-            lookup_join(members, bands, "mask", "inner", spread_by="fingerprint")
-            .select(F.explode("finer").alias("mask"), "fingerprint")
-            .withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
-        banded = settle(banded)
+        finer = [_widened(mask, radius + 1) for mask in masks]
+        bands = F.map_from_arrays(F.lit(masks).cast("array<bigint>"), F.lit(finer))
+        spread = members.select(F.explode(bands[F.col("mask")]).alias("mask"), "fingerprint")
+        banded = settle(spread.withColumn("bucket", F.expr("fingerprint & mask")))
         sizes = banded.groupBy(keys).count()
         crowded = settle(sizes.where(F.col("count") > max(size, 2**radius)).select(keys))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
