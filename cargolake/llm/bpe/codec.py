@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from cargolake.functions.columns import ColumnOrName
 from cargolake.llm.bpe.lexicon import Lexicon, compile_lexicon
 from cargolake.llm.bpe.vocabulary import Vocabulary
-from cargolake.llm.support.ragged import join_lists
+from cargolake.llm.support.ragged import interleave, join_lists
 from cargolake.llm.support.steps import settle
 from cargolake.llm.support.workers import Batches, prepare_workers, ship
 
@@ -65,9 +64,8 @@ class BpeCodec:
             words, offsets = vocabulary.splitter.split(texts)
             words = words.dictionary_encode()
             known, known_ids = _lexicon(self.lexicon_file).look_up(words.dictionary)
-            ids = pa.concat_arrays([known_ids, vocabulary.merge(words.dictionary.filter(~known))])
-            place = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
-            return join_lists(ids.take(place[words.indices.to_numpy()]), offsets)
+            ids = interleave(known, known_ids, vocabulary.merge(words.dictionary.filter(~known)))
+            return join_lists(ids.take(words.indices), offsets)
 
         return bpe_encode(text)
 

@@ -5,11 +5,7 @@ operator's output is as large as the corpus, its job reports sizes and digests,
 can be compared. Models learn only from documents that are not held out.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.llm.bpe.codec import BpeCodec, encode_documents
@@ -23,7 +19,6 @@ from cargolake.llm.search.top_k import quantize, top_k
 from cargolake.llm.simhash.dedup import near_duplicate_groups
 from cargolake.llm.support import vocabularies
 from cargolake.llm.support.documents import held_out
-from cargolake.llm.support.ragged import list_offsets
 from cargolake.llm.support.vocabularies import WordTokenizer, tokenizer_file
 from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel
 from cargolake.llm.toxicity.training import train_toxicity
@@ -124,11 +119,11 @@ def token_records(
     tokenizer = WordTokenizer(spark, tokenizer_file(vocabularies.WORD_BPE, tokenizers))
     docs = read_table(spark, corpus)
     write_records(docs, folder, "text", encode=tokenizer.encode_batch, end_id=END_OF_DOCUMENT)
-    return read_records(spark, folder).select(
+    return read_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _crc32_as_uint32("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -136,12 +131,3 @@ def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id in its group."""
     groups = near_duplicate_groups(read_table(spark, corpus))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
-
-
-def _crc32_as_uint32(ids: str) -> Column:
-    @F.arrow_udf("bigint")
-    def ids_crc32(lists: pa.Array) -> pa.Array:
-        flat, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
-        return pa.array(map(zlib.crc32, np.split(flat, offsets[1:])[:-1]), pa.int64())
-
-    return ids_crc32(ids)

@@ -22,14 +22,14 @@ from cargolake.llm.records.framing import INDEX_ENTRY, CorruptRecord, pack_recor
 from cargolake.llm.support import ragged
 from cargolake.llm.support.steps import shuffle_tasks
 from cargolake.llm.support.workers import Batches, prepare_workers
-from cargolake.sources.files import child, exists, qualified, read_json, write_json
+from cargolake.sources.files import child, exists, read_json, write_json
+from cargolake.sources.transfer import worker_uri
 
 SHARD_BYTES = 256 << 20
 
 _MANIFEST = "manifest.json"
 _BYTES_AT_ONCE = 2 << 20
 _ENTRY = "record bigint, start bigint, shard string, offset bigint, length bigint"
-_SEQUENCE = "record bigint, start bigint, doc_id bigint, ids array<int>"
 
 
 class Shard(NamedTuple):
@@ -61,7 +61,7 @@ def write_records(
     if exists(spark, child(folder, _MANIFEST)):
         raise FileExistsError(f"{folder} already holds records")
     prepare_workers(spark)
-    location = qualified(spark, folder)
+    location = _location(spark, folder)
 
     def write_shards(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
@@ -87,7 +87,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     if manifest is None:
         raise FileNotFoundError(f"{folder} holds no finished set of records")
     prepare_workers(spark)
-    location, shards = qualified(spark, folder), [Shard(**shard) for shard in manifest]
+    location, shards = _location(spark, folder), [Shard(**shard) for shard in manifest]
 
     def list_entries(batches: Batches) -> Batches:
         for batch in batches:
@@ -97,30 +97,41 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(0, len(shards), 1, max(len(shards), 1)).mapInArrow(list_entries, _ENTRY)
 
 
-def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """``record``, ``start``, ``doc_id`` and ``ids`` of every record, with checksums verified.
 
     With a seed they come in a random order that depends only on it. Just the index is shuffled;
-    each frame is then fetched from its offset.
+    each frame is then fetched from its offset. With ``packed``, the ids are not an array but bytes:
+    little-endian 32-bit integers, as a tensor holds them.
     """
-    entries, location = read_index(spark, folder), qualified(spark, folder)
+    entries, location = read_index(spark, folder), _location(spark, folder)
     if shuffle_seed is not None:
         draw = [F.xxhash64("record", F.lit(shuffle_seed)), "record"]
         dealt = entries.repartitionByRange(shuffle_tasks(entries), *draw)
         entries = dealt.sortWithinPartitions(draw)
 
     def fetch_records(batches: Batches) -> Batches:
-        system, root = _file_system(location)
+        system, root = FileSystem.from_uri(location)
         for batch in batches:
             for part in ragged.slices(batch["length"].to_numpy(), _BYTES_AT_ONCE):
                 some = batch[part]
                 doc_ids, ids = zip(*map(unpack_record, _fetch_frames(system, root, some)))
-                flat, offsets = np.concatenate(ids), ragged.offsets_of(list(map(len, ids)))
-                lists = ragged.to_lists(flat.astype(np.int32), offsets)
-                columns = [some["record"], some["start"], pa.array(doc_ids, pa.int64()), lists]
+                content = [pa.array(doc_ids, pa.int64()), _as_column(ids, packed)]
+                columns = [some["record"], some["start"], *content]
                 yield pa.record_batch(columns, ["record", "start", "doc_id", "ids"])
 
-    return entries.mapInArrow(fetch_records, _SEQUENCE)
+    kind = "binary" if packed else "array<int>"
+    return entries.mapInArrow(fetch_records, f"record long, start long, doc_id long, ids {kind}")
+
+
+def _as_column(sequences: tuple[np.ndarray, ...], packed: bool) -> pa.Array:
+    flat = np.concatenate(sequences, dtype="<u4")
+    offsets = ragged.offsets_of(list(map(len, sequences)))
+    if packed:
+        return ragged.from_bytes(flat.view(np.uint8), offsets * flat.itemsize).cast(pa.binary())
+    return ragged.to_lists(flat.view(np.int32), offsets)
 
 
 def _frames(
@@ -142,7 +153,7 @@ def _write_shard(
     location: str, name: str, frames: Iterable[tuple[bytes, int]], shard_bytes: int
 ) -> tuple[int, int]:
     """Write frames until the shard is full, and return its numbers of records and tokens."""
-    system, root = _file_system(location)
+    system, root = FileSystem.from_uri(location)
     system.create_dir(root)
     offset, tokens, index = 0, 0, [(0, 0)]
     with system.open_output_stream(f"{root}/{name}.records", buffer_size=_BYTES_AT_ONCE) as file:
@@ -157,7 +168,7 @@ def _write_shard(
 
 
 def _index_entries(location: str, shard: Shard) -> pa.RecordBatch:
-    system, root = _file_system(location)
+    system, root = FileSystem.from_uri(location)
     with system.open_input_stream(f"{root}/{shard.name}.index") as file:
         content = file.read()
     if len(content) != (shard.records + 1) * INDEX_ENTRY.itemsize:
@@ -187,6 +198,8 @@ def _fetch_frames(system: FileSystem, root: str, entries: pa.RecordBatch) -> Ite
         yield from (content[start:stop] for start, stop in zip(bounds, bounds[1:]))
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    scheme, rest = location.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+def _location(spark: SparkSession, folder: str) -> str:
+    location = worker_uri(spark, folder)
+    if location is None:
+        raise ValueError(f"executors cannot open {folder} with pyarrow")
+    return location

@@ -82,6 +82,12 @@ def join_lists(lists: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return to_lists(lists.flatten(), list_offsets(lists)[offsets])
 
 
+def interleave(chosen: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next element of ``first`` wherever ``chosen`` is true, and of ``second`` elsewhere."""
+    place = np.where(chosen, np.cumsum(chosen), len(first) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([first, second]).take(place)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``keys`` so that no group is split between two."""
     pending = None

@@ -1,12 +1,14 @@
 """Public tokenizer files, and encoding with the ``tokenizers`` library once per distinct word."""
 
 import os
+from array import array
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 64
 _PROBE = " It's  42,\tsaid one. Then\n\ntwo "
 
 
@@ -67,6 +69,9 @@ class WordTokenizer:
 class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        endings = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix or ())]
+        self._ends_word = np.bincount(endings, minlength=tokenizer.get_vocab_size()) > 0
         self._memo = WordMemo(self._ask_library, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,14 +79,29 @@ class _WordEncoder:
         return ragged.join_lists(self._memo(words.dictionary).take(words.indices), offsets)
 
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        answers = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            answers.append(ragged.to_lists(flat, ragged.offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(answers)
+        alphabetic = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        spelled = words.to_numpy(zero_copy_only=False)
+        answers = self._in_lines(spelled[alphabetic]), self._one_by_one(spelled[~alphabetic])
+        return ragged.interleave(alphabetic, *answers)
+
+    def _in_lines(self, words: Sequence[str]) -> pa.ListArray:
+        """Cheaper, for words that are all letters: each ends in its only end-of-word token."""
+        starts = range(0, len(words), _TEXTS_PER_CALL)
+        lines = [" ".join(words[start : start + _TEXTS_PER_CALL]) for start in starts]
+        ids = self._one_by_one(lines).flatten().to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return ragged.to_lists(ids, np.append(0, ends))
+
+    def _one_by_one(self, texts: Sequence[str]) -> pa.ListArray:
+        flat, lengths = array("i"), []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = list(texts[start : start + _TEXTS_PER_CALL])
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                flat.extend(encoding.ids)
+                lengths.append(len(encoding))
+        return ragged.to_lists(np.array(flat, np.int32), ragged.offsets_of(lengths))
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:

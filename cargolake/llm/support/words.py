@@ -63,6 +63,8 @@ class WordMemo:
         values = self._values.take(slots)
         if len(self._words) > self._capacity:
             self._forget()
+        # Arrow would otherwise keep the space of the arrays that were just replaced.
+        pa.default_memory_pool().release_unused()
         return values
 
     def _remember(self, words: pa.Array) -> None:
