@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cargolake.domain.registry import code_list
-from cargolake.operators.joins import broadcast_if_small
 from cargolake.operators.versions import last_per_key
 from cargolake.sources.tables import Tables
 
 PASSAGE_KEY = ("ss", "fase_id")
 VERSION_ORDER = ("_carregado_em", "dt_saida", "dt_entrada", "id", "usuario_id")
 
-# Up to this many phases, a timeline is aggregated as one column per phase.
-PIVOTED_PHASES = 48
-
 
 def current_passages(passages: DataFrame) -> DataFrame:
     """The current version of each passage, whatever order the versions came in."""
@@ -42,12 +38,7 @@ def broken_timelines(tables: Tables) -> DataFrame:
     ``early_phases`` lists the codes of those phases. Skipped phases and equal times are in order.
     """
     passages = tables.read("pedido_fase", "ss", "fase_id", "dt_entrada")
-    line = phase_line(tables)
-    phases = line.orderBy("ordem", "fase_id").take(PIVOTED_PHASES + 1)
-    if 0 < len(phases) <= PIVOTED_PHASES:
-        broken = _broken_by_pivot(passages, phases)
-    else:
-        broken = _broken_by_list(passages, line)
+    broken = _out_of_order(passages, phase_line(tables).orderBy("ordem", "fase_id").collect())
     early = F.filter(
         "visits",
         lambda visit, index: visit["dt_entrada"] < F.get("visits", index - 1)["dt_entrada"],
@@ -55,31 +46,11 @@ def broken_timelines(tables: Tables) -> DataFrame:
     return broken.select("ss", early["codigo"].alias("early_phases"))
 
 
-def _broken_by_pivot(passages: DataFrame, phases: list[Row]) -> DataFrame:
+def _out_of_order(passages: DataFrame, phases: list[Row]) -> DataFrame:
     """One shuffle of one row per order and no sort, where a window moves every passage twice."""
-    times = {f"entry_{place}": phase for place, phase in enumerate(phases)}
-    entries = passages.groupBy("ss").agg(
-        *(
-            F.expr(f"min(IF(fase_id = {phase.fase_id}, dt_entrada, NULL)) AS {time}")
-            for time, phase in times.items()
-        )
-    )
-    visits = F.arrays_zip(
-        F.lit([phase.codigo for phase in phases]).alias("codigo"),
-        F.array(*times).alias("dt_entrada"),
-    )
-    return entries.where(runs_backwards(F.array_compact(F.array(*times)))).select(
-        "ss", F.filter(visits, lambda visit: visit["dt_entrada"].isNotNull()).alias("visits")
-    )
-
-
-def _broken_by_list(passages: DataFrame, line: DataFrame) -> DataFrame:
-    """For any number of phases. An order's list holds one visit per phase, not per version."""
-    entries = passages.groupBy(*PASSAGE_KEY).agg(F.min("dt_entrada").alias("dt_entrada"))
-    visit = F.struct("ordem", "fase_id", "codigo", "dt_entrada")
-    return (
-        entries.join(broadcast_if_small(line), "fase_id")
-        .groupBy("ss")
-        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
-        .where(runs_backwards(F.col("visits.dt_entrada")))
-    )
+    entries = (F.expr(f"min(IF(fase_id = {phase.fase_id}, dt_entrada, NULL))") for phase in phases)
+    times = F.array(*entries).cast("array<timestamp_ntz>").alias("dt_entrada")
+    codes = F.lit([phase.codigo for phase in phases]).cast("array<string>").alias("codigo")
+    visits = F.filter(F.arrays_zip(codes, "dt_entrada"), lambda visit: visit.dt_entrada.isNotNull())
+    broken = passages.groupBy("ss").agg(times).where(runs_backwards(F.array_compact("dt_entrada")))
+    return broken.select("ss", visits.alias("visits"))

@@ -13,14 +13,20 @@ from cargolake.domain.registry import code_list, commercial_regions
 from cargolake.functions.business import ITEM_SIZES, unit_m3
 from cargolake.functions.dates import date_key, key_month, month_label
 from cargolake.operators.joins import broadcast_if_small, lookup_join
-from cargolake.operators.numbering import number_codes, number_members
+from cargolake.operators.numbering import number_members
 from cargolake.operators.reshape import union_all
 from cargolake.policy import CALENDAR_END, CALENDAR_START, INVALID_DATE_KEY, INVALID_MONTH_LABEL
 from cargolake.sources.literals import literal_table
 from cargolake.sources.tables import Tables
 
-# Codes of the billable operations; a key is the position in this list, from 1.
-OPERATION_TYPES = ("TRANSPORTE", "ARMAZENAGEM", "COLETA", "POSITIVACAO", "SERVICO_COMPLEMENTAR")
+# The billable operations by code; a key is the position in this list, from 1.
+OPERATION_TYPES = {
+    "TRANSPORTE": "Delivery of an order to its destination",
+    "ARMAZENAGEM": "Keeping a client's goods in a warehouse",
+    "COLETA": "Collection of goods for return or disposal",
+    "POSITIVACAO": "Setting up delivered material at the point of sale",
+    "SERVICO_COMPLEMENTAR": "Other services billed beside transport and storage",
+}
 TRANSPORT, STORAGE = 1, 2
 
 # Lower bounds of the freight weight bands in kilograms; keys likewise.
@@ -140,7 +146,7 @@ def vehicle_types(silver: Tables) -> DataFrame:
 
 def vehicles(silver: Tables) -> DataFrame:
     """Vehicle types exactly as typed, numbered in order."""
-    return number_codes(vehicle_types(silver), "sk_veiculo")
+    return number_members(vehicle_types(silver), "sk_veiculo")
 
 
 def supplier_names(silver: Tables) -> DataFrame:
@@ -181,8 +187,9 @@ def delay_reasons(silver: Tables) -> DataFrame:
 
 def operation_types(silver: Tables) -> DataFrame:
     """The kinds of operation that the margin is split by."""
-    rows = enumerate(OPERATION_TYPES, start=1)
-    return literal_table(silver.spark, "sk_tipo_operacao int, codigo string", rows)
+    rows = ((key, *described) for key, described in enumerate(OPERATION_TYPES.items(), start=1))
+    schema = "sk_tipo_operacao int, codigo string, descricao string"
+    return literal_table(silver.spark, schema, rows)
 
 
 def weight_bands(silver: Tables) -> DataFrame:

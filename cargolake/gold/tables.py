@@ -66,7 +66,10 @@ def dim_fornecedor(spark: SparkSession, source: str, lake: str | None = None) ->
 
 
 def dim_small_lookups(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
-    """The seven code-list dimensions, each written on its own and returned as one listing."""
+    """The seven code-list dimensions, each written on its own and returned as one listing.
+
+    The listing shows only the descriptions that come from the source.
+    """
     star, gold = DerivedStar(open_silver(spark, source)), Lake(spark, lake).gold
 
     def listing(name: str) -> DataFrame:
@@ -80,7 +83,7 @@ def dim_small_lookups(spark: SparkSession, source: str, lake: str | None = None)
         "dimension",
         "sk",
         "codigo",
-        "descricao",
+        F.when(F.col("dimension") != "dim_tipo_operacao", F.col("descricao")).alias("descricao"),
         "ordem",
         "fl_esporadica",
         "peso_min",

@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ TRAITS = {
     "promised_weeks": "datediff(prazo_inicial_cliente, dt_solicitacao) DIV 7",
 }
 
-# Only the most common trait values get a coefficient; rarer ones count as the average.
-_COEFFICIENTS = 512
+# Trait values are hashed to coefficients, so every one counts and none has to be listed.
+COEFFICIENTS = 1 << 16
 
 # The precision of a normal prior on each coefficient: effects beyond about 0.4 in log-odds need
 # evidence. It fades as the history grows.
@@ -45,6 +46,7 @@ def late_delivery_risk(
     source: str,
     target: str | None = None,
     split: date = date(2024, 1, 1),
+    coefficients: int = COEFFICIENTS,
 ) -> DataFrame:
     """Train on orders requested before ``split`` and give every later order a risk from 0 to 1.
 
@@ -62,7 +64,8 @@ def late_delivery_risk(
     seen, late = cases.agg(total("orders"), total("late")).first()
     later = orders.where(~earlier)
     if 0 < late < seen:
-        scored = _fit(cases, seen).transform(later)
+        scored = _fit(cases, seen, coefficients).transform(later)
+        scored = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = later.withColumn("risk", F.lit((late + 1) / (seen + 2)))
 
@@ -94,25 +97,13 @@ def _described_orders(silver: Tables) -> DataFrame:
     )
 
 
-def _fit(cases: DataFrame, orders_seen: int) -> PipelineModel:
-    common = (
-        cases.select(F.explode("traits").alias("trait"), "orders")
-        .groupBy("trait")
-        .agg(F.sum("orders").alias("orders"))
-        .orderBy(F.desc("orders"), "trait")
-        .take(_COEFFICIENTS)
+def _fit(cases: DataFrame, orders_seen: int, coefficients: int) -> PipelineModel:
+    encoder = HashingTF(numFeatures=coefficients, inputCol="traits", outputCol="features")
+    regression = LogisticRegression(
+        weightCol="orders", regParam=_PRIOR_PRECISION / orders_seen, standardization=False
     )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in common], inputCol="traits", outputCol="features"
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="orders",
-        predictionCol="risk",
-        regParam=_PRIOR_PRECISION / orders_seen,
-    )
-    training = encoder.transform(cases.withColumn("label", ratio("late", "orders")))
-    return PipelineModel([encoder, regression.fit(training)])
+    outcomes = cases.selectExpr("traits", "stack(2, 1, late, 0, orders - late) AS (label, orders)")
+    return PipelineModel([encoder, regression.fit(encoder.transform(outcomes.where("orders > 0")))])
 
 
 def _quality(scores: DataFrame, cases: DataFrame, usual_share: float) -> dict[str, float | None]:

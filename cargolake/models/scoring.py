@@ -2,33 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.numbers import ratio
-
-# Scores that agree to this many decimals count as tied, which bounds the rows to be sorted.
-_SCORE_DECIMALS = 3
+from cargolake.operators.running import with_running_total
 
 
 def areas_under_roc(frame: DataFrame, label: str, scores: Sequence[str]) -> dict[str, float | None]:
-    """For each score from 0 to 1: the chance that a true row outscores a false one.
+    """For each score, exactly: the chance that a true row outscores a false one.
 
     Ties count half. The area is None unless both labels occur.
     """
     levels = (
         frame.unpivot(label, list(scores), "name", "score")
-        .groupBy("name", F.round("score", _SCORE_DECIMALS).alias("level"))
+        .groupBy("name", "score")
         .agg(
             F.count_if(label).cast("double").alias("positives"),
-            F.count_if(~F.col(label)).cast("double").alias("negatives"),
+            F.count_if(~F.col(label)).alias("negatives"),
         )
     )
-    up_to_here = Window.partitionBy("name").orderBy("level")
-    beaten = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
+    wins = F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2)
     areas = (
-        levels.withColumn("wins", F.col("positives") * beaten)
+        with_running_total(levels, "name", ["score"], "negatives", "negatives_so_far")
         .groupBy("name")
-        .agg(ratio(F.sum("wins"), F.sum("positives") * F.sum("negatives")))
+        .agg(ratio(F.sum(wins), F.sum("positives") * F.sum("negatives")))
     )
     return dict.fromkeys(scores) | dict(areas.collect())

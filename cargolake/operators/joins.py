@@ -32,7 +32,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(code_list: DataFrame) -> DataFrame:
-    """Mark a code list for broadcast, unless it has outgrown one and must be shuffled."""
+    """Mark a code list for broadcast, unless it has outgrown one and must be shuffled.
+
+    A list that may be too large is measured first, since a database gives no size at all.
+    """
+    if estimated_bytes(code_list) > CODE_LIST_BYTES:
+        code_list = materialize(code_list)
     return F.broadcast(code_list) if estimated_bytes(code_list) <= CODE_LIST_BYTES else code_list
 
 

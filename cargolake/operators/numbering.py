@@ -11,8 +11,6 @@ from cargolake.operators.joins import broadcast_if_small, lookup_join, with_know
 from cargolake.sources.literals import literal_table
 from cargolake.sources.scratch import materialize
 
-CODE_LIST_MEMBERS = 1000
-
 
 def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows 1, 2, 3 ... by ``order``, which must tell all rows apart.
@@ -56,16 +54,6 @@ def number_members(values: DataFrame, key: str) -> DataFrame:
     return with_position(values.dropna().distinct(), [member], key).select(key, member)
 
 
-def number_codes(values: DataFrame, key: str) -> DataFrame:
-    """As :func:`number_members`, in a single job if the column holds only a short list of codes."""
-    (member,) = values.columns
-    codes = values.dropna().distinct().orderBy(member).take(CODE_LIST_MEMBERS + 1)
-    if len(codes) > CODE_LIST_MEMBERS:
-        return number_members(values, key)
-    numbered = enumerate((row[0] for row in codes), start=1)
-    return literal_table(values.sparkSession, f"{key} bigint, {member} string", numbered)
-
-
 def number_new_members(dimension: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """The values that ``dimension`` lacks, numbered on from its highest key."""
     (member,) = values.columns

@@ -37,8 +37,8 @@ def test_risk_ranks_later_orders_better_than_their_mode_alone(spark, sample_data
     model, baseline = (area_by_all_pairs([row[1:] for row in rows]) for rows in (scored, expected))
     assert model > baseline
     quality = document(tmp_path / "_quality.json")
-    assert quality["model_auc"] == pytest.approx(model, abs=0.001)
-    assert quality["baseline_auc"] == pytest.approx(baseline, abs=0.001)
+    assert quality["model_auc"] == pytest.approx(model, abs=1e-9)
+    assert quality["baseline_auc"] == pytest.approx(baseline, abs=1e-9)
 
 
 def test_later_outcomes_do_not_move_the_risk(spark, messy, tmp_path):
@@ -54,6 +54,18 @@ def test_later_outcomes_do_not_move_the_risk(spark, messy, tmp_path):
     assert all(0 < risk < 1 for _, risk in rows_of(risks[0]))
 
 
+def test_a_rare_trait_counts_among_hundreds_of_commoner_ones(spark, staging):
+    states = [f"state {number}" for number in range(600)] * 21 + ["remote"] * 20
+    arrivals = ["2023-01-09" if state == "remote" else "2023-01-02" for state in states]
+    source = staging(
+        pedido=[{"uf": state, "dt_solicitacao": "2023-01-01"} for state in states]
+        + [{"uf": "remote"}, {"uf": "never seen"}],
+        entrega=[{"prazo_inicial_cliente": "2023-01-02", "dt_entrega": day} for day in arrivals],
+    )
+    (_, _, remote), (_, _, unseen) = rows_of(late_delivery_risk(spark, source))
+    assert remote > 5 * unseen
+
+
 @pytest.mark.parametrize("delays", [[], [0, 0], [5], [0, 5]])
 def test_there_is_a_risk_with_next_to_nothing_to_learn_from(spark, staging, delays):
     source = staging(

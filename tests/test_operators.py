@@ -11,6 +11,8 @@ from cargolake.operators import components, joins, numbering
 from cargolake.operators.checks import Band, judge, with_verdict
 from cargolake.operators.constraints import key_excess
 from cargolake.operators.profile import dead_columns
+from cargolake.operators.running import with_running_total
+from cargolake.operators.skew import salts_per_key
 from cargolake.operators.versions import last_per_key
 from cargolake.sources.literals import literal_table
 from tests.support.compare import assert_same_table, rows_of
@@ -47,7 +49,29 @@ def test_only_a_side_within_its_bound_is_broadcast(spark, skewed):
     large = spark.range(10**9).withColumnRenamed("id", "key")
     assert "Broadcast" in plan_of(joins.lookup_join(rows, lookup, "key", "left", spread_by="id"))
     assert "Broadcast" not in plan_of(joins.lookup_join(rows, large, "key", "left", spread_by="id"))
-    assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(large), "key", "left"))
+
+
+def test_a_code_list_of_doubtful_size_is_measured(spark, skewed, without_broadcasts):
+    large = spark.range(10**6).selectExpr("xxhash64(id) AS key")
+    for codes, fits in ((large, False), (large.where("key % 1000 = 0"), True)):
+        joined = skewed[0].join(joins.broadcast_if_small(codes), "key", "left")
+        assert ("Broadcast" in plan_of(joined)) == fits
+
+
+def test_any_number_of_hot_keys_is_split_each_by_its_size(spark):
+    key = "CASE WHEN id < 140000 THEN id % 700 WHEN id < 190000 THEN -1 ELSE id END AS key"
+    rows = spark.range(200_000).selectExpr(key)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        salts = salts_per_key(rows, F.xxhash64("key")).alias("salts")
+    found = dict(rows.distinct().groupBy(salts).count().collect())
+    assert found == {1: 10_000, 8: 700, 2048: 1}
+
+
+def test_running_totals_carry_across_tasks(spark, without_broadcasts):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2500, 0, id % 3) AS part", "id % 7 AS n")
+    expected = rows.withColumn("sum", F.sum("n").over(Window.partitionBy("part").orderBy("id")))
+    summed = with_running_total(rows, "part", ["id"], "n", "sum")
+    assert_same_table(summed.select(expected.columns), expected)
 
 
 @pytest.mark.parametrize("threshold", ["10m", "100k", "-1"])
@@ -76,11 +100,9 @@ def test_ranks_hold_when_a_tie_spans_tasks(spark, without_broadcasts):
     assert_same_table(ranked, scores.withColumn("rank", rank))
 
 
-@pytest.mark.parametrize("limit", [2, 1000])
-def test_codes_are_numbered_by_code_point_however_many(spark, monkeypatch, limit):
-    monkeypatch.setattr(numbering, "CODE_LIST_MEMBERS", limit)
+def test_members_are_numbered_by_code_point(spark):
     texts = ["b", "B", "", None, "é", "b", "😀", "ｚ"]
-    numbered = numbering.number_codes(literal_table(spark, "code string", zip(texts)), "key")
+    numbered = numbering.number_members(literal_table(spark, "code string", zip(texts)), "key")
     assert rows_of(numbered) == list(enumerate(["", "B", "b", "é", "ｚ", "😀"], start=1))
 
 

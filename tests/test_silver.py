@@ -41,10 +41,12 @@ def test_only_a_strictly_earlier_entry_breaks_a_timeline(spark, staging):
     assert rows_of(flags) == [(ss, ss in (1, 3)) for ss in hours]
 
 
-def test_timelines_are_judged_alike_with_too_many_phases_to_pivot(spark, messy, monkeypatch):
-    pivoted = rows_of(timeline.broken_timelines(StagingFolder(spark, messy)))
-    monkeypatch.setattr(timeline, "PIVOTED_PHASES", 2)
-    assert rows_of(timeline.broken_timelines(StagingFolder(spark, messy))) == pivoted != []
+def test_timelines_are_judged_over_any_number_of_phases(spark, staging):
+    source = staging(
+        cadastro=[{"tabela": "fase", "codigo": f"P{n}", "ordem": n} for n in range(1, 201)],
+        pedido_fase=[{"fase_id": 3, "dt_entrada": "2024-02-01"}, {"ss": 1, "fase_id": 200}],
+    )
+    assert rows_of(timeline.broken_timelines(StagingFolder(spark, source))) == [(1, ["P200"])]
 
 
 def test_only_items_with_two_differing_balances_are_flagged(spark, staging):
