@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 
 from cargolake.domain.timeline import PASSAGE_KEY, current_passages
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.lake import Layer
-from cargolake.sources.upsert import UpsertTable, key_ranges
+from cargolake.sources.upsert import key_ranges
 
 _COLUMNS = ("ss", "fase_id", "id", "dt_entrada", "dt_saida", "usuario_id", "_carregado_em")
 
 
-def passage_mirror(layer: Layer) -> UpsertTable:
+def passage_mirror(layer: Layer) -> LoggedTable:
     """The table ``pedido_fase_atual``, which holds the current version of each passage."""
-    return UpsertTable(layer, "pedido_fase_atual", PASSAGE_KEY, key_ranges("ss"))
+    return LoggedTable(layer, "pedido_fase_atual", PASSAGE_KEY, current_passages, key_ranges("ss"))
 
 
-def merge_passages(mirror: UpsertTable, load_name: str, load: DataFrame) -> bool:
+def merge_passages(mirror: LoggedTable, load_name: str, load: DataFrame) -> bool:
     """Merge one load into the mirror; return False if a load of that name was merged before.
 
     Stored and arriving rows compete by the same rule, so an old or repeated row never replaces a
     newer one, and loads may be cut and ordered in any way.
     """
-    return mirror.merge(load_name, load.select(*_COLUMNS), current_passages)
+    return mirror.append(load_name, load.select(*_COLUMNS))

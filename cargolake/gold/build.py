@@ -56,7 +56,7 @@ def gold_build(spark: SparkSession, source: str, lake: str | None = None) -> Dat
     """Write silver from the raw tables at ``source``, then gold from that silver alone."""
     target = Lake(spark, lake)
     build_silver(open_raw(spark, source), target.silver, names=SILVER_TABLES)
-    return build_gold(target.silver.completed(), target.gold)
+    return build_gold(target.silver.completed(accept_failed=True), target.gold)
 
 
 def built_lake(spark: SparkSession, source: str) -> Lake:

@@ -43,4 +43,6 @@ class Conformed(Tables):
 def open_silver(spark: SparkSession, source: str) -> Tables:
     """The stored silver of a lake at ``source``, or else the rules applied to its raw tables."""
     stored = Lake(spark, source).silver
-    return stored.completed() if stored.manifest() else Conformed(open_raw(spark, source))
+    if stored.manifest():
+        return stored.completed(accept_failed=True)
+    return Conformed(open_raw(spark, source))

@@ -58,10 +58,6 @@ class Rule:
     apply: Callable[[DataFrame, Evidence], DataFrame]
     measure: Callable[[Evidence], int] | None = None
 
-    def executed(self, table: DataFrame, evidence: Evidence) -> int:
-        """The rule's effect on ``table``, the silver table as written."""
-        return self.measure(evidence) if self.measure else table.where(self.writes[0]).count()
-
 
 def _null_impossible_deliveries(deliveries: DataFrame, _: Evidence) -> DataFrame:
     impossible = F.coalesce(~is_plausible("dt_entrega"), F.lit(False))
@@ -162,3 +158,11 @@ APPROVED_MEASURES = {
     "FIN-01": 124_108,
     "FIN-03": 73,
 }
+
+
+def executed_measures(name: str, table: DataFrame, evidence: Evidence) -> dict[str, int]:
+    """The effect of each rule on a silver table as written, from one pass over its flags."""
+    rules = [rule for rule in RULES if rule.table == name]
+    flags = [F.count_if(rule.writes[0]).alias(rule.code) for rule in rules if not rule.measure]
+    counted = table.agg(*flags).first().asDict() if flags else {}
+    return counted | {rule.code: rule.measure(evidence) for rule in rules if rule.measure}

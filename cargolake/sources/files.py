@@ -6,7 +6,7 @@ Paths are Hadoop URIs, so ``file:``, ``hdfs:`` and ``s3a:`` locations differ onl
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -37,12 +37,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file another place on the same file system."""
+    system, source = _locate(spark, path)
+    if not system.rename(source, _locate(spark, destination)[1]):
+        raise OSError(f"could not move {path} to {destination}")
+
+
+def stored_columns(table: DataFrame) -> set[str] | None:
+    """The columns in the first file of a Parquet table, read without a job; None without files."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return None
+    _, first = _locate(spark, getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), first)
+    schema = footer.getFileMetaData().getSchema()
+    return {schema.getFieldName(number) for number in range(schema.getFieldCount())}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same on every machine."""
     system, target = _locate(spark, path)
     return system.makeQualified(target).toUri().toString()
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """What a file, compressed or not, has before its first line feed and within 64 kB."""
+    system, target = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(target)
+    stream = codec.createInputStream(system.open(target)) if codec else system.open(target)
+    try:
+        return bytes(stream.readNBytes(1 << 16)).partition(b"\n")[0]
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, target = _locate(spark, path)

@@ -2,19 +2,22 @@
 
 import secrets
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cargolake.sources.files import child, exists, list_names, read_json, write_json
+from cargolake.sources.files import child, exists, list_names, move, read_json, write_json
 from cargolake.sources.manifest import Manifest, finished_manifest
 from cargolake.sources.schemas import staging_schema
 from cargolake.sources.scratch import fresh_folder
 from cargolake.sources.tables import StagingFolder, Tables
+from cargolake.sources.transfer import copy_on_executors, worker_uri
 
 COMPRESSION = "zstd"
 
+_BUILT_FILE = "_built.json"
 _MANIFEST_FILE = "_manifest.json"
 _SCHEMA_FILE = "_schema.json"
 
@@ -23,7 +26,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteLayer(RuntimeError):
-    """A layer was never built, or its last build has not reached its end."""
+    """A layer was never built, or its last build has not reached its end or has failed."""
 
 
 class Layer(Tables):
@@ -50,12 +53,26 @@ class Layer(Tables):
         """The account of the last build; None if there was none or it has not ended."""
         return finished_manifest(self.spark, self.location(_MANIFEST_FILE))
 
-    def completed(self) -> "Layer":
-        """This layer for reading, unless it is a mixture of an old and an unfinished new build."""
-        if self.manifest() is None:
+    def completed(self, accept_failed: bool = False) -> "Layer":
+        """This layer for reading, if its last build reached its end and passed its own checks."""
+        manifest = self.manifest()
+        if manifest is None:
             raise IncompleteLayer(f"{self.path} has not been built to its end")
+        if manifest["verdict"] != "OK" and not accept_failed:
+            raise IncompleteLayer(f"the last build of {self.path} failed its checks")
         return _CompletedLayer(self.spark, self.path)
 
+    def follow_source(self, offered: Collection[str], building: Collection[str]) -> None:
+        """Note the tables that a build writes, and retire earlier ones that its source has lost.
+
+        A retired table counts as absent. Its files stay where they are.
+        """
+        record = self.location(_BUILT_FILE)
+        earlier = set(read_json(self.spark, record) or [])
+        for name in earlier.difference(offered):
+            write_json(self.spark, self.location(name, _SCHEMA_FILE), None)
+        write_json(self.spark, record, sorted(earlier.intersection(offered).union(building)))
+
     def has(self, name: str) -> bool:
         """Whether the table was written to its end."""
         return read_json(self.spark, self.location(name, _SCHEMA_FILE)) is not None
@@ -83,6 +100,21 @@ class Layer(Tables):
         _writer(frame, "static", partition_by).mode("overwrite").save(self.location(name))
         write_json(self.spark, self.location(name, _SCHEMA_FILE), frame.schema.jsonValue())
 
+    def copy_from(self, other: "Layer", name: str) -> None:
+        """Replace the table by that of another layer, copying its files if executors can."""
+        folders = [layer.location(name) for layer in (other, self)]
+        uris = [worker_uri(self.spark, folder) for folder in folders]
+        frame, files = other.read(name), list_names(self.spark, folders[0])
+        # A stream's own log says which of its files count, and partitions are folders.
+        streamed = exists(self.spark, other.location(name, "_spark_metadata"))
+        if streamed or not all(uris) or not all(file.endswith(".parquet") for file in files):
+            self.write(name, frame)
+            return
+        self._claim(name)
+        _writer(frame.limit(0), "static", None).mode("overwrite").save(folders[1])
+        copy_on_executors(self.spark, *uris, files)
+        write_json(self.spark, self.location(name, _SCHEMA_FILE), frame.schema.jsonValue())
+
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Make an empty table, unless there is one of that name."""
         if not self.has(name):
@@ -109,6 +141,18 @@ class Layer(Tables):
         writer = _writer(frame, "static", None).options(**own_folder)
         writer.mode("append").save(self.location(name))
 
+    def append_once(self, name: str, batch: str, frame: DataFrame) -> None:
+        """As :meth:`append`, but repeating it under the same ``batch`` adds only what is missing.
+
+        The rows are written aside to their end, and their files are then moved in one by one.
+        """
+        aside = Layer(self.spark, self.location("_appends", batch))
+        if not aside.has(name):
+            aside.write(name, frame.select(self.read(name).columns))
+        self._claim(name)
+        for file in list_names(self.spark, aside.location(name)):
+            move(self.spark, aside.location(name, file), self.location(name, file))
+
     def _table(self, name: str) -> DataFrame:
         schema = read_json(self.spark, self.location(name, _SCHEMA_FILE))
         if schema is None:
@@ -140,7 +184,10 @@ class _CompletedLayer(Layer):
 
 
 class Lake:
-    """The three layers under one location; without a location, a new one in the shared folder."""
+    """The three layers under one location, and ``marts`` for tables derived from gold.
+
+    Without a location, it is a new lake in the shared folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
@@ -148,12 +195,13 @@ class Lake:
         self.bronze = Layer(spark, child(self.path, "bronze"))
         self.silver = Layer(spark, child(self.path, "silver"))
         self.gold = Layer(spark, child(self.path, "gold"))
+        self.marts = Layer(spark, child(self.path, "marts"))
 
     def register_views(self) -> list[str]:
         """Offer every stored table to SQL as ``<layer>_<table>``, and return these names."""
         views = []
-        layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
-        for prefix, layer in layers.items():
+        for prefix in ("bronze", "silver", "gold", "marts"):
+            layer = getattr(self, prefix)
             for name in layer.names():
                 views.append(f"{prefix}_{name}")
                 layer.read(name).createOrReplaceTempView(f"`{views[-1]}`")

@@ -102,6 +102,9 @@ STAGING_DDL = {
 
 STAGING_TABLES = tuple(STAGING_DDL)
 
+# The tables that arrive in nightly loads; the others are sent whole.
+LOADED_TABLES = tuple(name for name, columns in STAGING_DDL.items() if "_carregado_em" in columns)
+
 
 @cache
 def staging_schema(table: str) -> StructType:

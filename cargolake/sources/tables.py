@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cargolake.operators.counts import count_rows
-from cargolake.sources.files import child, list_names
+from cargolake.sources.files import child, list_names, stored_columns
 from cargolake.sources.schemas import STAGING_DDL
 
 _SUFFIX = ".parquet"
@@ -58,7 +58,12 @@ class StagingFolder(Tables):
         # Kept, so that a job lists a table's files once and all of its steps see the same ones.
         if name not in self._declared:
             reader = self.spark.read.schema(STAGING_DDL[name])
-            self._declared[name] = reader.parquet(child(self.path, name + _SUFFIX))
+            table = reader.parquet(child(self.path, name + _SUFFIX))
+            # Spark would read a column that the files lack as null.
+            found = {column.lower() for column in stored_columns(table) or table.columns}
+            if missing := [column for column in table.columns if column not in found]:
+                raise ValueError(f"{name} in {self.path} lacks {', '.join(missing)}")
+            self._declared[name] = table
         return self._declared[name]
 
 

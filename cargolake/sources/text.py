@@ -1,9 +1,14 @@
 """Text feeds: CSV files with headers, and JSON lines whose values all arrive as text."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from cargolake.operators.reshape import union_all
+from cargolake.sources.files import first_line
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """UTF-8 CSV files as a typed table. Empty fields are null; other text is kept as it is.
@@ -11,14 +16,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The header must name the schema's columns in order, and a malformed record stops the job.
     Quoted fields may span lines, so each file is one task: send a large feed as many files.
     """
-    reader = spark.read.schema(_as_text(schema)).options(
-        header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST"
-    )
-    text = reader.csv(str(path))
+    alike: dict[bytes, list[str]] = {}
+    for file in map(unquote, spark.read.text(str(path)).inputFiles()):
+        alike.setdefault(first_line(spark, file)[-2:], []).append(file)
+    kinds = (alike or {b"": []}).items()
+    text = union_all(_csv_as_text(spark, files, schema, ending) for ending, files in kinds)
     blanked = text.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in schema.names))
     return restore_types(blanked, schema)
 
 
+def _csv_as_text(
+    spark: SparkSession, files: list[str], schema: StructType, header_ending: bytes
+) -> DataFrame:
+    """Left to find the record ending, the parser would also rewrite it inside quotes.
+
+    So records end at the line feed, and a carriage return before it is taken off the last field.
+    The parser does that itself after a closing quote.
+    """
+    *others, last = schema.names
+    tail = "\r" if header_ending.endswith(b"\r") else ""
+    names = [*others, last if header_ending.startswith(b'"') else last + tail]
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    text = reader.options(
+        header=True, enforceSchema=False, multiLine=True, lineSep="\n", escape='"', mode="FAILFAST"
+    ).csv(files)
+    return text.toDF(*schema.names).withColumn(last, F.regexp_replace(last, tail + r"\z", ""))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON lines as a typed table. No number is ever parsed as a float on the way."""
     text = spark.read.schema(_as_text(schema)).option("mode", "FAILFAST").json(str(path))

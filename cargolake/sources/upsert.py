@@ -68,10 +68,18 @@ class UpsertTable:
         names = list_names(self._spark, self._work.location("applied"))
         return [name.removesuffix(".json") for name in names]
 
+    def has_applied(self, batch: str) -> bool:
+        """Whether a batch of that name was merged."""
+        return exists(self._spark, self._receipt(batch))
+
+    def commit(self, batch: str) -> None:
+        """Record that the rows of ``batch`` are in the table."""
+        write_json(self._spark, self._receipt(batch), {"applied_at": datetime.now(UTC)})
+
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> bool:
         """Merge ``changes`` unless a batch of that name was merged; return whether it was new."""
         self._recover()
-        if exists(self._spark, self._receipt(batch)):
+        if self.has_applied(batch):
             return False
         layout_file = self._work.location("layout.json")
         if self._layer.has(self._name):
@@ -82,7 +90,7 @@ class UpsertTable:
             self._begin(batch, written_aside=False)
             folders = _folders_of(changes, folder_sql)
             self._write(self._layer, self._name, combine(changes), folder_sql, len(folders))
-        self._commit(batch)
+        self.commit(batch)
         return True
 
     def _merge_into_stored(
@@ -117,20 +125,17 @@ class UpsertTable:
 
     def _recover(self) -> None:
         journal = read_json(self._spark, self._work.location("journal.json"))
-        if not journal or exists(self._spark, self._receipt(journal["batch"])):
+        if not journal or self.has_applied(journal["batch"]):
             return
         if journal["written_aside"]:
             self._publish()
         if self._layer.has(self._name):
-            self._commit(journal["batch"])
+            self.commit(journal["batch"])
 
     def _begin(self, batch: str, written_aside: bool) -> None:
         entry = {"batch": batch, "written_aside": written_aside}
         write_json(self._spark, self._work.location("journal.json"), entry)
 
-    def _commit(self, batch: str) -> None:
-        write_json(self._spark, self._receipt(batch), {"applied_at": datetime.now(UTC)})
-
     def _receipt(self, batch: str) -> str:
         return self._work.location("applied", f"{batch}.json")
 

@@ -8,11 +8,12 @@ from cargolake.functions.business import is_on_time
 from cargolake.functions.dates import is_plausible
 from cargolake.functions.numbers import ratio
 from cargolake.operators.reshape import union_all
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.lake import Layer
-from cargolake.sources.upsert import UpsertTable
+from cargolake.sources.scratch import materialize
+from cargolake.sources.upsert import key_ranges
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
-_FIGURES = "otif_diario"
 _KEY = ("organizacao_id", "promise_day")
 _BY_QUARTER = "year(promise_day) * 10 + quarter(promise_day)"
 
@@ -26,8 +27,8 @@ def follow_daily_otif(
 ) -> StreamingQuery:
     """Pair orders with their deliveries, whichever comes first, and add each pair to the figures.
 
-    An order has one row in each stream. So only rows still without their partner need to be kept,
-    where a stream-stream join without a time limit would keep every row for ever.
+    A batch adds what its orders count for now and takes away what they counted for before, so a
+    row that is sent again changes nothing. If it differs, its later dates stand.
     """
     spark = layer.spark
     orders = read_landing(spark, order_landing, "pedido", files_per_batch)
@@ -35,44 +36,57 @@ def follow_daily_otif(
     halves = union_all(
         [
             orders.select("ss", "organizacao_id"),
-            deliveries.selectExpr("ss", "prazo_inicial_cliente", "dt_entrega", "true AS answered"),
+            deliveries.select("ss", "prazo_inicial_cliente", "dt_entrega"),
         ]
     )
-    figures = _figures_table(layer)
-    # Two tables take turns, so that a batch that is run again still finds the one before it.
-    backlog = Layer(spark, layer.location("_streams", _FIGURES))
-    paired = F.col("organizacao_id").isNotNull() & F.col("answered").isNotNull()
+    figures, state = daily_otif_tables(layer)
 
     def settle(batch: DataFrame, number: int) -> None:
-        if number > 0:
-            batch = batch.unionByName(backlog.read(f"orders_{(number - 1) % 2}").where(~paired))
-        joined = batch.groupBy("ss").agg(*(F.max(name).alias(name) for name in batch.columns[1:]))
-        backlog.write(f"orders_{number % 2}", joined)
-        new_pairs = backlog.read(f"orders_{number % 2}").where(paired)
-        figures.merge(f"batch-{number}", _daily_counts(new_pairs), _added_up)
+        arrivals = materialize(_one_row_per_order(batch))
+        before = _known_so_far(state, arrivals)
+        after = _one_row_per_order(before.unionByName(arrivals))
+        # Figures go first, so that a batch that is run again never finds itself in the state
+        # without being in the figures.
+        figures.append(f"batch-{number}", _counted(after, 1).unionByName(_counted(before, -1)))
+        state.append(f"batch-{number}", arrivals)
 
-    return start(halves.writeStream.foreachBatch(settle), layer, _FIGURES, every)
+    return start(halves.writeStream.foreachBatch(settle), layer, figures.name, every)
 
 
 def daily_otif(layer: Layer) -> DataFrame:
     """Orders promised, delivered and on time per client and promised day, as of the last batch."""
-    return _figures_table(layer).read().withColumn("otif", ratio("on_time", "delivered"))
+    figures, _ = daily_otif_tables(layer)
+    return figures.read().where("promised > 0").withColumn("otif", ratio("on_time", "delivered"))
 
 
-def _figures_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _FIGURES, _KEY, lambda _: _BY_QUARTER)
+def daily_otif_tables(layer: Layer) -> tuple[LoggedTable, LoggedTable]:
+    """The figures ``otif_diario``, and what is known of each order as ``otif_pedido``."""
+    return (
+        LoggedTable(layer, "otif_diario", _KEY, _added_up, lambda _: _BY_QUARTER),
+        LoggedTable(layer, "otif_pedido", ["ss"], _one_row_per_order, key_ranges("ss")),
+    )
+
+
+def _known_so_far(state: LoggedTable, arrivals: DataFrame) -> DataFrame:
+    """The state of the arriving orders. Their span lets the scan skip files of other orders."""
+    state.recover()
+    if not state.exists():
+        return arrivals.limit(0)
+    nearby = F.col("ss").between(*arrivals.agg(F.min("ss"), F.max("ss")).first())
+    return _one_row_per_order(state.versions().where(nearby).join(arrivals, "ss", "left_semi"))
 
 
-def _daily_counts(pairs: DataFrame) -> DataFrame:
+def _one_row_per_order(halves: DataFrame) -> DataFrame:
+    return halves.groupBy("ss").agg(*(F.max(name).alias(name) for name in halves.columns[1:]))
+
+
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
     promise, delivered = F.col("prazo_inicial_cliente"), is_plausible("dt_entrega")
-    return (
-        pairs.where(promise.isNotNull())
-        .groupBy("organizacao_id", promise.alias("promise_day"))
-        .agg(
-            F.count("*").alias("promised"),
-            F.count_if(delivered).alias("delivered"),
-            F.count_if(delivered & is_on_time()).alias("on_time"),
-        )
+    counts = {"promised": F.lit(True), "delivered": delivered, "on_time": delivered & is_on_time()}
+    return orders.where(F.col("organizacao_id").isNotNull() & promise.isNotNull()).select(
+        "organizacao_id",
+        promise.alias("promise_day"),
+        *(F.when(holds, sign).otherwise(0).alias(name) for name, holds in counts.items()),
     )
 
 

@@ -1,21 +1,17 @@
 """Follow where each order stands as its phase passages arrive, repeated, late or corrected."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cargolake.domain.timeline import phase_line, runs_backwards
+from cargolake.domain.timeline import PASSAGE_KEY, phase_line, runs_backwards
 from cargolake.operators.joins import broadcast_if_small
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.lake import Layer
 from cargolake.sources.tables import Tables
-from cargolake.sources.upsert import UpsertTable, key_ranges
+from cargolake.sources.upsert import key_ranges
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
-_STATE = "pedido_estado"
-_MAX_PHASES = 1000
-
 
 def follow_orders(
     landing: str,
@@ -24,54 +20,45 @@ def follow_orders(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the orders of each batch of passages into a state table with one row per order.
+    """Upsert each batch of passages into a state table with one row per order and phase.
 
-    The state keeps the earliest entry into each phase, and the latest version of the furthest one.
-    A minimum and a maximum do not care about order or repeats, and never grow with them.
+    The state keeps the earliest entry and the latest version. A minimum and a maximum do not care
+    about order or repeats, and never grow with them.
     """
-    line = phase_line(code_lists)
-    phases = [row.fase_id for row in line.orderBy("ordem", "fase_id").take(_MAX_PHASES + 1)]
-    if len(phases) > _MAX_PHASES:
-        raise ValueError(f"an order's state has room for {_MAX_PHASES} phases")
-    version = F.struct("ordem", "fase_id", "_carregado_em", "dt_saida", "dt_entrada", "codigo")
+    version = F.struct("_carregado_em", "dt_saida", "dt_entrada", "ordem", "codigo")
     arrivals = (
         read_landing(layer.spark, landing, "pedido_fase", files_per_batch)
-        .join(broadcast_if_small(line), "fase_id")
-        .select(
-            "ss",
-            F.create_map("fase_id", "dt_entrada").alias("first_entries"),
-            version.alias("furthest"),
-        )
+        .join(broadcast_if_small(phase_line(code_lists)), "fase_id")
+        .select(*PASSAGE_KEY, F.col("dt_entrada").alias("first_entry"), version.alias("current"))
     )
-    state = _state_table(layer)
+    state = order_state_table(layer)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        state.merge(f"batch-{number}", batch, partial(_one_row_per_order, phases=phases))
+        state.append(f"batch-{number}", batch)
 
-    return start(arrivals.writeStream.foreachBatch(upsert), layer, _STATE, every)
+    return start(arrivals.writeStream.foreachBatch(upsert), layer, state.name, every)
 
 
 def order_states(layer: Layer) -> DataFrame:
     """Each order's furthest phase with its current times, and whether its timeline is broken."""
-    entries = F.array_compact(F.map_values("first_entries"))
-    orders = _state_table(layer).read()
+    visit = F.struct("current.ordem", "fase_id", "first_entry", "current")
+    passages = order_state_table(layer).read()
+    orders = passages.groupBy("ss").agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+    furthest = F.element_at("visits", -1)["current"]
     return orders.select(
         "ss",
-        F.size(entries).alias("phases_seen"),
-        "furthest.codigo",
-        "furthest.dt_entrada",
-        "furthest.dt_saida",
-        runs_backwards(entries).alias("fl_timeline_inconsistente"),
+        F.size("visits").alias("phases_seen"),
+        *(furthest[name].alias(name) for name in ("codigo", "dt_entrada", "dt_saida")),
+        runs_backwards(F.col("visits.first_entry")).alias("fl_timeline_inconsistente"),
     )
 
 
-def _state_table(layer: Layer) -> UpsertTable:
-    return UpsertTable(layer, _STATE, ["ss"], key_ranges("ss"))
+def order_state_table(layer: Layer) -> LoggedTable:
+    """The table ``pedido_estado``."""
+    return LoggedTable(layer, "pedido_estado", PASSAGE_KEY, _one_row_per_passage, key_ranges("ss"))
 
 
-def _one_row_per_order(rows: DataFrame, phases: list[int]) -> DataFrame:
-    """Reduce in one shuffle; ``first_entries`` comes out in the order of ``phases``."""
-    earliest = F.array(*(F.min(F.col("first_entries")[phase]) for phase in phases))
-    entries = F.map_from_arrays(F.lit(phases), earliest).cast("map<bigint, timestamp_ntz>")
-    furthest = F.max("furthest").alias("furthest")
-    return rows.groupBy("ss").agg(entries.alias("first_entries"), furthest)
+def _one_row_per_passage(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PASSAGE_KEY).agg(
+        F.min("first_entry").alias("first_entry"), F.max("current").alias("current")
+    )

@@ -18,7 +18,8 @@ from cargolake.bronze.feeds import (
 from cargolake.bronze.mirror import merge_passages, passage_mirror
 from cargolake.definitions import definition
 from cargolake.operators.reshape import union_all
-from cargolake.sources.lake import Layer
+from cargolake.silver.build import build_silver
+from cargolake.sources.lake import Lake, Layer
 from cargolake.sources.schemas import STAGING_TABLES
 from cargolake.sources.tables import StagingFolder
 from tests.support.compare import assert_same_table, rows_of, run_sql
@@ -108,3 +109,14 @@ def test_the_mirror_does_not_depend_on_how_loads_are_cut_or_ordered(spark, messy
     assert all(merge_passages(mirror, f"load-{name}", load) for name, load in deliveries)
     assert not merge_passages(mirror, "load-1", loads[1])
     assert_same_table(mirror.read(), run_sql(definition("current_passages"), messy))
+
+
+def test_a_table_dropped_at_the_source_leaves_bronze_and_silver(spark, staging, tmp_path):
+    first, second, lake = staging(), staging(), Lake(spark, tmp_path / "lake")
+    spark.range(3).write.parquet(f"{first}/doca.parquet")
+    lake.bronze.write("from_a_feed", spark.range(1))
+    for source in (first, second):
+        extract_tables(StagingFolder(spark, source), lake.bronze)
+        build_silver(lake.bronze.completed(), lake.silver)
+        assert lake.bronze.has("doca") == lake.silver.has("doca") == (source == first)
+    assert lake.silver.read("from_a_feed").count() == 1

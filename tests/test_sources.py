@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.files import read_json
 from cargolake.sources.lake import IncompleteLayer, Lake, Layer
 from cargolake.sources.literals import literal_table
@@ -57,7 +58,26 @@ def test_a_layer_is_refused_until_its_build_ends(layer):
     with pytest.raises(IncompleteLayer):
         layer.completed()
     manifest.close(ok=False)
-    assert layer.completed().manifest()["verdict"] == "FAILED"
+    with pytest.raises(IncompleteLayer, match="failed its checks"):
+        layer.completed()
+    assert layer.completed(accept_failed=True).manifest()["verdict"] == "FAILED"
+
+
+def test_a_missing_source_column_is_an_error_and_not_null(spark, staging):
+    source = staging(entrega=[{"dt_entrega": "2024-01-01"}])
+    file = Path(source, "entrega.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("dt_entrega"), file)
+    with pytest.raises(ValueError, match="entrega .* lacks dt_entrega"):
+        StagingFolder(spark, source).read("entrega")
+
+
+def test_a_copied_table_keeps_its_files_and_replaces_the_old_ones(spark, layer, tmp_path):
+    copy = Layer(spark, tmp_path / "with space")
+    for rows in (5, 3):
+        layer.write("numbers", spark.range(rows))
+        copy.copy_from(layer, "numbers")
+    assert rows_of(copy.read("numbers")) == [(0,), (1,), (2,)]
+    assert data_files(layer.path) <= data_files(copy.path)
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "/"])
@@ -150,7 +170,7 @@ class TestUpserts:
         table = add("b", (11, 1), layout=lambda _: "int(key DIV 3)")
         assert rows_of(table.read()) == [(11, 2)]
 
-    @pytest.mark.parametrize("step", ["_begin", "_publish", "_commit"])
+    @pytest.mark.parametrize("step", ["_begin", "_publish", "commit"])
     def test_a_batch_stopped_at_any_step_counts_once(self, add, monkeypatch, step):
         add("a", (1, 5), (11, 1))
         with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -158,7 +178,7 @@ class TestUpserts:
             add("b", (1, 2))
         assert rows_of(add("b", (1, 2)).read()) == [(1, 7), (11, 1)]
 
-    @pytest.mark.parametrize("step", ["_write", "_commit"])
+    @pytest.mark.parametrize("step", ["_write", "commit"])
     def test_so_does_the_first_batch(self, add, monkeypatch, step):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(UpsertTable, step, stop)
@@ -174,6 +194,45 @@ class TestUpserts:
         assert rows_of(add("c", (3, 1)).read()) == [(1, 7), (2, 1), (3, 1)]
 
 
+class TestLoggedTables:
+    @pytest.fixture
+    def sums(self, spark, layer):
+        def added_up(rows):
+            return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+        table = LoggedTable(layer, "sums", ["key"], added_up, lambda _: "int(key DIV 500)")
+        for batch, keys in {"a": 1000, "b": 1, "c": 2}.items():
+            assert table.append(batch, spark.range(keys).selectExpr("id AS key", "1L AS amount"))
+        return table
+
+    @staticmethod
+    def assert_each_batch_counts_once(sums):
+        assert not any(sums.append(batch, sums.read()) for batch in "abc")
+        assert rows_of(sums.read().where("key < 3")) == [(0, 3), (1, 2), (2, 1)]
+        assert sums.applied_batches() == ["a", "b", "c"]
+
+    def test_a_batch_writes_only_its_own_rows(self, spark, sums, layer):
+        before = data_files(layer.path)
+        sums.append("d", spark.range(7, 8).selectExpr("id AS key", "1L AS amount"))
+        written = [Path(layer.path, file) for file in data_files(layer.path) ^ before]
+        assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+    def test_compaction_changes_no_result(self, sums):
+        self.assert_each_batch_counts_once(sums)
+        assert (sums.compact(), sums.compact(), sums.versions().count()) == (2, 0, 1000)
+        self.assert_each_batch_counts_once(sums)
+
+    @pytest.mark.parametrize("step", ["_begin", "_publish", "commit"])
+    def test_a_stopped_compaction_is_finished_by_the_next_writer(self, sums, monkeypatch, step):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(UpsertTable, step, stop)
+            sums.compact()
+        with pytest.raises(RuntimeError, match="compacted"):
+            sums.read()
+        sums.compact()
+        self.assert_each_batch_counts_once(sums)
+
+
 class TestTextFeeds:
     @pytest.fixture
     def read(self, spark, tmp_path):
@@ -192,6 +251,15 @@ class TestTextFeeds:
             (None, None, None),
         ]
 
+    @pytest.mark.parametrize("ending", ["\n", "\r\n"])
+    @pytest.mark.parametrize("quote", ["", '"'])
+    def test_quoted_line_breaks_survive_either_record_ending(self, read, ending, quote):
+        lines = ["name,amount,'day'", '"a\r\nb\nc\rd",1,\'2024-01-01\'', "z,,''", ""]
+        assert read(read_csv, ending.join(lines).replace("'", quote)) == [
+            ("a\r\nb\nc\rd", Decimal(1), date(2024, 1, 1)),
+            ("z", None, None),
+        ]
+
     def test_csv_with_other_columns_is_refused(self, read):
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             read(read_csv, "amount,name,day\n1,2,\n")

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.lake import Layer
 from cargolake.sources.tables import StagingFolder
-from cargolake.sources.upsert import UpsertTable
 from cargolake.streaming.daily_otif import daily_otif, follow_daily_otif
 from cargolake.streaming.ledger import STREAMED_LEDGER, ingest_ledger, ledger_control_totals
 from cargolake.streaming.order_state import follow_orders, order_states
@@ -85,9 +85,30 @@ def test_each_order_counts_once_whichever_side_comes_first(land, layer, monkeypa
     assert rows_of(daily_otif(layer)) == [(1, date(2024, 5, 5), 1, 1, 1, 1.0)]
 
     land("entrega", {"ss": 2, **promise, "dt_entrega": "2024-05-06"})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "_commit", stop)
-        drain()
+    for crashing in ("otif_diario", "otif_pedido"):
+
+        def append(table, *batch, crashing=crashing, real=LoggedTable.append):
+            return (stop if table.name == crashing else real)(table, *batch)
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(LoggedTable, "append", append)
+            drain()
     land("pedido", {"ss": 3})
     drain()
     assert rows_of(daily_otif(layer)) == [(1, date(2024, 5, 5), 3, 2, 1, 0.5)]
+
+
+def test_a_resent_pair_counts_once_and_a_completed_one_is_corrected(land, layer):
+    promise = {"prazo_inicial_cliente": "2024-05-05"}
+    for arrival in (None, "2024-05-04", "2024-05-04"):
+        orders, deliveries = land("pedido", {}), land("entrega", {**promise, "dt_entrega": arrival})
+    follow_daily_otif(orders, deliveries, layer, files_per_batch=1).awaitTermination()
+    assert rows_of(daily_otif(layer)) == [(1, date(2024, 5, 5), 1, 1, 1, 1.0)]
+
+
+def test_an_order_may_pass_any_number_of_phases(spark, staging, land, layer):
+    numbers = range(1, 1201)
+    phases = [{"tabela": "fase", "codigo": f"P{n}", "ordem": n} for n in numbers]
+    landing = land("pedido_fase", *({"fase_id": n} for n in numbers))
+    follow_orders(landing, StagingFolder(spark, staging(cadastro=phases)), layer).awaitTermination()
+    assert rows_of(order_states(layer)) == [(1, 1200, "P1200", datetime(2024, 1, 1), None, False)]
