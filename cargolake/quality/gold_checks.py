@@ -111,18 +111,23 @@ def gold_checks_indicators(
 def judge_gold(
     lake: Lake, bands: Bands | None = None, invalid_rows: int | None = None
 ) -> DataFrame:
-    """All 26 checks on stored gold against stored silver; ``approved`` says whether all passed."""
-    lake.silver.completed()
+    """All 26 checks on stored gold against stored silver, each with the band it was held to.
+
+    ``approved`` says whether all passed.
+    """
+    lake.silver.completed(accept_failed=True)
     lake.gold.completed()
+    in_silver = F.col("silver_value")
     families = {
-        "conservation": gold_checks_conservation(lake.spark, lake.path).withColumn(
-            "observed", F.col("gold_value").cast("double")
+        "conservation": gold_checks_conservation(lake.spark, lake.path).withColumns(
+            {"observed": F.col("gold_value"), "lo": in_silver, "hi": in_silver}
         ),
-        "keys": gold_checks_keys(lake.spark, lake.path),
+        "keys": gold_checks_keys(lake.spark, lake.path).selectExpr("*", "1 AS lo", "1 AS hi"),
         "indicators": gold_checks_indicators(lake.spark, lake.path, bands, invalid_rows),
     }
+    figures = [F.col(name).cast("double") for name in ("observed", "lo", "hi")]
     report = union_all(
-        checks.select(F.lit(family).alias("family"), "check_name", "observed", "ok")
+        checks.select(F.lit(family).alias("family"), "check_name", *figures, "ok")
         for family, checks in families.items()
     )
     return with_verdict(report)
@@ -136,7 +141,7 @@ def gold_ruler(
     If ``source`` is a staging folder, its lake is built first, since it is the files that are
     published and so the files that are judged.
     """
-    return judge_gold(built_lake(spark, source), bands, invalid_rows)
+    return judge_gold(built_lake(spark, source), bands, invalid_rows).drop("lo", "hi")
 
 
 def _service_measures(star: Star) -> DataFrame:

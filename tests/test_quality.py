@@ -13,7 +13,11 @@ from cargolake.policy import FIRST_TRADING_YEAR, TODAY
 from cargolake.quality import audits
 from cargolake.quality.addresses import duplicate_address_groups
 from cargolake.quality.bands import DEFAULT_BANDS, parse_bands
-from cargolake.quality.gold_checks import gold_checks_conservation, gold_checks_indicators
+from cargolake.quality.gold_checks import (
+    gold_checks_conservation,
+    gold_checks_indicators,
+    judge_gold,
+)
 from cargolake.quality.integrity import required_value_checks
 from cargolake.quality.staging_checks import staging_checks_otif, staging_ruler
 from cargolake.sources.lake import Lake, Layer
@@ -33,6 +37,21 @@ def test_every_trading_year_has_a_band(family):
     assert {f"{family}_{year}" for year in years} <= DEFAULT_BANDS.keys()
 
 
+def test_the_bands_expect_growth_and_better_service_after_2024():
+    years = range(FIRST_TRADING_YEAR, TODAY.year + 1)
+    floors = [DEFAULT_BANDS[f"orders_per_month_{year}"].lo for year in years]
+    assert floors == sorted(set(floors))
+    assert DEFAULT_BANDS["otif_2025"].lo > DEFAULT_BANDS["otif_2023"].hi
+
+
+def test_every_gold_check_shows_the_band_that_decided_it(messy_lake):
+    report = judge_gold(messy_lake).collect()
+    assert len(report) == 26 and {row.ok for row in report} == {True, False}
+    for row in report:
+        assert row.lo <= row.hi
+        assert row.ok == (row.observed is not None and row.lo <= row.observed <= row.hi)
+
+
 def test_the_ruler_approves_once_every_band_fits(spark, sample_data):
     wide = dict.fromkeys(DEFAULT_BANDS, Band(-1e9, 1e9))
     report = staging_ruler(spark, sample_data("sf0.1"), wide).collect()
