@@ -1,8 +1,9 @@
 """The star schema as its readers see it, whether it is stored or derived on the spot."""
 
-from abc import abstractmethod
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cargolake.gold import finance, inbound, outbound, stock
 from cargolake.gold.dimensions import DIMENSIONS
 from cargolake.gold.facts import Fact, Inputs
+from cargolake.gold.selection import EVERYTHING, Selection, filter_columns, with_verdicts
 from cargolake.policy import TODAY
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.lake import Lake
@@ -28,6 +30,7 @@ FACTS: dict[str, Fact] = {
     "ft_inventario": stock.stock_takes,
 }
 GOLD_TABLES = (*FACTS, *DIMENSIONS)
+ORDER_SUMMARY = "resumo_pedido"
 
 
 class Star(Tables):
@@ -40,30 +43,60 @@ class Star(Tables):
     def names(self) -> list[str]:
         return list(GOLD_TABLES)
 
-    @abstractmethod
     def orders(self, *columns: str) -> DataFrame:
         """``ft_tracking`` at one row per order: ``ss`` and the named order-level columns.
 
-        Service indicators count orders, not lines. ``valor_item`` is the total of the lines.
+        Service indicators count orders, not lines. ``line_count``, ``quantidade`` and
+        ``valor_item`` are totals of the lines.
         """
+        totals = outbound.line_totals(columns)
+        lines = self.read("ft_tracking", "ss", *(name for name in columns if name != "line_count"))
+        if not totals:
+            return lines.distinct()
+        return lines.groupBy(*lines.drop(*totals).columns).agg(*totals.values())
+
+    def selected(self, selection: Selection) -> "Star":
+        """This star with only those fact rows that pass the filters."""
+        return self if selection == EVERYTHING else _SelectedStar(self, selection)
+
+    def tagged(self, name: str, selections: Mapping[str, Selection], *columns: str) -> DataFrame:
+        """A fact's rows, once for each of the selections that they pass, named as ``selection``."""
+        needed = dict.fromkeys([*columns, *filter_columns(name, FACTS[name], *selections.values())])
+        rows, verdicts = with_verdicts(self.read(name, *needed), name, self, selections)
+        passed = F.array(*(F.when(verdict, label) for label, verdict in verdicts.items()))
+        wanted = rows.where(reduce(or_, verdicts.values(), F.lit(False)))
+        labelled = wanted.select(F.explode(passed).alias("selection"), *columns)
+        return labelled.where(F.col("selection").isNotNull())
+
+
+class _SelectedStar(Star):
+    def __init__(self, whole: Star, selection: Selection):
+        super().__init__(whole.silver)
+        self._whole = whole
+        self._selection = selection
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        if name not in FACTS:
+            return self._whole.read(name, *columns)
+        wanted = columns or FACTS[name].columns
+        return self._whole.tagged(name, {"": self._selection}, *wanted).drop("selection")
 
 
 class StoredStar(Star):
-    """The star as the gold layer holds it."""
+    """The star as the gold layer holds it, with the order ``summary`` if there is a current one."""
 
-    def __init__(self, silver: Tables, gold: Tables):
+    def __init__(self, silver: Tables, gold: Tables, summary: DataFrame | None = None):
         super().__init__(silver)
         self._gold = gold
+        self._summary = summary
 
     def read(self, name: str, *columns: str) -> DataFrame:
         return self._gold.read(name, *columns)
 
     def orders(self, *columns: str) -> DataFrame:
-        lines = self.read("ft_tracking", "ss", *columns)
-        if "valor_item" not in columns:
-            return lines.distinct()
-        by_order = lines.groupBy(*lines.drop("valor_item").columns)
-        return by_order.agg(F.sum("valor_item").alias("valor_item"))
+        if self._summary is not None and set(columns) <= set(self._summary.columns):
+            return self._summary.select("ss", *columns)
+        return super().orders(*columns)
 
 
 class DerivedStar(Star):
@@ -94,7 +127,16 @@ class DerivedStar(Star):
         return outbound.tracked_orders(self._inputs, columns)
 
 
-def open_star(spark: SparkSession, source: str) -> Star:
+def open_star(spark: SparkSession, source: str, selection: Selection = EVERYTHING) -> Star:
     """The stored star of a lake at ``source``, or else one derived from what is there."""
-    silver, gold = open_silver(spark, source), Lake(spark, source).gold
-    return StoredStar(silver, gold.completed()) if gold.manifest() else DerivedStar(silver)
+    silver, lake = open_silver(spark, source), Lake(spark, source)
+    if not lake.gold.manifest():
+        return DerivedStar(silver).selected(selection)
+    return StoredStar(silver, lake.gold.completed(), _current_summary(lake)).selected(selection)
+
+
+def _current_summary(lake: Lake) -> DataFrame | None:
+    made = lake.marts.manifest() or {}
+    if made.get("verdict") != "OK" or made["tracking_version"] != lake.gold.version("ft_tracking"):
+        return None
+    return lake.marts.read(ORDER_SUMMARY).withColumnRenamed("goods_value", "valor_item")

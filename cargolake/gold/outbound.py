@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.domain.registry import with_code
@@ -35,10 +35,17 @@ def tracking(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
 def tracked_orders(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """The orders of the tracking fact. Lines are reduced before the join rather than after it."""
     lines = _tracked_lines(inputs.silver, wanted)
-    totals = lines.groupBy("ss").agg(F.sum("valor_item").alias("valor_item"))
+    totals = lines.groupBy("ss").agg(*line_totals({"line_count", *wanted}).values())
     return inputs.orders.describe(wanted).join(totals, "ss").select("ss", *wanted)
 
 
+def line_totals(wanted: Collection[str]) -> dict[str, Column]:
+    """Those of the ``wanted`` columns that add up an order's lines, as aggregates."""
+    totals = {name: F.sum(name) for name in ("quantidade", "valor_item")}
+    totals["line_count"] = F.count("*")
+    return {name: value.alias(name) for name, value in totals.items() if name in wanted}
+
+
 def _tracked_lines(silver: Tables, wanted: Collection[str]) -> DataFrame:
     lines = silver.read("pedido_item").selectExpr(
         "id", "ss", "item_id AS sk_item", "quantidade", "valor_total AS valor_item"

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.functions.numbers import ratio
+from cargolake.functions.numbers import ratio, total
 from cargolake.gold.model import Star, open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.joins import broadcast_if_small
 
 
-def freight_revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
+def freight_revenue_by_region(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Gross freight revenue by the commercial region delivered to, also in millions."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     regions = star.read("dim_geografia", "sk_geografia", "regiao_comercial")
     return (
         _real_invoices(star, "sk_geografia")
@@ -21,12 +24,14 @@ def freight_revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def freight_rate_vs_target(spark: SparkSession, source: str) -> DataFrame:
+def freight_rate_vs_target(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The price per kilogram achieved against its target, by region, destination and weight band.
 
     It is total revenue over total weight; a mean of prices would be swayed by the lightest parcels.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     cells = (
         _real_invoices(star, "sk_meta_frete", "sk_faixa_peso", "peso_faturado")
         .where(F.col("peso_faturado") > 0)
@@ -52,6 +57,37 @@ def freight_rate_vs_target(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def freight_material_moved(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Freight billed and the material it moved, by year, destination state, mode and carrier.
+
+    An order's material counts once in a year, however many invoices it has in it.
+    """
+    star = open_star(spark, source, selection)
+    lane, material = ("sk_modalidade", "transportador"), ("valor_material", "quantidade_material")
+    order = ("ano", "ss", "sk_geografia", *lane, *material)
+    states = broadcast_if_small(star.read("dim_geografia", "sk_geografia", "uf"))
+    return (
+        star.read("ft_frete", *order, "valor_frete_icms", "peso_faturado")
+        .groupBy(*order)
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("valor_frete_icms").alias("receita"),
+            F.sum("peso_faturado").alias("peso_kg"),
+        )
+        .join(states, "sk_geografia", "left")
+        .groupBy("ano", "uf", *lane)
+        .agg(
+            F.sum("invoices").alias("invoices"),
+            F.count("*").alias("fretes"),
+            total("receita").cast("decimal(24,2)").alias("receita"),
+            total("peso_kg").cast("decimal(22,3)").alias("peso_kg"),
+            *(total(name).alias(name) for name in material),
+        )
+    )
+
+
 def _real_invoices(star: Star, *columns: str) -> DataFrame:
     invoices = star.read("ft_frete", *columns, "valor_frete_icms", "fl_frete_simbolico")
     return invoices.where(~F.col("fl_frete_simbolico"))

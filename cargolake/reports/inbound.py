@@ -8,6 +8,7 @@ from cargolake.functions.lists import entry_count
 from cargolake.functions.numbers import ratio, total
 from cargolake.gold.inbound import received_lines
 from cargolake.gold.model import open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.reshape import union_all
 from cargolake.silver.conformed import open_silver
 
@@ -63,14 +64,16 @@ def supplier_performance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def receiving_lead_time(spark: SparkSession, source: str) -> DataFrame:
+def receiving_lead_time(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Goods received, and mean days to receive and to release them, by warehouse and month.
 
     Lines that have no receiving date yet form a null month.
     """
     measures = ("ordem_recebimento", "quantidade", "m3_recebida", "dias_recebimento", "dias_cota")
     return (
-        open_star(spark, source)
+        open_star(spark, source, selection)
         .read("ft_recebimento", "sk_galpao", "sk_data_recebimento", *measures)
         .groupBy("sk_galpao", key_month("sk_data_recebimento").alias("ano_mes"))
         .agg(

@@ -7,6 +7,7 @@ from cargolake.domain.registry import code_list
 from cargolake.domain.timeline import broken_timelines, current_passages
 from cargolake.functions.dates import hours_between, is_plausible, key_month, month_label
 from cargolake.gold.model import open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.joins import broadcast_if_small, with_known_size
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.tables import Tables
@@ -15,10 +16,12 @@ from cargolake.sources.tables import Tables
 _QUANTILE_ACCURACY = 1000
 
 
-def handling_lead_time(spark: SparkSession, source: str) -> DataFrame:
+def handling_lead_time(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Units issued, and mean days in handling and awaiting pick-up, by warehouse and month."""
     broken = F.col("fl_timeline_inconsistente")
-    issues = open_star(spark, source).read(
+    issues = open_star(spark, source, selection).read(
         "ft_saida",
         "sk_galpao",
         "sk_data_saida",

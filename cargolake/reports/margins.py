@@ -1,5 +1,8 @@
 """What the operations earn after taxes and variable cost, and where billing falls short."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from cargolake.domain.registry import code_list, newest_parameter, with_paramete
 from cargolake.functions.business import is_freight, is_storage
 from cargolake.functions.dates import key_month, month_label
 from cargolake.functions.numbers import or_zero, ratio, sum_where, total
-from cargolake.gold.model import open_star
+from cargolake.gold.model import Star, open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.joins import broadcast_if_small, lookup_join, with_known_size
 from cargolake.operators.numbering import with_rank
 from cargolake.operators.reshape import union_all
@@ -15,6 +19,15 @@ from cargolake.policy import INVALID_DATE_KEY, INVALID_MONTH_LABEL, REVENUE_TAX
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.scratch import materialize
 
+MARGIN_SELECTIONS = {
+    "all": EVERYTHING,
+    "home": Selection(since=date(2025, 1, 1), until=date(2026, 8, 31), states=["XA"]),
+    "trucks": Selection(modes=["RODO_FRAC"], vehicles=["TRUCK"]),
+}
+
+_AXIS_KEYS = """
+    sk_tipo_operacao sk_cliente sk_modalidade sk_veiculo sk_geografia sk_competencia
+""".split()
 _AXES = {
     "client": "sk_cliente",
     "mode": "sk_modalidade",
@@ -24,26 +37,58 @@ _AXES = {
 }
 
 
-def margin_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def margin_breakdown(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The margin of each operation type along five axes and in total, from one pass over the fact.
 
     Operations without a member form a null group, so every axis adds up to the total.
     """
-    star = open_star(spark, source)
     amounts = ("receita", "impostos_totais", "custo_variavel", "mc")
-    keys = ("sk_cliente", "sk_modalidade", "sk_veiculo", "sk_geografia", "sk_competencia")
+    star = open_star(spark, source, selection)
+    operations = star.read("ft_mc_operacao", *_AXIS_KEYS, *amounts)
+    return _along_axes(star, operations, [], amounts).withColumn("mc_pct", ratio("mc", "receita"))
+
+
+def margins_panel(
+    spark: SparkSession, source: str, selections: Mapping[str, Selection] = MARGIN_SELECTIONS
+) -> DataFrame:
+    """Ticket, weight, invoice value, taxes and margin along every axis, under named selections.
+
+    The ticket is the mean revenue of an operation, leaving out token freight and returns.
+    """
+    margin = ("receita", "imposto_faturamento", "icms", "custo_variavel", "mc")
+    moved, flags = ("peso_kg", "valor_nf"), ("fl_frete_simbolico", "fl_dev_reentrega")
+    star = open_star(spark, source)
+    billed = ~F.col("fl_frete_simbolico") & ~F.col("fl_dev_reentrega")
+    ticket = {"ticket_operations": billed.cast("int"), "ticket": F.when(billed, F.col("receita"))}
+    operations = star.tagged("ft_mc_operacao", selections, *_AXIS_KEYS, *margin, *moved, *flags)
+    amounts = (*margin, *moved, *ticket)
+    return _along_axes(star, operations.withColumns(ticket), ["selection"], amounts).select(
+        *("selection", "axis", "sk_tipo_operacao", *_AXES.values(), "operations"),
+        *(F.col(name).cast("decimal(25,2)") if name == "icms" else name for name in margin),
+        ratio("mc", "receita").alias("mc_pct"),
+        F.col("peso_kg").cast("decimal(22,3)"),
+        F.col("valor_nf").cast("decimal(26,2)"),
+        "ticket_operations",
+        ratio("ticket", "ticket_operations").alias("ticket"),
+    )
+
+
+def _along_axes(
+    star: Star, operations: DataFrame, within: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """The number of operations and the sums of ``amounts`` per operation type, axis and member."""
     states = code_list(star.silver, "municipio", "id AS sk_geografia", "uf")
     booked = F.col("sk_competencia")
-    operations = (
-        star.read("ft_mc_operacao", "sk_tipo_operacao", *keys, *amounts)
-        .join(broadcast_if_small(states), "sk_geografia", "left")
-        .withColumn("ano_mes", F.when(booked != INVALID_DATE_KEY, key_month(booked)))
+    placed = operations.join(broadcast_if_small(states), "sk_geografia", "left").withColumn(
+        "ano_mes", F.when(booked != INVALID_DATE_KEY, key_month(booked))
     )
     # Clients are many, but the other axes have few combinations. Summing those together first
     # handles each fact row twice instead of six times.
-    kind, (client, *others) = "sk_tipo_operacao", _AXES.values()
+    kind, (client, *others) = [*within, "sk_tipo_operacao"], _AXES.values()
     sums = [F.sum(amount).alias(amount) for amount in amounts]
-    cells = operations.groupingSets([[kind, client], [kind, *others]], kind, client, *others).agg(
+    cells = placed.groupingSets([[*kind, client], [*kind, *others]], *kind, client, *others).agg(
         (F.grouping(client) == 0).alias("of_client"), F.count("*").alias("operations"), *sums
     )
     coarse_axes = F.lit([axis for axis in (*_AXES, "total") if axis != "client"])
@@ -52,20 +97,19 @@ def margin_breakdown(spark: SparkSession, source: str) -> DataFrame:
     return (
         cells.withColumn("ano_mes", F.coalesce(month_label("ano_mes"), F.lit(INVALID_MONTH_LABEL)))
         .withColumn("axis", F.explode(axes))
-        .groupBy("axis", kind, *members)
+        .groupBy("axis", *kind, *members)
         .agg(F.sum("operations").alias("operations"), *sums)
         .withColumn("receita", F.col("receita").cast("decimal(24,2)"))
-        .withColumn("mc_pct", ratio("mc", "receita"))
     )
 
 
-def billing_leak(spark: SparkSession, source: str) -> DataFrame:
+def billing_leak(spark: SparkSession, source: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Storage billed below the tariff per client and year, with the month that lost the most."""
     gap = F.col("diferenca_cobranca")
     short = gap < 0
     worst = F.min(F.when(short, F.struct(gap, "sk_competencia")))
     columns = ("sk_cliente", "ano", "sk_competencia", "valor_cobrado", "diferenca_cobranca")
-    invoices = open_star(spark, source).read("ft_armazenagem_cobranca", *columns)
+    invoices = open_star(spark, source, selection).read("ft_armazenagem_cobranca", *columns)
     return invoices.groupBy("sk_cliente", "ano").agg(
         F.count("*").alias("invoices"),
         F.count_if(gap.isNull()).alias("unpriced"),
@@ -77,9 +121,11 @@ def billing_leak(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def client_year_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def client_year_scorecard(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Orders, revenue and margin per client and year, with rank, share and the year before."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     # The two facts are stacked, not joined, so neither multiplies the other's figures.
     activity = union_all(
         [

@@ -8,29 +8,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.functions.dates import key_in_calendar, key_year
-from cargolake.functions.numbers import ratio, rounded_ratio
+from cargolake.functions.business import is_on_time
+from cargolake.functions.dates import is_plausible, key_in_calendar, key_year
+from cargolake.functions.lists import entry_count
+from cargolake.functions.numbers import ratio, rounded_ratio, total
 from cargolake.gold.model import Star, open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.joins import broadcast_if_small
+from cargolake.operators.reshape import union_all
+from cargolake.policy import CLIENT_SIZES
+from cargolake.silver.conformed import open_silver
 from cargolake.sources.literals import literal_table
 
-# Client sizes from smallest to largest.
-CLIENT_SIZES = ("MICRO", "PEQUENA", "MEDIA", "GRANDE", "MEGA")
-
 _OUTCOME = ("fl_entregue", "fl_no_prazo")
 
 
-def otif_by_promise_year(spark: SparkSession, source: str) -> DataFrame:
+def otif_by_promise_year(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The headline indicator, by the year for which orders were promised."""
-    outcomes = _by_promise_year(open_star(spark, source))
+    outcomes = _by_promise_year(open_star(spark, source, selection))
     return outcomes.withColumn("otif", ratio("on_time", "delivered"))
 
 
 def otif_by_client_size(
-    spark: SparkSession, source: str, years: Sequence[int] = (2020, 2026)
+    spark: SparkSession,
+    source: str,
+    years: Sequence[int] = (2020, 2026),
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """OTIF in percent per client size, one column per year: did small clients gain as well?"""
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     client_years = _by_promise_year(star, "sk_cliente").where(F.col("ano").isin(*years))
     side_by_side = (
         client_years.join(star.read("dim_cliente", "sk_cliente", "porte"), "sk_cliente")
@@ -44,9 +52,11 @@ def otif_by_client_size(
     return sizes.join(side_by_side, "porte", "left")
 
 
-def otif_by_region(spark: SparkSession, source: str) -> DataFrame:
+def otif_by_region(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Orders and OTIF in percent by the commercial region of the delivery address."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     regions = star.read("dim_geografia", "sk_geografia", "regiao_comercial")
     percent = rounded_ratio(100 * F.count_if("fl_no_prazo"), F.count_if("fl_entregue"), 1)
     return (
@@ -57,12 +67,14 @@ def otif_by_region(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def otif_vs_contract(spark: SparkSession, source: str) -> DataFrame:
+def otif_vs_contract(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each client's yearly OTIF against the level in its contract, below which penalties are due.
 
     A level outside 0..1 was typed as a percentage and gives no verdict.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     level = F.when(F.col("otif_contratual").between(0, 1), F.col("otif_contratual"))
     otif = ratio("on_time", "delivered")
     return (
@@ -82,7 +94,9 @@ def otif_vs_contract(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def carrier_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def carrier_scorecard(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each carrier's punctuality, incidents, value moved and main delay reason, by request year."""
     late = ~F.col("fl_no_prazo")
     additive = {
@@ -96,7 +110,7 @@ def carrier_scorecard(spark: SparkSession, source: str) -> DataFrame:
         "returned": F.count_if("fl_devolucao"),
         "goods_value": F.sum("valor_item"),
     }
-    orders = open_star(spark, source).orders(
+    orders = open_star(spark, source, selection).orders(
         "transportador",
         "ano",
         "sk_motivo_atraso",
@@ -125,6 +139,46 @@ def carrier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def order_fill_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered orders that were issued in full, per stock-keeping client and promise year.
+
+    Units are matched item by item, so one item's surplus never covers another's shortfall.
+    """
+    silver = open_silver(spark, source)
+    ledger = silver.read("movimento_estoque", "ss", "item_id", "quantidade", "tipo")
+    lines = silver.read("pedido_item").selectExpr("ss", "item_id", "quantidade AS ordered")
+    issues = ledger.where("tipo = 'SAIDA' AND ss IS NOT NULL").drop("tipo")
+    # Issues are negative, so stacking them on the lines and adding up leaves what is missing.
+    shortfall = F.greatest(F.sum("ordered") + total("quantidade"), F.lit(0))
+    orders = (
+        union_all([lines, issues])
+        .groupBy("ss", "item_id")
+        .agg(F.sum("ordered").alias("ordered"), shortfall.alias("short"))
+        .where(F.col("ordered").isNotNull())
+        .groupBy("ss")
+        .agg(F.sum("ordered").alias("ordered"), F.sum("short").alias("short"))
+    )
+    dated = is_plausible("dt_entrega") & is_plausible("prazo_inicial_cliente")
+    stocking = silver.read("organizacao").where(entry_count("tarifas_armazenagem") > 0)
+    in_full, ordered, short = F.col("short") == 0, F.sum("ordered"), F.sum("short")
+    cell = {"sk_cliente": F.col("organizacao_id"), "ano": F.year("prazo_inicial_cliente")}
+    figures = {
+        "delivered": F.count("*"),
+        "in_full": F.count_if(in_full),
+        "on_time_in_full": F.count_if(in_full & is_on_time()),
+        "ordered_units": ordered,
+        "short_units": short,
+        "fill_rate": F.when(ordered > 0, 1 - ratio(short, ordered)),
+    }
+    return (
+        orders.join(silver.read("entrega").where(dated), "ss")
+        .join(silver.read("pedido", "ss", "organizacao_id"), "ss")
+        .groupBy(*_named(cell))
+        .agg(*_named(figures))
+        .join(stocking.selectExpr("id AS sk_cliente"), "sk_cliente", "left_semi")
+    )
+
+
 def _by_promise_year(star: Star, *keys: str) -> DataFrame:
     promise = "sk_data_prazo_cliente"
     return (

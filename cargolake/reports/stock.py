@@ -17,13 +17,16 @@ from cargolake.functions.dates import (
 )
 from cargolake.functions.numbers import or_zero, share, sum_where
 from cargolake.gold.model import open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.policy import SPACE_COST, TODAY
 
 
-def occupied_m3_by_month(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def occupied_m3_by_month(
+    spark: SparkSession, source: str, today: date = TODAY, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Space occupied in each finished month; ``snapshot_dates`` above 1 warns of a double count."""
     return (
-        open_star(spark, source)
+        open_star(spark, source, selection)
         .read("ft_estoque_foto", "sk_data_foto", "m3_ocupado")
         .where(key_in_closed_month("sk_data_foto", today))
         .groupBy("sk_data_foto")
@@ -33,12 +36,14 @@ def occupied_m3_by_month(spark: SparkSession, source: str, today: date = TODAY)
     )
 
 
-def stock_position_kpis(spark: SparkSession, source: str) -> DataFrame:
+def stock_position_kpis(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each client's stock at each snapshot, with the year's storage cost up to it.
 
     An item held in several warehouses counts once in the item figures.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     day = ("sk_cliente", "sk_data_foto")
     summed = {
         "units": "qtde_saldo",
@@ -82,7 +87,9 @@ def stock_position_kpis(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def lot_expiry_buckets(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def lot_expiry_buckets(
+    spark: SparkSession, source: str, today: date = TODAY, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each client's lots by how soon they expire, with the stock of the items concerned.
 
     Stock is known per item, not per lot, so an item counts once in each bucket it has a lot in.
@@ -99,7 +106,7 @@ def lot_expiry_buckets(spark: SparkSession, source: str, today: date = TODAY) ->
     in_stock = F.col("saldo_ultima_foto") > 0
     value = or_zero(sum_where(in_stock, "valor_em_estoque"))
     return (
-        open_star(spark, source)
+        open_star(spark, source, selection)
         .read("ft_validade", *item, "dt_validade")
         .groupBy(*item, bucket.alias("bucket"))
         .count()
@@ -113,12 +120,14 @@ def lot_expiry_buckets(spark: SparkSession, source: str, today: date = TODAY) ->
     )
 
 
-def idle_stock_aging(spark: SparkSession, source: str) -> DataFrame:
+def idle_stock_aging(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each client's latest stock by months without movement, in the steps of the aging surcharge.
 
     A position is an item in a warehouse; empty ones are left out.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, selection)
     idle = F.col("dias_sem_movimento")
     age = (
         F.when(idle < 90, "M0_3")
@@ -144,9 +153,11 @@ def idle_stock_aging(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def stock_take_status(spark: SparkSession, source: str) -> DataFrame:
+def stock_take_status(
+    spark: SparkSession, source: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Stock-takes by warehouse and status, with the mean days that the finished ones took."""
-    takes = open_star(spark, source).read("ft_inventario")
+    takes = open_star(spark, source, selection).read("ft_inventario")
     return takes.groupBy("sk_galpao", "status").agg(
         F.count("*").alias("stock_takes"), F.avg("dias_duracao").alias("avg_days")
     )

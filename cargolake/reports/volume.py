@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargolake.functions.dates import key_in_closed_month, key_month, month_label
 from cargolake.functions.numbers import ratio
 from cargolake.gold.model import open_star
+from cargolake.gold.selection import EVERYTHING, Selection
 from cargolake.operators.joins import lookup_join
 from cargolake.policy import TODAY
 from cargolake.silver.conformed import open_silver
@@ -20,11 +21,13 @@ _SKETCH_BITS = 14
 _YEAR_BACK = -100
 
 
-def monthly_order_volume(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def monthly_order_volume(
+    spark: SparkSession, source: str, today: date = TODAY, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Orders per finished month, with the peak and the growth over the same month a year before."""
     requested = "sk_data_solicitacao"
     months = materialize(
-        open_star(spark, source)
+        open_star(spark, source, selection)
         .orders(requested)
         .where(key_in_closed_month(requested, today))
         .groupBy(key_month(requested).alias("month"))

@@ -5,9 +5,19 @@ from tests.support.fixtures import (
     messy,
     messy_lake,
     sample_data,
+    sample_lake,
     spark,
     staging,
     without_broadcasts,
 )
 
-__all__ = ["empty", "messy", "messy_lake", "sample_data", "spark", "staging", "without_broadcasts"]
+__all__ = [
+    "empty",
+    "messy",
+    "messy_lake",
+    "sample_data",
+    "sample_lake",
+    "spark",
+    "staging",
+    "without_broadcasts",
+]

@@ -1,7 +1,10 @@
 """Compare a Spark result with what DuckDB computes from the same files."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -46,6 +49,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert all(map(_same_value, found, wanted)), f"{actual.column_names}\n{found}\n{wanted}"
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows in any order, with decimals written as numbers and dates as text."""
+    found, wanted = _as_written(rows_of(actual)), _as_written(expected)
+    assert found == wanted, f"unexpected: {list(found - wanted)}\nmissing: {list(wanted - found)}"
+
+
+def _as_written(rows: Iterable[tuple]) -> Counter:
+    def simple(value: object) -> object:
+        if isinstance(value, Decimal | float):
+            return round(float(value), 9)
+        return str(value) if isinstance(value, date) else value
+
+    return Counter(tuple(map(simple, row)) for row in rows)
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12)

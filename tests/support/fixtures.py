@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cargolake.gold.build import build_gold
+from cargolake.gold.build import build_gold, built_lake
 from cargolake.session import build_session
 from cargolake.silver.build import silver_build
 from cargolake.sources.lake import Lake
@@ -91,3 +91,9 @@ def messy_lake(spark, messy, tmp_path_factory) -> Lake:
     silver_build(spark, messy, lake.path)
     build_gold(lake.silver, lake.gold)
     return lake
+
+
+@pytest.fixture(scope="session")
+def sample_lake(spark, sample_data) -> Lake:
+    """Silver and gold of the smallest sample. Tests must not change its tables."""
+    return built_lake(spark, sample_data("sf0.001"))
