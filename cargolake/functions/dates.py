@@ -4,7 +4,7 @@ Source times are wall-clock values without a zone. Nothing here converts them to
 results do not depend on the session's time zone or on daylight saving.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def wall_clock(moment: datetime | str) -> Column:
+    """A fixed time without a zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def loaded_from(moment: datetime) -> Column:
+    """Whether a row came with a load at or after ``moment``."""
+    return F.col("_carregado_em") >= wall_clock(moment)
+
+
 def is_plausible(moment: ColumnOrName) -> Column:
     """Whether a date or time falls on a day of the business calendar; null for null."""
     return day_of(moment).between(CALENDAR_START, CALENDAR_END)

@@ -169,5 +169,10 @@ def _posting_keys() -> dict[str, Column]:
         "sk_cliente": F.col("organizacao_id"),
         "sk_competencia": F.coalesce(date_key("competencia"), invalid),
         "sk_data_faturamento": F.coalesce(date_key("dt_lancamento"), invalid),
-        "ano": F.coalesce(F.year("competencia"), invalid),
+        "ano": posting_year(),
     }
+
+
+def posting_year() -> Column:
+    """The partition of a posting: its accounting year, or the invalid member's."""
+    return F.coalesce(F.year("competencia"), F.lit(INVALID_DATE_KEY))

@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolake.functions.dates import loaded_from
 from cargolake.gold.keys import extend_stored_dimensions
 from cargolake.gold.model import DerivedStar
+from cargolake.operators.joins import lookup_join, with_known_size
 from cargolake.operators.numbering import number_new_members
 from cargolake.operators.reshape import union_all
 from cargolake.session import run_concurrently
@@ -26,14 +28,22 @@ _REFRESH_REPORT = """
 """
 
 
-def merge_suppliers(gold: Layer, load_name: str, appointments: DataFrame) -> DataFrame:
+def merge_suppliers(
+    gold: Layer, load_name: str, appointments: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Merge the suppliers of a load into the stored ``dim_fornecedor`` and return it.
 
     Known suppliers keep their key and new ones get the next numbers, so fact years that are not
     reloaded still point at the right names. ``first_loaded`` and ``last_loaded`` span the loads
-    that mentioned a supplier.
+    that mentioned a supplier. A full build does not store them, so the first merge after one needs
+    the ``earlier`` appointments that it was built from.
     """
     table = UpsertTable(gold, "dim_fornecedor", ["fornecedor"])
+    if gold.has("dim_fornecedor") and "first_loaded" not in table.read().columns:
+        if earlier is None:
+            raise ValueError("dim_fornecedor has no load spans yet; pass its earlier appointments")
+        appointments = union_all([earlier, appointments])
+        load_name = f"{load_name}-after-{gold.version('dim_fornecedor')}"
     seen = appointments.where(F.col("fornecedor").isNotNull()).selectExpr(
         "CAST(NULL AS bigint) AS sk_fornecedor",
         "fornecedor",
@@ -63,26 +73,30 @@ def _one_row_per_supplier(rows: DataFrame) -> DataFrame:
 def refresh_tracking(raw: Tables, gold: Layer, loaded_since: datetime) -> DataFrame:
     """Rebuild the years of ``ft_tracking`` that rows loaded from ``loaded_since`` on can change.
 
-    A late line, passage or delivery affects the year its order was requested in, however long ago.
-    Other years' files are not touched. Returns each year's rows before and after.
+    A late line, passage or delivery affects the year its order was requested in, however long ago,
+    and a corrected order also the year it was stored in. Other years' files are not touched.
+    Returns each year's rows before and after.
     """
     before, touched, dimensions = run_concurrently(
         raw.spark,
         lambda step: step(),
         [
             partial(_tracking_counts, gold),
-            partial(_touched_years, raw, loaded_since),
+            partial(_touched_years, raw, gold, loaded_since),
             partial(extend_stored_dimensions, raw, gold, "ft_tracking"),
         ],
     )
-    if touched:
+    if spans := [span for span in touched.values() if span]:
         # Order numbers rise with time, so their span lets scans skip the files of other years.
-        lows, highs = zip(*touched.values(), strict=True)
+        lows, highs = zip(*spans, strict=True)
         nearby = F.col("ss").between(min(lows), max(highs))
         scope = dict.fromkeys(ORDER_TABLES, nearby)
         scope["pedido"] = nearby & F.year("dt_solicitacao").isin(*touched)
         star = DerivedStar(Conformed(Filtered(raw, scope)), dimensions=dimensions)
         gold.replace_partitions("ft_tracking", star.read("ft_tracking"), "ano")
+        filled = {row.ano for row in star.orders("ano").select("ano").distinct().collect()}
+        for year in (touched.keys() & before.keys()) - filled:
+            gold.empty_partition("ft_tracking", "ano", year)
 
     report = []
     for year, (rows, delivered) in sorted(_tracking_counts(gold).items()):
@@ -91,17 +105,24 @@ def refresh_tracking(raw: Tables, gold: Layer, loaded_since: datetime) -> DataFr
     return literal_table(raw.spark, _REFRESH_REPORT, report)
 
 
-def _touched_years(raw: Tables, loaded_since: datetime) -> dict[int, tuple[int, int]]:
-    """The request years with a newly loaded order, and the span of all their order numbers."""
-    is_new = F.col("_carregado_em") >= F.lit(loaded_since.isoformat()).cast("timestamp_ntz")
-    news = union_all(raw.read(name).where(is_new).select("ss") for name in ORDER_TABLES)
+def _touched_years(
+    raw: Tables, gold: Layer, loaded_since: datetime
+) -> dict[int, tuple[int, int] | None]:
+    """The years that have or had a newly loaded order, and the span of their order numbers now."""
+    loads = (raw.read(name).where(loaded_from(loaded_since)) for name in ORDER_TABLES)
+    news = with_known_size(union_all(load.select("ss") for load in loads).distinct())
+    stored = lookup_join(gold.read("ft_tracking"), news, "ss", "left_semi", spread_by="id")
+    touched = {row.ano: None for row in stored.select("ano").distinct().collect()}
     years = (
         raw.read("pedido")
-        .join(news.distinct().withColumn("is_new", F.lit(True)), "ss", "left")
+        .join(news.withColumn("is_new", F.lit(True)), "ss", "left")
         .groupBy(F.year("dt_solicitacao"))
         .agg(F.bool_or("is_new"), F.min("ss"), F.max("ss"))
     )
-    return {year: (low, high) for year, touched, low, high in years.collect() if touched}
+    for year, has_news, low, high in years.collect():
+        if has_news or year in touched:
+            touched[year] = (low, high)
+    return touched
 
 
 def _tracking_counts(gold: Layer) -> dict[int, tuple[int, int]]:

@@ -8,7 +8,7 @@ from cargolake.operators.numbering import number_new_members
 from cargolake.sources.lake import Layer
 from cargolake.sources.tables import Tables
 
-_NUMBERED = {"dim_veiculo": vehicle_types, "dim_fornecedor": supplier_names}
+NUMBERED = {"dim_veiculo": vehicle_types, "dim_fornecedor": supplier_names}
 
 
 def extend_stored_dimensions(tables: Tables, gold: Layer, *facts: str) -> dict[str, DataFrame]:
@@ -17,7 +17,7 @@ def extend_stored_dimensions(tables: Tables, gold: Layer, *facts: str) -> dict[s
     Numbering afresh would shift keys under the facts and years that are not being rewritten.
     """
     dimensions = {}
-    for name, mentions in _NUMBERED.items():
+    for name, mentions in NUMBERED.items():
         key = key_column(name)
         if any(key in FACTS[fact].columns for fact in facts) and gold.has(name):
             new = number_new_members(gold.read(name), mentions(tables), key)
