@@ -12,6 +12,7 @@ from cargolake.cli.options import OPTIONS
 from cargolake.session import build_session
 from cargolake.sources.lake import IncompleteLayer
 from cargolake.sources.scratch import materialize
+from cargolake.warehouse.load import KeysMoved
 
 # Apart from failure and misuse, since a scheduler should retry a crash but not rejected data.
 REJECTED = 3
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"cargolake {command.__name__}")
     try:
         result = command(spark, **arguments)
-    except IncompleteLayer as error:
+    except (IncompleteLayer, KeysMoved) as error:
         raise SystemExit(f"cargolake: {error}") from error
     if result is None:
         return 0

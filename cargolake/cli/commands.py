@@ -12,21 +12,25 @@ from cargolake.bronze.mirror import merge_passages, passage_mirror
 from cargolake.catalog import named_jobs, summary
 from cargolake.gold.build import build_gold
 from cargolake.gold.incremental import merge_suppliers, refresh_tracking
+from cargolake.gold.refresh import refresh_facts
+from cargolake.gold.selection import Selection
 from cargolake.plans.chain import Settings, run_chain
+from cargolake.plans.nightly import apply_load
 from cargolake.policy import TODAY
 from cargolake.quality.bands import Bands
 from cargolake.quality.gold_checks import judge_gold
 from cargolake.quality.staging_checks import staging_ruler
 from cargolake.silver.build import build_silver
 from cargolake.silver.rules import APPROVED_MEASURES
+from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.database import Database, StagingDatabase
 from cargolake.sources.files import child
 from cargolake.sources.lake import Lake, open_raw
 from cargolake.sources.literals import literal_table
 from cargolake.sources.tables import StagingFolder, Tables
-from cargolake.streaming.daily_otif import follow_daily_otif
+from cargolake.streaming.daily_otif import daily_otif_tables, follow_daily_otif
 from cargolake.streaming.ledger import ingest_ledger
-from cargolake.streaming.order_state import follow_orders
+from cargolake.streaming.order_state import follow_orders, order_state_table
 from cargolake.warehouse.load import load_warehouse, reload_years
 from cargolake.warehouse.targets import DatabaseWarehouse, FolderWarehouse, Warehouse
 
@@ -91,17 +95,26 @@ def bronze(
 
 
 def silver(
-    spark: SparkSession, lake: str, expected: Mapping[str, int] = APPROVED_MEASURES
+    spark: SparkSession,
+    lake: str,
+    expected: Mapping[str, int] = APPROVED_MEASURES,
+    keep_going: bool = False,
 ) -> DataFrame:
     """Apply the cleaning rules to bronze and audit each against its approved measure."""
     layers = Lake(spark, lake)
-    return build_silver(layers.bronze.completed(), layers.silver, expected)
+    return build_silver(layers.bronze.completed(keep_going), layers.silver, expected)
 
 
-def gold(spark: SparkSession, lake: str, today: date = TODAY, keep_keys: bool = False) -> DataFrame:
+def gold(
+    spark: SparkSession,
+    lake: str,
+    today: date = TODAY,
+    keep_keys: bool = False,
+    keep_going: bool = False,
+) -> DataFrame:
     """Build the star schema from silver."""
     layers = Lake(spark, lake)
-    return build_gold(layers.silver.completed(), layers.gold, today, keep_keys)
+    return build_gold(layers.silver.completed(keep_going), layers.gold, today, keep_keys)
 
 
 def check_gold(
@@ -141,6 +154,24 @@ def refresh(spark: SparkSession, source: str, lake: str, since: datetime) -> Dat
     return refresh_tracking(open_raw(spark, source), Lake(spark, lake).gold, since)
 
 
+def refresh_others(
+    spark: SparkSession, source: str, lake: str, since: datetime, today: date = TODAY
+) -> DataFrame:
+    """Rewrite only those years of the nine other facts that new and late rows change."""
+    return refresh_facts(open_raw(spark, source), Lake(spark, lake).gold, since, today)
+
+
+def nightly(spark: SparkSession, source: str, lake: str, last_load: datetime) -> DataFrame:
+    """Append the new loads to bronze and silver, and correct the flags that they change."""
+    return apply_load(StagingFolder(spark, source), Lake(spark, lake), last_load)
+
+
+def compact(spark: SparkSession, lake: str) -> DataFrame:
+    """Merge the logged batches of the mirror and the streams into their tables."""
+    merged = [(view, table.compact()) for view, table in _logged_tables(Lake(spark, lake)).items()]
+    return literal_table(spark, "view string, batches int", merged)
+
+
 def mirror_passages(spark: SparkSession, load: str, load_name: str, lake: str) -> DataFrame:
     """Upsert a nightly load of phase passages into their mirror, and list the loads applied."""
     mirror = passage_mirror(Lake(spark, lake).bronze)
@@ -150,7 +181,9 @@ def mirror_passages(spark: SparkSession, load: str, load_name: str, lake: str) -
 
 def add_suppliers(spark: SparkSession, load: str, load_name: str, lake: str) -> None:
     """Merge the suppliers of a load of appointments into their dimension, keeping old keys."""
-    merge_suppliers(Lake(spark, lake).gold, load_name, spark.read.parquet(load))
+    layers = Lake(spark, lake)
+    earlier = layers.silver.read("agendamento") if layers.silver.has("agendamento") else None
+    merge_suppliers(layers.gold, load_name, spark.read.parquet(load), earlier)
 
 
 def land_organizations(spark: SparkSession, clients: str, network: str, lake: str) -> None:
@@ -189,13 +222,27 @@ def jobs(spark: SparkSession) -> DataFrame:
     return literal_table(spark, "job string, purpose string", listing)
 
 
-def job(spark: SparkSession, name: str, source: str, into: str | None = None) -> DataFrame:
+def job(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    into: str | None = None,
+    selection: Selection | None = None,
+    selections: Mapping[str, Selection] | None = None,
+    today: date | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
     """Run one job by name."""
     function = named_jobs().get(name)
     if function is None:
         raise SystemExit(f"cargolake: no job is named {name}; the jobs command lists them")
-    destinations = {"lake", "target", "report"} & inspect.signature(function).parameters.keys()
-    return function(spark, source, **dict.fromkeys(destinations, into))
+    accepted = inspect.signature(function).parameters.keys()
+    options = {"selection": selection, "selections": selections, "today": today, "years": years}
+    given = {option: value for option, value in options.items() if value is not None}
+    if refused := given.keys() - accepted:
+        raise SystemExit(f"cargolake: {name} takes no --{min(refused)}")
+    destinations = dict.fromkeys({"lake", "target", "report"} & accepted, into)
+    return function(spark, source, **destinations, **given)
 
 
 def tables(spark: SparkSession, lake: str) -> DataFrame:
@@ -206,9 +253,21 @@ def tables(spark: SparkSession, lake: str) -> DataFrame:
 def sql(spark: SparkSession, lake: str, statement: str) -> DataFrame:
     """Run a SQL statement over the lake's tables."""
     Lake(spark, lake).register_views()
+    for view, table in _logged_tables(Lake(spark, lake)).items():
+        table.read().createOrReplaceTempView(view)
     return spark.sql(statement)
 
 
+def _logged_tables(lake: Lake) -> dict[str, LoggedTable]:
+    """The tables that take small batches, by the names of their views."""
+    layers = {
+        "bronze": [passage_mirror(lake.bronze)],
+        "gold": [order_state_table(lake.gold), *daily_otif_tables(lake.gold)],
+    }
+    named = {f"{layer}_{table.name}": table for layer in layers for table in layers[layer]}
+    return {view: table for view, table in named.items() if table.exists()}
+
+
 def _staging(
     spark: SparkSession, source: str, schemas: Sequence[str], login: _Properties
 ) -> Tables:
@@ -234,7 +293,9 @@ COMMANDS = {
         check_gold,
         publish,
         republish,
+        nightly,
         refresh,
+        refresh_others,
         mirror_passages,
         add_suppliers,
         land_organizations,
@@ -242,6 +303,7 @@ COMMANDS = {
         stream_ledger,
         stream_orders,
         stream_otif,
+        compact,
         jobs,
         job,
         tables,

@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 from cargolake.gold.model import FACTS
+from cargolake.gold.selection import Selection
 from cargolake.plans.chain import STAGES
 from cargolake.quality.bands import Bands, parse_bands
 
@@ -27,6 +28,25 @@ def bands_file(path: str) -> Bands:
         raise ArgumentTypeError(str(error)) from error
 
 
+def selection_text(text: str) -> Selection:
+    """The filters in a JSON object."""
+    return _selection(json.loads(text))
+
+
+def selections_file(path: str) -> dict[str, Selection]:
+    """The named filters in a local JSON file."""
+    return {name: _selection(filters) for name, filters in json_file(path).items()}
+
+
+def _selection(filters: dict[str, Any]) -> Selection:
+    def typed(name: str, value: Any) -> date | list:
+        if name in ("since", "until"):
+            return date.fromisoformat(value)
+        return value if isinstance(value, list) else [value]
+
+    return Selection(**{name: typed(name, value) for name, value in filters.items()})
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "source": {
         "help": "a staging folder of <table>.parquet; a JDBC URL will also do for run, "
@@ -41,12 +61,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "bands": {"type": bands_file, "help": "JSON file of {check: [lo, hi]} replacing default bands"},
     "expected": {"type": json_file, "help": "JSON file of {rule: approved measure}"},
     "invalid_rows": {"type": int, "help": "margin rows expected on the invalid date member"},
-    "today": {"type": date.fromisoformat, "help": "the day that lot expiry is counted from"},
+    "today": {"type": date.fromisoformat, "help": "the day that expiry and reports count from"},
     "keep_keys": {
         "action": "store_true",
         "help": "keep stored vehicle and supplier keys; use it before publishing only some years",
     },
-    "years": {"type": int, "nargs": "+", "help": "fact years to load"},
+    "years": {"type": int, "nargs": "+", "help": "fact years to load, or to compare in a job"},
     "max_partitions": {"type": int, "help": "pause (exit 3) after this many fact years"},
     "fact": {"choices": list(FACTS), "help": "the fact to reload"},
     "amount": {"help": "the fact's column to total per year as a control"},
@@ -54,6 +74,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "until": {"choices": list(STAGES), "help": "the last stage to run"},
     "keep_going": {"action": "store_true", "help": "record failed checks and go on"},
     "since": {"type": datetime.fromisoformat, "help": "rows loaded from this time on are new"},
+    "last_load": {"type": datetime.fromisoformat, "help": "rows loaded up to this time are taken"},
+    "selection": {
+        "type": selection_text,
+        "help": 'filters for a report as JSON, such as {"since": "2025-01-01", "states": ["XA"]}',
+    },
+    "selections": {"type": selections_file, "help": "JSON file of {name: filters} for a panel"},
     "load": {"help": "Parquet file or folder of one nightly load"},
     "load_name": {"help": "identifies the load; one that was merged before is skipped"},
     "clients": {"help": "CSV feed of clients"},

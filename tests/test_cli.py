@@ -7,8 +7,9 @@ import pytest
 from cargolake.cli import REJECTED, build_parser, main
 from cargolake.cli.commands import COMMANDS
 from cargolake.silver.rules import APPROVED_MEASURES
+from cargolake.sources.lake import Lake
 from cargolake.warehouse.targets import FolderWarehouse
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -38,6 +39,8 @@ def test_gates_decide_the_exit_code(cargolake, empty, tmp_path):
         cargolake("silver", "--lake", lake)
     assert cargolake("bronze", "--source", empty, "--lake", lake) == 0
     assert cargolake("silver", "--lake", lake) == REJECTED
+    with pytest.raises(SystemExit, match="failed its checks"):
+        cargolake("gold", "--lake", lake)
     assert cargolake("silver", "--lake", lake, "--expected", expected) == 0
     assert cargolake("gold", "--lake", lake) == 0
     assert cargolake("check-gold", "--lake", lake, "--invalid-rows", 0) == REJECTED
@@ -71,6 +74,42 @@ def test_a_run_for_one_year_keeps_the_suppliers_of_other_years(spark, cargolake,
     later = staging(agendamento=[old, new])
     cargolake("run", *places, "--source", later, "--run-id", "second", "--years", 2026)
 
+    # A plain rebuild numbers the suppliers afresh, and may then only be published whole.
+    cargolake("gold", "--lake", tmp_path / "lake", "--keep-going")
+    for partial_load in (["publish"], ["republish", "--fact", "ft_agendamento", "--amount", "m3"]):
+        with pytest.raises(SystemExit, match="renumbered dim_fornecedor"):
+            cargolake(*partial_load, *places[:4], "--years", 2026)
+
     warehouse = FolderWarehouse(spark, tmp_path / "warehouse")
     named = warehouse.read("ft_agendamento").join(warehouse.read("dim_fornecedor"), "sk_fornecedor")
     assert rows_of(named.select("ano", "fornecedor")) == [(2020, "M"), (2026, "A")]
+
+
+def test_silver_builds_on_a_failed_bronze_only_when_told_to(spark, cargolake, empty, tmp_path):
+    cargolake("bronze", "--source", empty, "--lake", tmp_path)
+    Lake(spark, tmp_path).bronze.begin_build().close(ok=False)
+    with pytest.raises(SystemExit, match="failed its checks"):
+        cargolake("silver", "--lake", tmp_path)
+    cargolake("silver", "--lake", tmp_path, "--keep-going")
+    assert Lake(spark, tmp_path).silver.has("pedido")
+
+
+def test_a_job_takes_the_filters_that_it_knows(spark, cargolake, messy, tmp_path):
+    filters = ["--source", messy, "--selection", '{"since": "2024-01-01", "until": "2024-12-31"}']
+    cargolake("job", "--name", "otif_by_promise_year", *filters, "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("ano"), (2024,))
+    with pytest.raises(SystemExit, match="takes no --selection"):
+        cargolake("job", "--name", "table_census", *filters)
+
+
+def test_sql_sees_logged_loads_before_and_after_compaction(cargolake, staging, tmp_path, capsys):
+    lake = ["--lake", tmp_path / "lake"]
+    for user in (7001, 7002):
+        load = staging(pedido_fase=[{"usuario_id": user}]) + "/pedido_fase.parquet"
+        cargolake("mirror-passages", "--load", load, "--load-name", user, *lake)
+    for _ in range(2):
+        capsys.readouterr()
+        cargolake("sql", *lake, "--statement", "FROM bronze_pedido_fase_atual")
+        shown = capsys.readouterr().out
+        assert "7002" in shown and "7001" not in shown
+        assert cargolake("compact", *lake) == 0
