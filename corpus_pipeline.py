@@ -15,6 +15,9 @@ from cargolake.llm.simhash.dedup import drop_near_duplicates
 from cargolake.llm.support.steps import settle
 from cargolake.llm.toxicity.classifier import drop_toxic
 
+# Short enough to catch a passage of 50 ordinary words.
+PASSAGE_BYTES = 250
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the grammar rejects, once it has learned from the corpus's labels."""
@@ -28,7 +31,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still occur twice, and drop documents that were nothing else."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, PASSAGE_BYTES)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
