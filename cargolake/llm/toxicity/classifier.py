@@ -49,7 +49,7 @@ class ToxicityModel:
         """A constant, the log of the clauses' total weight (null if none), and of the length."""
         found = self.analyse(text)
         weight = F.aggregate(found.clauses, F.lit(0.0), lambda total, one: total + one.weight)
-        return [F.lit(1.0), F.log(weight), F.log(found.tokens / _TYPICAL_TOKENS)]
+        return [F.lit(1.0), F.log(weight), F.log1p(found.tokens / _TYPICAL_TOKENS)]
 
     def score(self, text: ColumnOrName) -> Column:
         """Each whole text's toxicity from 0 to 1. It is 0 without a match, as for a null text."""
