@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cargolake.gold.dimensions import DIMENSIONS
 from cargolake.gold.orders import OrderBook
+from cargolake.operators.joins import with_known_size
+from cargolake.session import SharedResults
 from cargolake.sources.tables import Tables
 
 
@@ -20,16 +21,24 @@ class Inputs:
     ):
         self.silver = silver
         self.today = today
-        self.orders = OrderBook(silver, lambda: self.dimension("dim_veiculo"), shared=many_facts)
-        self._dimensions = dict(dimensions)
-        self._building = {name: Lock() for name in DIMENSIONS}
+        self._many_facts = many_facts
+        self.orders = OrderBook(
+            silver, lambda: self.dimension("dim_veiculo"), self.common if many_facts else None
+        )
+        self._given = dimensions
+        self._built = SharedResults()
 
     def dimension(self, name: str) -> DataFrame:
         """The dimension as given, or else built on first use, so all facts get the same keys."""
-        with self._building[name]:
-            if name not in self._dimensions:
-                self._dimensions[name] = DIMENSIONS[name](self.silver)
-        return self._dimensions[name]
+        if name in self._given:
+            return self._given[name]
+        return self._built.get(name, lambda: DIMENSIONS[name](self.silver))
+
+    def common(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A step that several facts start from, computed once if many are being built."""
+        if not self._many_facts:
+            return build()
+        return self._built.get(name, lambda: with_known_size(build()))
 
 
 Builder = Callable[[Inputs, Collection[str]], DataFrame]

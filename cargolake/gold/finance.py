@@ -39,8 +39,7 @@ def freight(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
         lines = inputs.silver.read("pedido_item", "ss", "quantidade")
         units = lines.groupBy("ss").agg(F.sum("quantidade").alias("quantidade_material"))
         orders = orders.join(units, "ss", "left")
-    invoices = _postings(inputs.silver, is_freight() & F.col("ss").isNotNull())
-    return lookup_join(invoices, orders, "ss", "inner", spread_by="id").withColumns(
+    return _of_orders(inputs.silver, is_freight(), orders).withColumns(
         {
             **_posting_keys(),
             "sk_faixa_peso": band_number("peso_faturado", WEIGHT_BANDS),
@@ -105,7 +104,6 @@ def _transport_operations(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     )
     orders = inputs.orders.describe({*of_order, "valor_material"}).join(haulage, "ss", "left")
     billed, returned = is_freight(), is_cost("DEV_REENTREGA")
-    postings = _postings(inputs.silver, (billed | returned) & F.col("ss").isNotNull())
     figures = {
         "sk_tipo_operacao": F.lit(TRANSPORT),
         "receita": F.when(billed, F.col("valor")).otherwise(0),
@@ -117,7 +115,7 @@ def _transport_operations(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     }
     if "sk_veiculo" in wanted:
         figures["sk_veiculo"] = F.when(billed, F.col("sk_veiculo"))
-    return lookup_join(postings, orders, "ss", "inner", spread_by="id").withColumns(figures)
+    return _of_orders(inputs.silver, billed | returned, orders).withColumns(figures)
 
 
 def _storage_operations(silver: Tables) -> DataFrame:
@@ -162,6 +160,13 @@ def _postings(silver: Tables, condition: Column) -> DataFrame:
     return silver.read("lancamento").where(condition)
 
 
+def _of_orders(silver: Tables, condition: Column, orders: DataFrame) -> DataFrame:
+    """The chosen postings, each with its order. All facts share one search for hot orders."""
+    linked = _postings(silver, F.col("ss").isNotNull())
+    chosen = linked.where(condition)
+    return lookup_join(chosen, orders, "ss", "inner", spread_by="id", keys_from=linked)
+
+
 def _posting_keys() -> dict[str, Column]:
     """Client and date keys. Dates that silver nulled go to the calendar's invalid member."""
     invalid = F.lit(INVALID_DATE_KEY)

@@ -50,10 +50,7 @@ def received_lines(silver: Tables, appointments: DataFrame) -> DataFrame:
 """)
 def receipts(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per received line, with its value, volume and lead times."""
-    booked = inputs.silver.read(
-        "agendamento", "id", "organizacao_id", "galpao_id", "fornecedor", "recebimentos"
-    )
-    return received_lines(inputs.silver, _with_text_keys(inputs, booked, wanted)).withColumns(
+    return _with_text_keys(inputs, _all_received(inputs), wanted).withColumns(
         {
             "sk_data_recebimento": date_key("dt_recebimento"),
             "sk_cliente": F.col("organizacao_id"),
@@ -73,11 +70,8 @@ def receipts(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
 def appointments(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     """A row per appointment, in the year it was booked, with its outcome and the value received."""
     booked = inputs.silver.read("agendamento")
-    values = (
-        received_lines(inputs.silver, booked.select("id", "organizacao_id", "recebimentos"))
-        .groupBy("id")
-        .agg(F.sum("valor_recebido").alias("valor_recebido"))
-    )
+    received = _all_received(inputs)
+    values = received.groupBy("id").agg(F.sum("valor_recebido").alias("valor_recebido"))
     described = booked.withColumns(
         {
             "agendamento": F.col("id"),
@@ -100,9 +94,16 @@ def appointments(inputs: Inputs, wanted: Collection[str]) -> DataFrame:
     )
 
 
-def _with_text_keys(inputs: Inputs, booked: DataFrame, wanted: Collection[str]) -> DataFrame:
+def _all_received(inputs: Inputs) -> DataFrame:
+    booked = inputs.silver.read(
+        "agendamento", "id", "organizacao_id", "galpao_id", "fornecedor", "recebimentos"
+    )
+    return inputs.common("received lines", lambda: received_lines(inputs.silver, booked))
+
+
+def _with_text_keys(inputs: Inputs, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Look up the keys of the supplier and the vehicle, both of which are typed as free text."""
-    keyed = booked
+    keyed, booked = rows, inputs.silver.read("agendamento")
     for dimension, key, text in (
         ("dim_veiculo", "sk_veiculo", "tipo_veiculo"),
         ("dim_fornecedor", "sk_fornecedor", "fornecedor"),

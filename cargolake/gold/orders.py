@@ -4,7 +4,6 @@ Lines, movements and invoices then need a single join, and every lookup runs on
 """
 
 from collections.abc import Callable, Collection
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from cargolake.functions.business import is_on_time
 from cargolake.functions.dates import date_key, days_between
 from cargolake.functions.lists import holds
-from cargolake.operators.joins import lookup_join, with_known_size
+from cargolake.operators.joins import lookup_join
 from cargolake.sources.tables import Tables
 
 _Attributes = dict[str, Callable[[], Column]]
+_Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 _OF_THE_ORDER: _Attributes = {
     "sk_cliente": lambda: F.col("organizacao_id"),
@@ -75,21 +75,21 @@ _DELIVERY_COLUMNS = (
 class OrderBook:
     """Describes orders by the columns asked for, joining only what those need.
 
-    With ``shared``, the address and vehicle of every order are looked up once and kept, which pays
-    when several facts are about to ask.
+    With ``keep``, which computes a named step once, the address and vehicle of every order are
+    looked up a single time. That pays when several facts are about to ask.
     """
 
-    def __init__(self, silver: Tables, vehicles: Callable[[], DataFrame], shared: bool):
+    def __init__(self, silver: Tables, vehicles: Callable[[], DataFrame], keep: _Keep | None):
         self._silver = silver
         self._vehicles = vehicles
-        self._shared = shared
-        self._kept: DataFrame | None = None
-        self._keeping = Lock()
+        self._keep = keep
 
     def describe(self, wanted: Collection[str]) -> DataFrame:
         """One row per order: ``ss`` and those of the ``wanted`` columns that describe an order."""
-        needs_lookups = any(key in wanted for key in _LOOKED_UP)
-        orders = self._all_placed() if self._shared and needs_lookups else self._placed(wanted)
+        if self._keep and any(key in wanted for key in _LOOKED_UP):
+            orders = self._keep("placed orders", self._all_placed)
+        else:
+            orders = self._placed(wanted)
         delivery = _chosen(_OF_THE_DELIVERY, wanted)
         if delivery:
             orders = orders.join(self._silver.read("entrega", *_DELIVERY_COLUMNS), "ss", "left")
@@ -97,11 +97,7 @@ class OrderBook:
         return orders.select("ss", *placed, *delivery)
 
     def _all_placed(self) -> DataFrame:
-        with self._keeping:
-            if self._kept is None:
-                everything = self._placed({*_OF_THE_ORDER, *_LOOKED_UP})
-                self._kept = with_known_size(everything.drop(*_LOOKED_UP.values()))
-        return self._kept
+        return self._placed({*_OF_THE_ORDER, *_LOOKED_UP}).drop(*_LOOKED_UP.values())
 
     def _placed(self, wanted: Collection[str]) -> DataFrame:
         lookups = {key: by for key, by in _LOOKED_UP.items() if key in wanted}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.columns import merge_group
+from cargolake.session import SharedResults
 
 # A key is hot from half of an average task's rows, and is cut into eighths of one.
 _HOT_SHARE = 1 / 2
@@ -15,16 +16,21 @@ _SALT_SHARE = 1 / 8
 _COUNTERS_PER_TASK = 32
 _SKETCH_SIZES = (8192, 1_000_000)
 
+_profiles = SharedResults()
+
 
 def salts_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
     """The number of parts that each row's key needs, or None if every key fits in one.
 
     Keys are counted with frequent-items sketches. Their size follows the number of shuffle
-    partitions, as does the number of keys that can be hot at once: two per partition.
+    partitions, as does the number of keys that can be hot at once: two per partition. The same
+    key of the same files is counted only once.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = rows.select(key_hash.alias("value"))
+    hot = _profiles.get((_identity(values), tasks), lambda: _hot_values(values, tasks))
     by_salts: dict[int, list[int]] = {}
-    for value, load in _hot_values(rows.select(key_hash.alias("value")), tasks):
+    for value, load in hot:
         by_salts.setdefault(2 ** math.ceil(math.log2(load / _SALT_SHARE)), []).append(value)
     if not by_salts:
         return None
@@ -32,6 +38,12 @@ def salts_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
     return F.coalesce(*cases, F.lit(1))
 
 
+def _identity(frame: DataFrame) -> tuple[int, int]:
+    """A frame's plan and input size. Mistaking one frame for another costs speed, never rows."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return plan.semanticHash(), int(plan.stats().sizeInBytes())
+
+
 def _hot_values(values: DataFrame, tasks: int) -> list[tuple[int, float]]:
     """Each hot value with the number of average tasks that its rows would fill."""
     smallest, largest = _SKETCH_SIZES

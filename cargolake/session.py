@@ -1,8 +1,9 @@
 """The Spark session of the command line, and concurrent jobs within one session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,3 +44,26 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+class SharedResults:
+    """Computes each keyed result once, while other jobs that need it wait.
+
+    Beyond ``capacity`` results, the oldest is forgotten.
+    """
+
+    def __init__(self, capacity: int = 256):
+        self._capacity = capacity
+        self._guard = Lock()
+        self._slots: dict[Hashable, tuple[Lock, list[Any]]] = {}
+
+    def get(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        """The result for ``key``, from ``compute`` if this is the first request for it."""
+        with self._guard:
+            computing, result = self._slots.setdefault(key, (Lock(), []))
+            if len(self._slots) > self._capacity:
+                del self._slots[next(iter(self._slots))]
+        with computing:
+            if not result:
+                result.append(compute())
+        return result[0]

@@ -4,11 +4,14 @@ import re
 
 from cargolake.catalog import named_jobs
 from cargolake.domain.stock import snapshot_balances
+from cargolake.gold.build import build_gold
 from cargolake.gold.model import GOLD_TABLES, open_star
+from cargolake.operators import skew
 from cargolake.reports.margins import billing_leak
 from cargolake.reports.service import otif_by_promise_year
 from cargolake.reports.stock import idle_stock_aging
-from cargolake.session import run_concurrently
+from cargolake.session import SharedResults, run_concurrently
+from cargolake.sources.lake import Layer
 from cargolake.sources.tables import StagingFolder
 from tests.support.plans import plan_of
 
@@ -53,3 +56,16 @@ def test_filters_reach_the_files(spark, messy, messy_lake):
 
 def test_the_last_snapshot_is_found_without_a_join(spark, messy):
     assert "Join" not in plan_of(snapshot_balances(StagingFolder(spark, messy)))
+
+
+def test_a_gold_build_profiles_no_key_twice(messy_lake, tmp_path, without_broadcasts, monkeypatch):
+    profiled = []
+
+    def note(values, _):
+        profiled.append(str(scanned(plan_of(values))))
+        return []
+
+    monkeypatch.setattr(skew, "_profiles", SharedResults())
+    monkeypatch.setattr(skew, "_hot_values", note)
+    build_gold(messy_lake.silver, Layer(messy_lake.spark, tmp_path))
+    assert len(profiled) == len(set(profiled)) > 0
