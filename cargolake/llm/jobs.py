@@ -19,6 +19,7 @@ from cargolake.llm.search.top_k import quantize, top_k
 from cargolake.llm.simhash.dedup import near_duplicate_groups
 from cargolake.llm.support import vocabularies
 from cargolake.llm.support.documents import held_out
+from cargolake.llm.support.steps import settle
 from cargolake.llm.support.vocabularies import WordTokenizer, tokenizer_file
 from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel
 from cargolake.llm.toxicity.training import train_toxicity
@@ -76,7 +77,7 @@ def quality_scores(spark: SparkSession, corpus: str, tokenizers: str | None = No
     """Every document's perplexity under a model of those labelled good, and whether it is kept."""
     docs = read_table(spark, corpus)
     good = read_table(spark, corpus, "labels").where("quality = 1").select("doc_id")
-    trusted = docs.where(~held_out()).join(good, "doc_id", "left_semi")
+    trusted = settle(docs.where(~held_out()).join(good, "doc_id", "left_semi").select("text"))
     tokenizer = WordTokenizer(spark, tokenizer_file(vocabularies.WORD_BPE, tokenizers))
     scored = perplexities(docs, train_kneser_ney(trusted, tokenizer))
     return with_verdict(scored).withColumn("held_out", held_out())

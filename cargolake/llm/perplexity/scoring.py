@@ -39,6 +39,7 @@ _PAIRS = 1 << 2 * TOKEN_BITS
 _SCRAMBLE = 0x61C88647
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, _PAIRS)
 _PLACE_BITS = 16
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 # A block of the model has weights as its payload, and a question the keys of its documents.
 _BLOCK = "shard bigint, keys binary, payload binary"
@@ -121,7 +122,7 @@ def _join(rows: DataFrame, blocks: DataFrame, shards: int, model: KneserNeyModel
         blocks.withColumn("lane", every_lane)
         .withColumn("asks", F.lit(False))
         .unionByName(questions)
-        .repartition(tasks, "shard", "lane")
+        .repartitionById(tasks, (F.col("shard") * lanes + F.col("lane")).cast("int"))
         .sortWithinPartitions("shard", "lane", "asks")
         .mapInArrow(
             partial(_answer, model.token_weights),
@@ -140,9 +141,16 @@ def _ask(
             grams, place = ngrams(tokenizer.encode_batch(docs["text"]))
             keys = (grams * _SCRAMBLE & _PAIRS - 1) << TOKEN_BITS | grams >> 2 * TOKEN_BITS
             asked = np.sort((keys << _PLACE_BITS | place).view(np.uint64))
-            senders = np.column_stack([docs[name] for name in KEY]).tobytes()
+            senders = np.column_stack([docs[name] for name in KEY])
             parts = _by_shard(asked >> TOKEN_BITS + _PLACE_BITS, shards)
-            yield _blocks([(shard, pack(asked[at]), senders) for shard, at in parts])
+            yield _blocks([(shard, *_question(asked[at], senders)) for shard, at in parts])
+
+
+def _question(asked: np.ndarray, senders: np.ndarray) -> tuple[bytes, bytes]:
+    """What one shard is asked, naming only the documents that ask it something."""
+    place = (asked & _PLACE_MASK).view(np.int64)
+    asking = np.bincount(place, minlength=len(senders)) > 0
+    return pack(asked - np.cumsum(~asking, dtype=np.uint64)[place]), senders[asking].tobytes()
 
 
 def _answer(token_weights: np.ndarray, batches: Batches) -> Batches:
@@ -169,7 +177,7 @@ class _Shard:
     def answer(self, question: dict) -> pa.RecordBatch:
         asked = unpack(question["keys"])
         senders = np.frombuffer(question["payload"], np.int64).reshape(-1, len(KEY))
-        place, keys = (asked & (1 << _PLACE_BITS) - 1).view(np.int64), asked >> _PLACE_BITS
+        place, keys = (asked & _PLACE_MASK).view(np.int64), asked >> _PLACE_BITS
         first = ragged.run_starts(keys)
         keys, repeats = keys[first], np.diff(first, append=len(asked))
         token = (keys >> TOKEN_BITS) * _UNSCRAMBLE & TOKEN_MASK

@@ -17,7 +17,7 @@ def settle(frame: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        return materialize(frame, compression="zstd")
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
