@@ -2,9 +2,11 @@
 
 A text's likelihood in a language is the sum over all its segmentations into pieces (Kudo, "Subword
 regularization", 2018). No piece spans white space, so that sum is a product over words, and both
-training and scoring work on distinct words. Case is ignored.
+training and scoring work on distinct words. Case is ignored, and a stretch of more than 1,000
+characters without white space counts as several words, which bounds the size of a lattice.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -26,6 +28,8 @@ from cargolake.llm.support.workers import Batches, prepare_workers, ship
 
 UNDETERMINED = "und"
 
+_LONGEST_WORD = 1000
+_WORD = re.compile(rf"\S{{1,{_LONGEST_WORD}}}", re.ASCII)
 _LATTICE_BYTES = 1 << 17
 _REMEMBERED_SCORES = 2_000_000
 
@@ -63,7 +67,7 @@ class LanguageModel:
         return identify_language(text)
 
     def _text_scores(self, texts: pa.Array, memo: WordMemo) -> np.ndarray:
-        words, offsets = split_words(pc.utf8_lower(texts))
+        words, offsets = _words(texts)
         scores = memo(words.dictionary).flatten().to_numpy().reshape(-1, len(self.languages))
         text, word = ragged.owners(np.diff(offsets)), words.indices.to_numpy()
         return np.column_stack([np.bincount(text, column[word], len(texts)) for column in scores.T])
@@ -111,11 +115,19 @@ def train_language_model(
     )
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    lowered = pc.utf8_lower(texts).fill_null("")
+    words, offsets = split_words(lowered)
+    if pc.utf8_length(words.dictionary).to_numpy().max(initial=0) <= _LONGEST_WORD:
+        return words, offsets
+    return split_words(pa.array([" ".join(_WORD.findall(text)) for text in lowered.to_pylist()]))
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            words, _ = split_words(pc.utf8_lower(texts))
+            words, _ = _words(texts)
             spelled = words.dictionary.cast(pa.string())
             columns = [pa.repeat(language, len(spelled)), spelled, np.bincount(words.indices)]
             counted = pa.record_batch(columns, ["language", "word", "n"])

@@ -55,6 +55,12 @@ def test_odd_rows(odd_docs):
             assert (lang, score) == ("und", 0)
 
 
+def test_the_end_of_a_long_text_without_spaces_still_counts(spark):
+    examples = table(spark, [(1, "ab" * 50, "xx", "web"), (2, "yz" * 50, "yy", "web")])
+    guess = train_language_model(examples, tokenizer_file(PIECES), iterations=1).identify("text")
+    assert numbered(spark, ["ab" * 100_000 + "yz" * 400_000]).select(guess.lang).first()[0] == "yy"
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = table(spark, [(1, "same", "yy", "web"), (2, "same", "xx", "web")])
     model = train_language_model(docs, tokenizer_file(PIECES), iterations=1)
