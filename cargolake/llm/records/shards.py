@@ -54,8 +54,9 @@ def write_records(
 
     ``column`` holds lists of token ids, or else texts that ``encode`` turns into such lists after
     the sort. ``end_id`` is appended to each list, and a null list is empty. Null ids come first,
-    equal ones in any order. A null or negative token is an error, as is a folder that already has
-    a manifest. Executors must be able to reach the folder through ``pyarrow.fs``.
+    and equal ones are ordered, and so spread over tasks, by a hash of their content. A null or
+    negative token is an error, as is a folder that already has a manifest. Executors must be able
+    to reach the folder through ``pyarrow.fs``.
     """
     spark = docs.sparkSession
     if exists(spark, child(folder, _MANIFEST)):
@@ -71,7 +72,7 @@ def write_records(
             records, tokens = _write_shard(location, name, chain([first], frames), shard_bytes)
             yield pa.record_batch({"name": [name], "records": [records], "tokens": [tokens]})
 
-    ordered = docs.select("doc_id", column).orderBy("doc_id")
+    ordered = docs.select("doc_id", column).orderBy("doc_id", F.xxhash64(column))
     written = ordered.mapInArrow(write_shards, "name string, records bigint, tokens bigint")
     shards, records_before, tokens_before = [], 0, 0
     for name, records, tokens in sorted(written.collect()):
