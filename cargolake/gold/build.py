@@ -14,6 +14,7 @@ from cargolake.session import run_concurrently
 from cargolake.silver.build import SILVER_TABLES, build_silver
 from cargolake.sources.lake import Lake, Layer, open_raw
 from cargolake.sources.literals import literal_table
+from cargolake.sources.scratch import temporary_steps
 from cargolake.sources.tables import Tables
 
 
@@ -28,6 +29,7 @@ def census(tables: Mapping[str, DataFrame]) -> YearCounts:
     return count_rows_by_year(tables, by_year=FACTS)
 
 
+@temporary_steps()
 def build_gold(
     silver: Tables, gold: Layer, today: date = TODAY, keep_keys: bool = False
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from cargolake.session import run_concurrently
 from cargolake.silver.conformed import Conformed
 from cargolake.sources.lake import Layer
 from cargolake.sources.literals import literal_table
+from cargolake.sources.scratch import temporary_steps
 from cargolake.sources.tables import Filtered, Tables
 from cargolake.sources.upsert import UpsertTable
 
@@ -28,6 +29,7 @@ _REFRESH_REPORT = """
 """
 
 
+@temporary_steps()
 def merge_suppliers(
     gold: Layer, load_name: str, appointments: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -70,6 +72,7 @@ def _one_row_per_supplier(rows: DataFrame) -> DataFrame:
     )
 
 
+@temporary_steps()
 def refresh_tracking(raw: Tables, gold: Layer, loaded_since: datetime) -> DataFrame:
     """Rebuild the years of ``ft_tracking`` that rows loaded from ``loaded_since`` on can change.
 

@@ -7,6 +7,7 @@ from cargolake.functions.lists import entry_count
 from cargolake.functions.numbers import total
 from cargolake.gold.model import ORDER_SUMMARY, Star, open_star
 from cargolake.sources.lake import Lake
+from cargolake.sources.scratch import temporary_steps
 
 # The fact's columns that are the same on all lines of an order.
 _CARRIED = """
@@ -16,6 +17,7 @@ _CARRIED = """
 """.split()
 
 
+@temporary_steps()
 def order_delivery_summary(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
     """Store each tracked order with its line and tax note totals, reconciled with the fact.
 

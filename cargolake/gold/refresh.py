@@ -21,7 +21,7 @@ from cargolake.session import run_concurrently
 from cargolake.silver.conformed import Conformed
 from cargolake.sources.lake import Layer
 from cargolake.sources.literals import literal_table
-from cargolake.sources.scratch import materialize
+from cargolake.sources.scratch import materialize, temporary_steps
 from cargolake.sources.tables import Tables
 
 REFRESHED_FACTS = tuple(name for name in FACTS if name != "ft_tracking")
@@ -32,6 +32,7 @@ _REPORT = """
 """
 
 
+@temporary_steps()
 def refresh_facts(
     raw: Tables, gold: Layer, loaded_since: datetime, today: date = TODAY
 ) -> DataFrame:

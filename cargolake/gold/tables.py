@@ -18,6 +18,7 @@ from cargolake.policy import TODAY
 from cargolake.session import run_concurrently
 from cargolake.silver.conformed import open_silver
 from cargolake.sources.lake import Lake
+from cargolake.sources.scratch import temporary_steps
 
 _SMALL_DIMENSIONS = (
     "dim_modalidade",
@@ -144,6 +145,7 @@ def ft_armazenagem_cobranca(spark: SparkSession, source: str, lake: str | None =
     return _rebuild(spark, source, lake, "ft_armazenagem_cobranca")
 
 
+@temporary_steps()
 def _rebuild(
     spark: SparkSession, source: str, lake: str | None, name: str, today: date = TODAY
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from cargolake.sources.files import read_json, write_json
 from cargolake.sources.lake import Lake, Layer
 from cargolake.sources.literals import literal_table
 from cargolake.sources.schemas import LOADED_TABLES, staging_schema
-from cargolake.sources.scratch import materialize
+from cargolake.sources.scratch import materialize, temporary_steps
 from cargolake.sources.tables import Filtered, Tables
 
 # The flags that follow other tables, and the key by which each is set.
@@ -80,6 +80,7 @@ def apply_loads(source: Tables, lake: Lake, untils: Sequence[datetime]) -> DataF
     return union_all(map(compare, LOADED_TABLES, before))
 
 
+@temporary_steps()
 def _carry(source: Tables, lake: Lake, load: dict) -> DataFrame:
     """Every step here can be repeated under the same load without effect."""
     spark, bronze, silver = lake.spark, lake.bronze, lake.silver

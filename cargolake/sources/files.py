@@ -44,6 +44,12 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"could not move {path} to {destination}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made for itself."""
+    system, target = _locate(spark, folder)
+    system.delete(target, True)
+
+
 def stored_columns(table: DataFrame) -> set[str] | None:
     """The columns in the first file of a Parquet table, read without a job; None without files."""
     spark, files = table.sparkSession, table._jdf.inputFiles()

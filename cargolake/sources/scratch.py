@@ -2,10 +2,15 @@
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.sources.files import child
+from cargolake.sources.files import child, remove
+
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,5 +41,22 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "step")
+    _temporary.get([]).append((spark, folder))
     frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Delete, at the end of a block or decorated function, what it has materialized.
+
+    Its result must therefore be stored or collected by then.
+    """
+    steps: list[tuple[SparkSession, str]] = []
+    outer = _temporary.set(steps)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for spark, folder in steps:
+            remove(spark, folder)

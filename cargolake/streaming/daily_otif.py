@@ -10,7 +10,7 @@ from cargolake.functions.numbers import ratio
 from cargolake.operators.reshape import union_all
 from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.lake import Layer
-from cargolake.sources.scratch import materialize
+from cargolake.sources.scratch import materialize, temporary_steps
 from cargolake.sources.upsert import key_ranges
 from cargolake.streaming.landing import FILES_PER_BATCH, read_landing, start
 
@@ -41,6 +41,7 @@ def follow_daily_otif(
     )
     figures, state = daily_otif_tables(layer)
 
+    @temporary_steps()
     def settle(batch: DataFrame, number: int) -> None:
         arrivals = materialize(_one_row_per_order(batch))
         before = _known_so_far(state, arrivals)

@@ -11,12 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cargolake.session import run_concurrently
 from cargolake.sources.changelog import LoggedTable
-from cargolake.sources.files import read_json
+from cargolake.sources.files import exists, read_json
 from cargolake.sources.lake import IncompleteLayer, Lake, Layer
 from cargolake.sources.literals import literal_table
 from cargolake.sources.schemas import STAGING_TABLES
-from cargolake.sources.scratch import materialize, shared_folder
+from cargolake.sources.scratch import materialize, shared_folder, temporary_steps
 from cargolake.sources.tables import StagingFolder
 from cargolake.sources.text import read_csv, read_json_lines
 from cargolake.sources.upsert import UpsertTable, key_ranges
@@ -118,6 +119,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_removes_its_own_steps_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_steps():
+        (step,) = run_concurrently(spark, materialize, [spark.range(3)])
+        files = step.inputFiles()
+    assert lasting.count() == 3
+    assert files and not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
