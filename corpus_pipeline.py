@@ -12,8 +12,8 @@ from cargolake.llm.bpe.codec import encode_documents
 from cargolake.llm.mixing import mix_sources
 from cargolake.llm.repeats.dedup import remove_repeats
 from cargolake.llm.simhash.dedup import drop_near_duplicates
-from cargolake.llm.support.steps import settle
 from cargolake.llm.toxicity.classifier import drop_toxic
+from cargolake.sources.scratch import fresh_folder, temporary_steps
 
 # Short enough to catch a passage of 50 ordinary words.
 PASSAGE_BYTES = 250
@@ -56,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet in the shared folder."""
     docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = fresh_folder(spark, name)
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
