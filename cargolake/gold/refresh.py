@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cargolake.functions.dates import loaded_from
 from cargolake.gold.finance import posting_year
 from cargolake.gold.keys import extend_stored_dimensions
-from cargolake.gold.model import FACTS, DerivedStar
+from cargolake.gold.model import FACTS, DerivedStar, Star
 from cargolake.operators.cleaning import flag_members
 from cargolake.operators.joins import lookup_join, with_known_size
 from cargolake.operators.reshape import union_all
 from cargolake.policy import TODAY
 from cargolake.session import run_concurrently
 from cargolake.silver.conformed import Conformed
+from cargolake.sources.files import read_json, write_json
 from cargolake.sources.lake import Layer
 from cargolake.sources.literals import literal_table
 from cargolake.sources.scratch import materialize, temporary_steps
@@ -47,27 +48,39 @@ def refresh_facts(
     news = _News(silver, loaded_since)
 
     def refresh(name: str) -> list[tuple]:
-        stored = gold.read(name)
-        before = dict(stored.groupBy("ano").count().collect())
-        changes = {}
-        if years := news.years_borne_on(name, stored):
-            rebuilt = materialize(_in_years(star.read(name), years))
-            changes = _differences(_in_years(stored, years), rebuilt)
-        report = []
-        for year in before.keys() | changes.keys():
-            rows, (added, removed) = before.get(year, 0), changes.get(year, (0, 0))
-            after = rows + added - removed
-            report.append((name, year, year in changes, rows, after, added, removed))
-            if not after:
-                gold.empty_partition(name, "ano", year)
-        if changes:
-            gold.replace_partitions(name, _in_years(rebuilt, list(changes)), "ano")
+        # A stop can lose a year in the middle of its rewrite, so the years are noted first.
+        stored, journal = gold.read(name), gold.location("_refreshing", f"{name}.json")
+        unfinished = read_json(raw.spark, journal) or []
+        years = list({*unfinished, *news.years_borne_on(name, stored)})
+        write_json(raw.spark, journal, years)
+        report = _rewrite_changed(gold, star, name, years)
+        write_json(raw.spark, journal, [])
         return report
 
     reports = run_concurrently(raw.spark, refresh, REFRESHED_FACTS)
     return literal_table(raw.spark, _REPORT, (row for report in reports for row in report))
 
 
+def _rewrite_changed(gold: Layer, star: Star, name: str, years: list[int | None]) -> list[tuple]:
+    """Rebuild these years of a fact, store those that differ, and account for all its years."""
+    stored = gold.read(name)
+    before = dict(stored.groupBy("ano").count().collect())
+    changes = {}
+    if years:
+        rebuilt = materialize(_in_years(star.read(name), years))
+        changes = _differences(_in_years(stored, years), rebuilt)
+    report = []
+    for year in before.keys() | changes.keys():
+        rows, (added, removed) = before.get(year, 0), changes.get(year, (0, 0))
+        after = rows + added - removed
+        report.append((name, year, year in changes, rows, after, added, removed))
+        if not after:
+            gold.empty_partition(name, "ano", year)
+    if changes:
+        gold.replace_partitions(name, _in_years(rebuilt, list(changes)), "ano")
+    return report
+
+
 class _News:
     """The newly loaded rows, and which years of a fact depend on them."""
 
