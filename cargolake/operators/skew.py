@@ -16,7 +16,7 @@ _SALT_SHARE = 1 / 8
 _COUNTERS_PER_TASK = 32
 _SKETCH_SIZES = (8192, 1_000_000)
 
-_profiles = SharedResults()
+_profiles = SharedResults(capacity=256)
 
 
 def salts_per_key(rows: DataFrame, key_hash: Column) -> Column | None:

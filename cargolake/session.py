@@ -1,5 +1,6 @@
 """The Spark session of the command line, and concurrent jobs within one session."""
 
+import math
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -22,15 +23,20 @@ _STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Lets Spark replace a sort-merge join by a hash join once it has seen that partitions are small.
-_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+# Defaults that spare sorts: hash joins once partitions are seen to be small, and one open file per
+# year when a fact is written.
+_DEFAULTS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on its settings, so any other will do as well."""
     builder = SparkSession.builder.appName(name).config(map={**_STARTUP, **(settings or {})})
     spark = builder.getOrCreate()
-    spark.conf.set(_HASH_JOIN_LIMIT, spark.conf.get(_HASH_JOIN_LIMIT, "64m"))
+    for setting, default in _DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
     return spark
 
 
@@ -56,7 +62,7 @@ class SharedResults:
     Beyond ``capacity`` results, the oldest is forgotten.
     """
 
-    def __init__(self, capacity: int = 256):
+    def __init__(self, capacity: float = math.inf):
         self._capacity = capacity
         self._guard = Lock()
         self._slots: dict[Hashable, tuple[Lock, list[Any]]] = {}
