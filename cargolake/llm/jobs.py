@@ -17,6 +17,7 @@ from cargolake.llm.records.shards import read_records, write_records
 from cargolake.llm.repeats.dedup import find_repeats, without_spans
 from cargolake.llm.search.top_k import quantize, top_k
 from cargolake.llm.simhash.dedup import near_duplicate_groups
+from cargolake.llm.sketches import BottomK
 from cargolake.llm.support import vocabularies
 from cargolake.llm.support.documents import held_out
 from cargolake.llm.support.steps import settle
@@ -73,6 +74,13 @@ def source_mix(spark: SparkSession, corpus: str, mixture: Mixture = MIXTURE) ->
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def document_sketches(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's bottom-k sketch, and its estimated number of distinct shingles."""
+    bottom_k = BottomK()
+    sketched = read_table(spark, corpus).select("doc_id", bottom_k.sketch("text").alias("sketch"))
+    return sketched.withColumn("distinct_shingles", bottom_k.distinct_count("sketch"))
+
+
 def quality_scores(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's perplexity under a model of those labelled good, and whether it is kept."""
     docs = read_table(spark, corpus)
@@ -132,3 +140,20 @@ def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id in its group."""
     groups = near_duplicate_groups(read_table(spark, corpus))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        bpe_round_trip,
+        nearest_embeddings,
+        source_mix,
+        document_sketches,
+        quality_scores,
+        toxicity_scores,
+        repeated_passages,
+        language_guesses,
+        token_records,
+        near_duplicates,
+    )
+}

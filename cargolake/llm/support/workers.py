@@ -6,12 +6,11 @@ import zipfile
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from cargolake.session import SharedResults
 from cargolake.sources.files import child, qualified, write_bytes
 from cargolake.sources.scratch import fresh_folder
 
@@ -22,7 +21,7 @@ _PACKAGE = Path(__file__).parents[2]
 # Array code needs some tens of bytes of memory per byte of text, and Spark's default is 64 MB.
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
-_shipped: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
+_shipped = SharedResults()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -41,14 +40,15 @@ def ship(spark: SparkSession, content: bytes, suffix: str) -> str:
     """
     context = spark.sparkContext
     name = hashlib.sha256(content).hexdigest()[:24] + suffix
-    shipped = _shipped.setdefault(context, set())
-    if name not in shipped:
+
+    def send() -> str:
         path = child(fresh_folder(spark, "shipped"), name)
         write_bytes(spark, path, content)
         add = context.addPyFile if suffix == ".zip" else context.addFile
         add(qualified(spark, path))
-        shipped.add(name)
-    return name
+        return name
+
+    return _shipped.get((context.applicationId, name), send)
 
 
 @cache

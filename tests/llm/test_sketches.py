@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cargolake.llm.__main__ import main
 from cargolake.llm.sketches import BottomK, sketch_from_text, sketch_to_text
 from cargolake.sources.literals import literal_table
 from tests.llm import plain
@@ -67,3 +68,11 @@ def test_hashes_are_those_of_spark(spark):
     both = spark.range(1).select(BottomK().sketch(F.lit("One  É")), F.xxhash64(F.lit("one É")))
     sketch, expected = both.first()
     assert sketch == [expected]
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_data, sample_texts, tmp_path):
+    output = str(tmp_path / "sketches")
+    main(["document_sketches", "--corpus", sample_data("sf0.001"), "--output", output])
+    estimated = spark.read.parquet(output).agg(F.sum("distinct_shingles")).first()[0]
+    exact = sum(len(set(plain.shingles(text, 5))) for text in sample_texts.values())
+    assert estimated == pytest.approx(exact, rel=0.05)
