@@ -30,7 +30,7 @@ from cargolake.llm.support.workers import Batches, prepare_workers
 from cargolake.operators.joins import lookup_join
 
 MIN_BYTES = 400
-ANCHOR_PIECES = 4096
+ANCHOR_PIECES = 512
 
 # Where a segment of text lies. The position is null for one that stands for several copies.
 _PLACE = [*KEY, "position"]
