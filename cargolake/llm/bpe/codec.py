@@ -60,12 +60,7 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(self.vocabulary_file)
-            words, offsets = vocabulary.splitter.split(texts)
-            words = words.dictionary_encode()
-            known, known_ids = _lexicon(self.lexicon_file).look_up(words.dictionary)
-            ids = interleave(known, known_ids, vocabulary.merge(words.dictionary.filter(~known)))
-            return join_lists(ids.take(words.indices), offsets)
+            return self._encode_batch(texts)
 
         return bpe_encode(text)
 
@@ -78,6 +73,28 @@ class BpeCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of each text's ``ids`` and of the ``text`` that they decode to.
+
+        This takes one Python worker per task, where :meth:`encode` beside :meth:`decode` takes two.
+        """
+
+        @F.arrow_udf("ids array<int>, text string")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = self._encode_batch(texts)
+            decoded = _vocabulary(self.vocabulary_file).spell(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        return bpe_round_trip(text)
+
+    def _encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        vocabulary = _vocabulary(self.vocabulary_file)
+        words, offsets = vocabulary.splitter.split(texts)
+        words = words.dictionary_encode()
+        known, known_ids = _lexicon(self.lexicon_file).look_up(words.dictionary)
+        ids = interleave(known, known_ids, vocabulary.merge(words.dictionary.filter(~known)))
+        return join_lists(ids.take(words.indices), offsets)
+
     def _count_words(self, batches: Batches) -> Batches:
         splitter = _vocabulary(self.vocabulary_file).splitter
         for batch in batches:

@@ -8,7 +8,7 @@ can be compared. Models learn only from documents that are not held out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.llm.bpe.codec import BpeCodec, encode_documents
+from cargolake.llm.bpe.codec import BpeCodec
 from cargolake.llm.language.identify import train_language_model
 from cargolake.llm.mixing import Mixture, plan_mixture, rotating_weights
 from cargolake.llm.perplexity.kneser_ney import train_kneser_ney
@@ -51,12 +51,12 @@ def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
 def bpe_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both its ids and the text that came back."""
     docs = read_table(spark, corpus)
-    codec = corpus_codec(docs, tokenizers)
-    return encode_documents(docs, codec).select(
+    both = docs.select("doc_id", corpus_codec(docs, tokenizers).round_trip("text").alias("trip"))
+    return both.select("doc_id", "trip.*").select(
         "doc_id",
-        "n_tokens",
+        F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
