@@ -62,10 +62,10 @@ def test_a_gold_build_profiles_no_key_twice(messy_lake, tmp_path, without_broadc
     profiled = []
 
     def note(values, _):
-        profiled.append(str(scanned(plan_of(values))))
+        profiled.append(values)
         return []
 
     monkeypatch.setattr(skew, "_profiles", SharedResults())
     monkeypatch.setattr(skew, "_hot_values", note)
     build_gold(messy_lake.silver, Layer(messy_lake.spark, tmp_path))
-    assert len(profiled) == len(set(profiled)) > 0
+    assert len(profiled) == len({str(scanned(plan_of(values))) for values in profiled}) > 0
