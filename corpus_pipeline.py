@@ -1,7 +1,7 @@
 """From raw documents to a mixed and tokenized training corpus.
 
 Each stage takes a session, the documents that the stage before it kept and the corpus folder. All
-but the last return documents with the columns that they were given. A null text passes every stage
+but the last return documents with the columns that they were given. Every stage takes a null text
 as an empty one, and an empty table gives an empty result.
 """
 
