@@ -3,8 +3,10 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cargolake.llm import jobs
+from cargolake.llm.support.documents import held_out
 from cargolake.llm.toxicity.classifier import THRESHOLD, ToxicityModel
 from cargolake.llm.toxicity.grammar import Symbol, clause_grammar, components
 from cargolake.llm.toxicity.training import train_toxicity
@@ -89,6 +91,16 @@ def test_odd_rows_and_labels(spark, odd_docs, labels):
     assert [row[0] for row in odd_docs.select(model.score("text")).collect()] == [0] * len(ODD_ROWS)
 
 
+def test_held_out_labels_do_not_move_the_model(spark, sample_data, tmp_path):
+    corpus = sample_data("sf0.001")
+    jobs.read_table(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = jobs.read_table(spark, corpus, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    models = [jobs.corpus_toxicity_model(spark, str(folder)) for folder in (corpus, tmp_path)]
+    assert models[0] == models[1]
+
+
 def test_held_out_accuracy(spark, sample_data):
     corpus = sample_data("sf0.1")
     judged = jobs.toxicity_scores(spark, corpus).where("held_out")
