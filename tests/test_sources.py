@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargolake.session import run_concurrently
+from cargolake.sources import changelog
 from cargolake.sources.changelog import LoggedTable
 from cargolake.sources.files import exists, read_json
 from cargolake.sources.lake import IncompleteLayer, Lake, Layer
@@ -232,6 +233,12 @@ class TestLoggedTables:
         assert (sums.compact(), sums.compact(), sums.versions().count()) == (2, 0, 1000)
         self.assert_each_batch_counts_once(sums)
 
+    def test_a_long_log_is_compacted_unasked(self, sums, monkeypatch):
+        monkeypatch.setattr(changelog, "MOST_PENDING_BATCHES", 2)
+        sums.append("d", sums.read().where("key = 5"))
+        assert sums.compact() == 0
+        assert rows_of(sums.versions().where("key IN (0, 5)")) == [(0, 3), (5, 2)]
+
     @pytest.mark.parametrize("step", ["_begin", "_publish", "commit"])
     def test_a_stopped_compaction_is_finished_by_the_next_writer(self, sums, monkeypatch, step):
         with monkeypatch.context() as patch, pytest.raises(Stop):

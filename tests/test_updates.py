@@ -102,6 +102,22 @@ def test_a_corrected_invoice_empties_the_year_that_it_leaves(spark, staging, lak
     assert_rows(lake.gold.read("ft_mc_operacao", "id", "ano"), (1, 2026))
 
 
+def test_a_year_lost_in_a_stopped_refresh_comes_back(spark, staging, lake, monkeypatch):
+    items = [{"lotes": [{"dt_validade": "2027-01-01"}]}]
+    raw = StagingFolder(spark, staging(item=items, estoque_snapshot=[{"qtde_saldo": 5, **LATE}]))
+    store_facts(before(raw, NEW_YEAR), lake.gold)
+
+    def lose_the_year(name, *_):
+        lake.gold.empty_partition(name, "ano", 2027)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lake.gold, "replace_partitions", lose_the_year)
+        refresh_facts(raw, lake.gold, NEW_YEAR)
+    refresh_facts(raw, lake.gold, NEW_YEAR)
+    assert_rows(lake.gold.read("ft_validade", "saldo_ultima_foto", "ano"), (5, 2027))
+
+
 def test_nightly_loads_equal_a_rebuild_despite_a_stop(spark, messy, messy_lake, lake, monkeypatch):
     raw, real_move = StagingFolder(spark, messy), lake_module.move
     store_bronze_and_silver(before(raw, datetime(2024, 1, 1)), lake)
