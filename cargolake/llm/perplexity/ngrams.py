@@ -13,6 +13,9 @@ TOKEN_BITS = 16
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 END, START, ANY = TOKEN_MASK - 2, TOKEN_MASK - 1, TOKEN_MASK
 
+# The longest period that counts as a loop: a few words.
+LOOP_TOKENS = 16
+
 
 def ngrams(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each token and at each sequence's end, and that sequence's number."""
@@ -27,6 +30,14 @@ def ngrams(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, ragged.owners(lengths)
 
 
+def in_loops(grams: np.ndarray) -> np.ndarray:
+    """Whether each n-gram equals one of the ``LOOP_TOKENS`` before it."""
+    again = np.zeros(len(grams), bool)
+    for period in range(1, LOOP_TOKENS + 1):
+        again[period:] |= grams[period:] == grams[:-period]
+    return again
+
+
 def pack(ascending: np.ndarray) -> bytes:
     """Compress sorted 64-bit integers as differences, with bytes of like weight together."""
     steps = np.diff(ascending.view(np.uint64), prepend=np.uint64(0))

@@ -4,6 +4,10 @@ The model is never broadcast. It is sharded by a trigram's last two tokens, so o
 for a trigram and for its bigram (Brants and others, "Large language models in machine
 translation", 2007). A row per token would shuffle ten times the corpus, so both sides travel as
 sorted, compressed blocks of about two bytes per token. Shards answer with one sum per document.
+
+Perplexity has a blind spot: a likely word said over and over is likely text (Holtzman and others,
+"The curious case of neural text degeneration", 2020). So the trigrams in such loops are counted on
+the way, and a low perplexity does not save a text that consists mostly of them.
 """
 
 import math
@@ -18,7 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.llm.perplexity.kneser_ney import UNITS_PER_NAT, KneserNeyModel
-from cargolake.llm.perplexity.ngrams import ANY, END, TOKEN_BITS, TOKEN_MASK, ngrams, pack, unpack
+from cargolake.llm.perplexity.ngrams import (
+    ANY,
+    END,
+    TOKEN_BITS,
+    TOKEN_MASK,
+    in_loops,
+    ngrams,
+    pack,
+    unpack,
+)
 from cargolake.llm.support import ragged
 from cargolake.llm.support.documents import KEY, KEY_DDL, keyed
 from cargolake.llm.support.steps import settle, shuffle_tasks
@@ -28,6 +41,7 @@ from cargolake.operators.joins import lookup_join
 from cargolake.operators.running import with_running_total
 
 KEEP_QUANTILE = 0.9
+MAX_LOOP_SHARE = 0.5
 PASSES = 4
 
 _LEAST_SHARDS = 32
@@ -41,15 +55,17 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, _PAIRS)
 _PLACE_BITS = 16
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
-# A block of the model has weights as its payload, and a question the keys of its documents.
+# The payload of a model's block is its weights. That of a question has a column per document that
+# asks: its key and its number of looped trigrams.
 _BLOCK = "shard bigint, keys binary, payload binary"
-_SUMS = ["weight", "tokens", "ends"]
+_SUMS = ["weight", "tokens", "ends", "looped"]
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = PASSES) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` for every row.
+    """``doc_id``, ``lang``, ``n_tokens``, ``perplexity`` and ``loop_share`` for every row.
 
     The end of a text is predicted like a token, so null and empty texts have a perplexity too.
+    The loop share counts only trigrams that recur within a few words, so length does not raise it.
     The documents go through the join in ``passes`` parts, which divides the disk that it needs.
     """
     rows = keyed(docs, "text")
@@ -67,14 +83,17 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = PASSES) -
         "lang",
         (F.expr("tokens div ends") - 1).alias("n_tokens"),
         F.exp(-weight / F.col("tokens") / UNITS_PER_NAT).alias("perplexity"),
+        (F.col("looped") / F.col("tokens")).alias("loop_share"),
     )
 
 
-def with_verdict(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
+def with_verdict(
+    scored: DataFrame, quantile: float = KEEP_QUANTILE, max_loop_share: float = MAX_LOOP_SHARE
+) -> DataFrame:
     """Add each language's ``cutoff``, and ``keep`` for the rows whose perplexity is not above it.
 
     The cutoff is exact: the lowest perplexity that at least ``quantile`` of the language's rows do
-    not exceed. Rows that tie with it are kept.
+    not exceed. Rows that tie with it are kept. Rows above ``max_loop_share`` never are.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("the quantile must be from 0 to 1")
@@ -89,8 +108,9 @@ def with_verdict(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFram
         .agg(F.min("perplexity").alias("cutoff"))
     )
     judged = lookup_join(rows, settle(cutoffs), "language", "inner", spread_by="row.doc_id")
+    likely = F.col("row.perplexity") <= F.col("cutoff")
     row = F.col("row").withField("cutoff", F.col("cutoff"))
-    row = row.withField("keep", F.col("row.perplexity") <= F.col("cutoff"))
+    row = row.withField("keep", likely & (F.col("row.loop_share") <= max_loop_share))
     return judged.select(row.alias("row")).select("row.*")
 
 
@@ -126,22 +146,22 @@ def _join(rows: DataFrame, blocks: DataFrame, shards: int, model: KneserNeyModel
         .sortWithinPartitions("shard", "lane", "asks")
         .mapInArrow(
             partial(_answer, model.token_weights),
-            f"{KEY_DDL}, weight bigint, tokens bigint, ends bigint",
+            f"{KEY_DDL}, weight bigint, tokens bigint, ends bigint, looped bigint",
         )
     )
     return answers.groupBy(KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _ask(
-    tokenizer: WordTokenizer, shards: int, batches: Batches
-) -> Batches:
+def _ask(tokenizer: WordTokenizer, shards: int, batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, batch.num_rows, 1 << _PLACE_BITS):
             docs = batch.slice(start, 1 << _PLACE_BITS)
             grams, place = ngrams(tokenizer.encode_batch(docs["text"]))
             keys = (grams * _SCRAMBLE & _PAIRS - 1) << TOKEN_BITS | grams >> 2 * TOKEN_BITS
-            asked = np.sort((keys << _PLACE_BITS | place).view(np.uint64))
-            senders = np.column_stack([docs[name] for name in KEY])
+            asked = (keys << _PLACE_BITS | place).view(np.uint64)
+            looped = np.bincount(place[in_loops(asked)], minlength=docs.num_rows)
+            senders = np.stack([*(docs[name] for name in KEY), looped])
+            asked.sort()
             parts = _by_shard(asked >> TOKEN_BITS + _PLACE_BITS, shards)
             yield _blocks([(shard, *_question(asked[at], senders)) for shard, at in parts])
 
@@ -149,8 +169,8 @@ def _ask(
 def _question(asked: np.ndarray, senders: np.ndarray) -> tuple[bytes, bytes]:
     """What one shard is asked, naming only the documents that ask it something."""
     place = (asked & _PLACE_MASK).view(np.int64)
-    asking = np.bincount(place, minlength=len(senders)) > 0
-    return pack(asked - np.cumsum(~asking, dtype=np.uint64)[place]), senders[asking].tobytes()
+    asking = np.bincount(place, minlength=senders.shape[1]) > 0
+    return pack(asked - np.cumsum(~asking, dtype=np.uint64)[place]), senders[:, asking].tobytes()
 
 
 def _answer(token_weights: np.ndarray, batches: Batches) -> Batches:
@@ -176,7 +196,7 @@ class _Shard:
 
     def answer(self, question: dict) -> pa.RecordBatch:
         asked = unpack(question["keys"])
-        senders = np.frombuffer(question["payload"], np.int64).reshape(-1, len(KEY))
+        *senders, looped = np.frombuffer(question["payload"], np.int64).reshape(len(KEY) + 1, -1)
         place, keys = (asked & _PLACE_MASK).view(np.int64), asked >> _PLACE_BITS
         first = ragged.run_starts(keys)
         keys, repeats = keys[first], np.diff(first, append=len(asked))
@@ -186,8 +206,8 @@ class _Shard:
         tokens = np.bincount(place)
         weights = np.bincount(place, np.repeat(weight, repeats)).astype(np.int64)
         ends = np.bincount(place[np.repeat(token == END, repeats)], minlength=len(tokens))
-        sums = pa.record_batch([*senders[: len(tokens)].T, weights, tokens, ends], [*KEY, *_SUMS])
-        return sums.filter(tokens > 0)
+        # Every shard is told of the loops; the one that gets the text's end reports them.
+        return pa.record_batch([*senders, weights, tokens, ends, looped * ends], [*KEY, *_SUMS])
 
     def _weigh(self, keys: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._keys, keys)

@@ -5,13 +5,23 @@ from tokenizers import Tokenizer
 
 from cargolake.llm import jobs
 from cargolake.llm.perplexity.kneser_ney import discounts, train_kneser_ney
+from cargolake.llm.perplexity.ngrams import LOOP_TOKENS
 from cargolake.llm.perplexity.scoring import perplexities, with_verdict
 from cargolake.llm.support.vocabularies import WORD_BPE, WordTokenizer, tokenizer_file
 from cargolake.sources.literals import literal_table
 from tests.llm import plain
-from tests.llm.corpus import ODD_ROWS, numbered, table, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, numbered, prose, table, with_clashing_columns
 from tests.support.fixtures import session_settings
 
+SCORED = "doc_id bigint, lang string, perplexity double, loop_share double"
+
+
+def loop_share(ids):
+    padded = ["start", "start", *ids, "end"]
+    grams = list(zip(padded, padded[1:], padded[2:]))
+    looped = [gram in grams[max(at - LOOP_TOKENS, 0) : at] for at, gram in enumerate(grams)]
+    return sum(looped) / len(grams)
+
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
@@ -35,6 +45,18 @@ def test_perplexities_equal_the_recursive_formula(spark, tokenizer, sample_texts
     assert {(row.doc_id, row.n_tokens): row.perplexity for row in found} == pytest.approx(
         {(doc_id, len(ids)): expected.perplexity(ids) for doc_id, ids in encoded}, rel=1e-5
     )
+    assert {(row.doc_id, row.n_tokens): row.loop_share for row in found} == pytest.approx(
+        {(doc_id, len(ids)): loop_share(ids) for doc_id, ids in encoded}
+    )
+
+
+def test_a_loop_is_rejected_however_likely_but_a_long_text_is_not(spark, tokenizer):
+    model = train_kneser_ney(numbered(spark, [prose(0, 200), "buy now buy now"]), tokenizer)
+    texts = ["buy now " * 100, prose(1, 30_000), *["buy now"] * 6]
+    scored = perplexities(numbered(spark, texts), model, passes=1)
+    loop, *others = sorted(with_verdict(scored, quantile=1).collect())
+    assert loop.perplexity < others[0].perplexity and not loop.keep
+    assert all(row.keep for row in others)
 
 
 def test_without_trusted_text_all_tokens_are_alike(spark, tokenizer, no_docs):
@@ -51,8 +73,8 @@ def test_discounts_fall_back_when_they_cannot_be_estimated():
 
 def test_each_language_has_its_own_exact_cutoff(spark, without_broadcasts):
     values = {"en": range(1, 1001), "de": [5, 7, 7, 7, 9], None: [3]}
-    rows = [(None, lang, float(value)) for lang in values for value in values[lang]]
-    scored = literal_table(spark, "doc_id bigint, lang string, perplexity double", rows)
+    rows = [(None, lang, float(value), 0.0) for lang in values for value in values[lang]]
+    scored = literal_table(spark, SCORED, rows)
     kept = with_verdict(scored, 0.4).where("keep").groupBy("lang", "cutoff").count()
     assert set(map(tuple, kept.collect())) == {("en", 400, 400), ("de", 7, 4), (None, 3, 1)}
 
@@ -63,4 +85,4 @@ def test_held_out_junk_is_rejected_and_good_text_kept(spark, sample_data):
     labelled = judged.join(jobs.read_table(spark, corpus, "labels"), "doc_id")
     verdicts = labelled.selectExpr("quality", "int(keep)")
     kept = dict(verdicts.groupBy("quality").avg("keep").collect())
-    assert kept[1] > 0.95 and kept[0] < 0.4
+    assert kept[1] > 0.95 and kept[0] < 0.2
