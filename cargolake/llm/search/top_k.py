@@ -1,7 +1,8 @@
 """Top-k search of a set of queries against all vectors, in blocks of bounded size.
 
-Vectors are dealt into shards by falling length. The first shard gives every query a score to beat,
-and a query then goes only to the shards whose longest vector could reach that score.
+Vectors are dealt into shards by falling length. The first shard gives every query a score to beat.
+A query then goes only to the shards whose longest vector could reach that score, and a vector only
+to the blocks with a query for which it is long enough.
 """
 
 import numpy as np
@@ -61,20 +62,27 @@ def top_k(
     floors = first.groupBy("place").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
 
     longest = settle(shards.where("shard > 0").groupBy("shard").agg(F.max("norm").alias("longest")))
-    onward = (
-        asking.join(floors, "place", "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(longest.count()))))
+    floored = settle(asking.join(floors, "place", "left")).withColumn(
+        "floor", F.coalesce("floor", F.lit(NO_FLOOR))
     )
+    onward = floored.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(longest.count()))))
     hopeful = lookup_join(onward, longest, "shard", "inner", spread_by="place").where(
         F.col("norm") * F.col("longest") * SLACK >= F.col("floor")
     )
-    matches = first.unionByName(_search(hopeful, offered.where("shard > 0"), k))
+    matches = first.unionByName(_search(hopeful, in_reach(offered.where("shard > 0"), floored), k))
     rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
+def in_reach(offered: DataFrame, queries: DataFrame) -> DataFrame:
+    """The vectors whose ``norm`` could reach the ``floor`` of some query in their ``block``."""
+    needed = F.col("floor") / F.greatest(F.col("norm") * SLACK, F.lit(1.0))
+    shortest = settle(queries.groupBy("block").agg(F.min(needed).alias("shortest")))
+    bounded = lookup_join(offered, shortest, "block", "inner", spread_by="place")
+    return bounded.where(F.col("norm") >= F.col("shortest")).drop("shortest")
+
+
 def _dealt_by_length(rows: DataFrame, size: int, part: str) -> DataFrame:
     """The usable rows, numbered by falling length as ``place`` and cut into parts of ``size``."""
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))

@@ -7,7 +7,7 @@ import pytest
 
 from cargolake.llm import jobs
 from cargolake.llm.search.buckets import NO_FLOOR, Vectors, search_shard
-from cargolake.llm.search.top_k import quantize, top_k
+from cargolake.llm.search.top_k import in_reach, quantize, top_k
 from cargolake.sources.literals import literal_table
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -58,6 +58,14 @@ def test_many_shards_and_blocks(spark, kind, k):
     assert sorted(map(tuple, found.collect())) == brute_force(rows[::10], rows, k)
 
 
+def test_a_block_is_sent_only_the_vectors_that_could_reach_a_floor(spark):
+    asking = [(0, 10.0, 50), (0, 10.0, 30), (1, 0.0, 0), (2, 1.0, 9), (3, 2.0, NO_FLOOR)]
+    queries = literal_table(spark, "block int, norm double, floor bigint", asking)
+    rows = [(block, norm, float(norm)) for block in range(4) for norm in range(5)]
+    sent = in_reach(literal_table(spark, "block int, place bigint, norm double", rows), queries)
+    assert dict(sent.groupBy("block").min("norm").collect()) == {0: 3, 1: 0, 3: 0}
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, []), (4, [-3, -1, 9]), (5, [2]), (5, [2])]
     unusable = [(6, None), (7, [1, None]), (None, [5, 5]), (8, [2**40])]
