@@ -5,6 +5,10 @@ but the last return documents with the columns that they were given. Every stage
 as an empty one, and an empty table gives an empty result.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolake.llm import jobs
@@ -13,6 +17,8 @@ from cargolake.llm.mixing import mix_sources
 from cargolake.llm.repeats.dedup import remove_repeats
 from cargolake.llm.simhash.dedup import drop_near_duplicates
 from cargolake.llm.toxicity.classifier import drop_toxic
+from cargolake.session import build_session
+from cargolake.sources.files import child, read_json, write_json
 from cargolake.sources.scratch import fresh_folder, temporary_steps
 
 # Short enough to catch a passage of 50 ordinary words.
@@ -53,12 +59,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet in the shared folder."""
-    docs = jobs.read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, through Parquet in ``work``.
+
+    A finished stage leaves ``<name>.json`` there, with its input, its output and the rows of both.
+    A later run with the same ``work`` skips the stages that have finished on the same input path,
+    so the corpus must not have changed. By default, ``work`` is a new part of the shared folder.
+    """
+    work = work or fresh_folder(spark, "pipeline")
+    docs, source = jobs.read_table(spark, sf_dir), str(sf_dir)
     for name, stage in STAGES:
-        folder = fresh_folder(spark, name)
-        with temporary_steps():
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        receipt_file = child(work, f"{name}.json")
+        receipt = read_json(spark, receipt_file)
+        if receipt is None or receipt["input"] != source:
+            # A folder of its own, as a stopped attempt may have left files.
+            output = child(work, f"{name}-{uuid.uuid4().hex}")
+            with temporary_steps():
+                stage(spark, docs, sf_dir).write.parquet(output)
+            counts = {"rows_in": docs.count(), "rows_out": spark.read.parquet(output).count()}
+            receipt = {"input": source, "output": output, **counts}
+            write_json(spark, receipt_file, receipt)
+        source = receipt["output"]
+        docs = spark.read.parquet(source)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage read and wrote."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("--corpus", required=True, help="the folder with documents and labels")
+    parser.add_argument("--work", required=True, help="where the stages go; reuse it to resume")
+    arguments = parser.parse_args(argv)
+    spark = build_session("cargolake corpus pipeline")
+    run(spark, arguments.corpus, arguments.work)
+    for name, _ in STAGES:
+        receipt = read_json(spark, child(arguments.work, f"{name}.json"))
+        print(f"{name}: {receipt['rows_in']} -> {receipt['rows_out']} rows in {receipt['output']}")
+
+
+if __name__ == "__main__":
+    main()
