@@ -8,6 +8,7 @@ import corpus_pipeline
 from cargolake.llm import jobs
 from cargolake.llm.bpe.codec import BpeCodec
 from cargolake.llm.support.vocabularies import BYTE_BPE, tokenizer_file
+from cargolake.sources.files import read_json
 from cargolake.sources.literals import literal_table
 from tests.llm.corpus import CLASHING, numbered, prose
 
@@ -54,3 +55,26 @@ def test_every_copy_from_the_mix_is_encoded(spark, corpus):
     docs = jobs.read_table(spark, corpus).where("doc_id < 2")
     encoded = corpus_pipeline.tokenize(spark, docs.union(docs), corpus)
     assert Counter(row.doc_id for row in encoded.collect()) == {0: 2, 1: 2}
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    started, work = [], str(tmp_path / "work")
+
+    def run_with(last_condition, source=corpus):
+        def keeping(condition):
+            return lambda spark, docs, sf_dir: started.append(condition) or docs.where(condition)
+
+        stages = [("first", keeping("doc_id < 4")), ("last", keeping(last_condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, source, work).collect())
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with("assert_true(doc_id < 2, 'stopped') IS NULL")
+    assert run_with("doc_id > 1") == [2, 3] and started == ["doc_id > 1"]
+    assert run_with("doc_id > 1") == [2, 3] and started == []
+    receipt = read_json(spark, f"{work}/last.json")
+    assert (receipt["rows_in"], receipt["rows_out"]) == (4, 2)
+
+    numbered(spark, "abc").write.parquet(f"{tmp_path}/other/documents.parquet")
+    assert run_with("doc_id > 1", f"{tmp_path}/other") == [2] and len(started) == 2
