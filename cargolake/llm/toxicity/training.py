@@ -18,6 +18,8 @@ from cargolake.llm.support.steps import settle
 from cargolake.llm.support.workers import Batches, prepare_workers
 from cargolake.llm.toxicity.classifier import ToxicityModel, tokens
 from cargolake.llm.toxicity.word_classes import SEED_INSULTS
+from cargolake.operators.joins import lookup_join
+from cargolake.sources.literals import literal_table
 
 TRAINING_LABELS = 200_000
 
@@ -89,12 +91,17 @@ def _count_uses(batches: Batches) -> Batches:
             yield pa.record_batch(list(zip(*rows)), schema)
 
 
-def _insulting_stems(evidence: DataFrame, base_rate: float) -> dict[str, float]:
+def _with_stems(evidence: DataFrame) -> DataFrame:
+    """A row for each word and each ``stem`` that it extends."""
     letters = F.explode(F.sequence(*map(F.lit, _STEM_LETTERS)))
+    longer = evidence.withColumn("letters", letters).where(F.col("letters") < F.length("word"))
+    return longer.withColumn("stem", F.left("word", "letters"))
+
+
+def _insulting_stems(evidence: DataFrame, base_rate: float) -> dict[str, float]:
     families = (
-        evidence.withColumn("letters", letters)
-        .where(F.col("letters") < F.length("word"))
-        .groupBy(F.left("word", "letters").alias("stem"))
+        _with_stems(evidence)
+        .groupBy("stem")
         .agg(
             F.count_if(F.col("toxic") > 0).alias("members"),
             F.max("toxic").alias("texts"),
@@ -110,13 +117,15 @@ def _insulting_stems(evidence: DataFrame, base_rate: float) -> dict[str, float]:
 
 def _insults(evidence: DataFrame, stems: dict[str, float], base_rate: float) -> dict[str, float]:
     """The strength of each word that is an insult, and 0 for each that was wrongly suspected."""
-    word = F.col("word")
-    seeds = F.create_map(*(F.lit(item) for pair in SEED_INSULTS.items() for item in pair))
-    extended = F.left(word, F.length(word) - 1)
-    by_stem = (F.when(extended.startswith(stem), stems[stem]) for stem in sorted(stems))
-    suspicion = F.coalesce(seeds[word], *by_stem)
+    spark = evidence.sparkSession
+    seeds = literal_table(spark, "word string, seeded double", list(SEED_INSULTS.items()))
+    families = literal_table(spark, "stem string, strength double", list(stems.items()))
+    members = lookup_join(_with_stems(evidence), families, "stem", "inner", spread_by="word")
+    inherited = members.groupBy("word").agg(F.min_by("strength", "letters").alias("inherited"))
+    words = evidence.join(seeds, "word", "left").join(inherited, "word", "left")
+    suspicion = F.coalesce("seeded", "inherited")
     strength = _strength(F.coalesce(suspicion, F.lit(_INSULT_PRIOR)), base_rate)
-    judged = evidence.select("word", strength, suspicion.isNotNull().alias("suspected"))
+    judged = words.select("word", strength, suspicion.isNotNull().alias("suspected"))
     strong = F.col("strength") >= _LEAST_WORD_STRENGTH
     relevant = judged.where(strong | F.col("suspected"))
     return dict(relevant.select("word", F.when(strong, F.col("strength")).otherwise(0)).collect())

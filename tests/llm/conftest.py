@@ -4,6 +4,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.llm.corpus import ODD_ROWS, table, with_clashing_columns
+from tests.support.fixtures import session_settings
+
+
+@pytest.fixture(autouse=True)
+def generated_code_compiles(spark):
+    """Spark would otherwise log the failure and run the whole stage more slowly."""
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -85,6 +85,16 @@ def test_a_family_of_rare_insults_is_learned_by_its_stem(spark):
     assert scores(spark, model, ["zorpiest"])["zorpiest"] >= THRESHOLD
 
 
+def test_hundreds_of_families_are_learned(spark):
+    stems = [f"z{n:03}" for n in range(300)]
+    texts = [f"w{n} {stem}{ending}" for stem in stems for n, ending in enumerate("abcdefghijka")]
+    toxic, texts = len(texts), texts + ["harmless"] * 10 * len(texts)
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {toxic}) AS toxic")
+    model = train_toxicity(numbered(spark, texts), labels)
+    assert set(model.stems) == set(stems)
+    assert all(model.insults[f"{stem}b"] > 0.5 for stem in stems)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0)], [(n, 0) for n in range(30)]])
 def test_odd_rows_and_labels(spark, odd_docs, labels):
     model = train_toxicity(odd_docs, literal_table(spark, LABELS, labels))
