@@ -15,6 +15,7 @@ from cargolake.policy import TODAY
 from cargolake.quality.bands import BANDS_VERSION, Bands
 from cargolake.quality.gold_checks import judge_gold
 from cargolake.quality.staging_checks import staging_ruler
+from cargolake.session import with_defaults
 from cargolake.silver.build import build_silver
 from cargolake.silver.rules import APPROVED_MEASURES
 from cargolake.sources.files import child, read_json, write_json
@@ -130,11 +131,12 @@ def lake_full_run(
 
     This suits the first run on new data, when no band or measure has been approved for it yet.
     """
-    warehouse = FolderWarehouse(spark, target or fresh_folder(spark, "warehouse"))
-    run = Settings(StagingFolder(spark, source), Lake(spark, lake), warehouse, STAGING_TABLES)
+    session = with_defaults(spark)
+    warehouse = FolderWarehouse(session, target or fresh_folder(session, "warehouse"))
+    run = Settings(StagingFolder(session, source), Lake(session, lake), warehouse, STAGING_TABLES)
     run_id = f"full-{uuid.uuid4().hex}"
     run_chain(run, run_id, until="silver_build", keep_going=True)
-    return run_chain(run, run_id, keep_going=True)
+    return literal_table(spark, _SUMMARY, run_chain(run, run_id, keep_going=True).collect())
 
 
 def _record(outcome: Outcome) -> dict:
