Stop rereading the lake for every nightly load

Symptom: lake_nightly_load read 28 times as many rows as its source holds, and a replayed load took every step again for nothing.
Evidence: each load scanned all of bronze for its latest load time, again for the rows just appended, again to count it, and its orders and ledger once more to compare flags.
Fix: reuse what a load has found: silver is fed from the files just added to bronze, one pass gives count and latest time and holds until the layer is written to, flags are compared with their evidence, and a replay without new rows only reconciles.
Effect: at 1 GB of input CPU 1552 -> 1475 s, shuffle 2.07 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6300 -> 5303 s, shuffle 12.53 -> 10.31 GB, spill 0.45 -> 0.45 GB, read 69.71 -> 40.74 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 772 -> 1040 MB; with hot keys, at 1 GB of input CPU 1775 -> 1532 s, shuffle 1.94 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.83 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from cargolake.bronze.extract import NIGHTLY_JOURNAL, with_lineage
 from cargolake.functions.dates import wall_clock
 from cargolake.functions.numbers import total
+from cargolake.operators.cleaning import flag_members
 from cargolake.operators.reshape import union_all
-from cargolake.session import run_concurrently
+from cargolake.session import SharedResults, run_concurrently
 from cargolake.silver.conformed import Conformed
 from cargolake.silver.rules import RULES
 from cargolake.sources.files import read_json, write_json
@@ -26,31 +29,46 @@ from cargolake.sources.schemas import LOADED_TABLES, staging_schema
 from cargolake.sources.scratch import materialize, temporary_steps
 from cargolake.sources.tables import Filtered, Tables
 
-# The flags that follow other tables, and the key by which each is set.
+# The flags that follow other tables: the key by which each is set, and the keys that deserve it.
 _DERIVED_FLAGS = {
-    "pedido": ("ss", "fl_timeline_inconsistente"),
-    "movimento_estoque": ("item_id", "fl_razao_nao_concilia"),
+    "pedido": ("ss", "fl_timeline_inconsistente", attrgetter("broken_orders")),
+    "movimento_estoque": ("item_id", "fl_razao_nao_concilia", attrgetter("unreconciled_items")),
 }
 
 _REPORT = "table_name string, source_rows long, bronze_rows long, silver_rows long, ok boolean"
+_COMPARISON = """
+    table_name string, rows_before bigint, rows_after bigint, flagged_before bigint,
+    flagged_after bigint, reflagged bigint
+"""
+
+
+class _Extent(NamedTuple):
+    """How many rows a table has, and the time of its latest load as text that sorts."""
+
+    rows: int = 0
+    latest: str | None = None
 
 
-def apply_load(source: Tables, lake: Lake, until: datetime) -> DataFrame:
+def apply_load(
+    source: Tables, lake: Lake, until: datetime, counted: SharedResults | None = None
+) -> DataFrame:
     """Add the rows loaded after those in bronze and up to ``until``, and reconcile the counts.
 
     The load is written to a journal before it starts. One that was stopped is finished first, and
-    one that is repeated finds nothing to add.
+    one that is repeated finds nothing to add. Loads that share ``counted`` count a layer again only
+    after it has been written to.
     """
     spark, path = lake.spark, lake.bronze.location(NIGHTLY_JOURNAL)
+    counted = counted or SharedResults()
     journal = read_json(spark, path) or {"applied": [], "open": None}
     if journal["open"]:
-        _carry(source, lake, journal["open"])
+        _carry(source, lake, journal["open"], counted, resumed=True)
         journal["applied"].append(journal["open"]["until"])
-    bronze = lake.bronze.completed(accept_failed=True)
-    latest = run_concurrently(spark, partial(_latest_load, bronze), LOADED_TABLES)
-    load = {"id": uuid.uuid4().hex, "after": dict(zip(LOADED_TABLES, latest)), "until": str(until)}
+    held = _bronze_extents(lake.bronze.completed(accept_failed=True), counted)
+    after = {name: extent.latest for name, extent in held.items()}
+    load = {"id": uuid.uuid4().hex, "after": after, "until": str(until)}
     write_json(spark, path, {**journal, "open": load})
-    report = _carry(source, lake, load)
+    report = _carry(source, lake, load, counted, repeated=str(until) in journal["applied"])
     write_json(spark, path, {"applied": sorted({*journal["applied"], str(until)}), "open": None})
     return report
 
@@ -60,11 +78,15 @@ def apply_loads(source: Tables, lake: Lake, untils: Sequence[datetime]) -> DataF
 
     ``reflagged`` counts the rows from before whose flag has changed.
     """
-    starting = [_flags(lake.silver, name) for name in LOADED_TABLES]
+    flagged = [name for name in LOADED_TABLES if _flag_columns(name)]
+    plain = [name for name in LOADED_TABLES if name not in flagged]
+    starting = [_flags(lake.silver, name) for name in flagged]
     before = run_concurrently(lake.spark, materialize, starting)
+    rows_before, counted = lake.silver.row_counts(plain), SharedResults()
     for until in untils:
-        apply_load(source, lake, until)
+        apply_load(source, lake, until, counted)
     silver = lake.silver.completed()
+    rows_after = _silver_rows(silver, counted)
 
     def compare(name: str, old: DataFrame) -> DataFrame:
         both = old.toDF("key", "was", "old").join(_flags(silver, name), "key", "full")
@@ -77,37 +99,61 @@ def apply_loads(source: Tables, lake: Lake, untils: Sequence[datetime]) -> DataF
             F.count_if(F.col("was") != F.col("flagged")).alias("reflagged"),
         )
 
-    return union_all(map(compare, LOADED_TABLES, before))
+    sizes = ((name, rows_before[name], rows_after[name], 0, 0, 0) for name in plain)
+    without_flags = literal_table(lake.spark, _COMPARISON, sizes)
+    return union_all([*map(compare, flagged, before), without_flags])
 
 
 @temporary_steps()
-def _carry(source: Tables, lake: Lake, load: dict) -> DataFrame:
-    """Every step here can be repeated under the same load without effect."""
+def _carry(
+    source: Tables,
+    lake: Lake,
+    load: dict,
+    counted: SharedResults,
+    *,
+    resumed: bool = False,
+    repeated: bool = False,
+) -> DataFrame:
+    """Carry one load through both layers, passing over the tables that it has no rows for.
+
+    A ``resumed`` load may have stopped anywhere, so it takes every step again; each can be repeated
+    without effect. A ``repeated`` one that brings no rows has set its flags already.
+    """
     spark, bronze, silver = lake.spark, lake.bronze, lake.silver
     manifests = bronze.begin_build(), silver.begin_build()
     due = F.col("_carregado_em") <= wall_clock(load["until"])
+    offered = _extents(Filtered(source, dict.fromkeys(LOADED_TABLES, due)))
+
+    def has_news(name: str) -> bool:
+        return (offered[name].latest or "") > (load["after"][name] or "")
 
     def in_load(name: str) -> Column:
         after = load["after"][name]
         return due & (F.col("_carregado_em") > wall_clock(after)) if after else due
 
-    def to_bronze(name: str) -> None:
+    def to_bronze(name: str) -> DataFrame:
         rows = source.read_as_found(name).where(in_load(name))
         instant = F.lit(manifests[0].started_at)
-        bronze.append_once(name, load["id"], with_lineage(rows, name, instant))
+        added = bronze.append_once(name, load["id"], with_lineage(rows, name, instant))
+        # Files that were moved in before a stop are no longer told apart from the older ones.
+        return bronze.read(name).where(in_load(name)) if resumed else added
 
     def to_silver(name: str) -> None:
-        if silver.has(name):
-            silver.append_once(name, load["id"], conformed.read_as_found(name).where(in_load(name)))
-        if not silver.has(name) or _has_stale_flags(silver, conformed, name):
+        if silver.has(name) and name in arrived:
+            silver.append_once(name, load["id"], conformed.conform(name, arrived[name]))
+        if not silver.has(name) or (flags_due and _has_stale_flags(silver, conformed, name)):
             silver.write(name, conformed.read_as_found(name))
 
-    run_concurrently(spark, to_bronze, LOADED_TABLES)
-    conformed = Conformed(bronze)
+    growing = [name for name in LOADED_TABLES if resumed or has_news(name)]
+    arrived = dict(zip(growing, run_concurrently(spark, to_bronze, growing), strict=True))
+    conformed, flags_due = Conformed(bronze), bool(arrived) or not repeated
     run_concurrently(spark, to_silver, LOADED_TABLES)
 
-    sides = [Filtered(source, dict.fromkeys(LOADED_TABLES, due)), bronze, silver]
-    counts = run_concurrently(spark, lambda side: side.row_counts(LOADED_TABLES), sides)
+    counts = [
+        {name: extent.rows for name, extent in offered.items()},
+        {name: extent.rows for name, extent in _bronze_extents(bronze, counted).items()},
+        _silver_rows(silver, counted),
+    ]
     rows = {name: [side[name] for side in counts] for name in LOADED_TABLES}
     for manifest, layer in zip(manifests, counts[1:], strict=True):
         manifest.close(layer == counts[0], loaded_until=load["until"], source_bronze_silver=rows)
@@ -115,20 +161,43 @@ def _carry(source: Tables, lake: Lake, load: dict) -> DataFrame:
     return literal_table(spark, _REPORT, report)
 
 
-def _latest_load(bronze: Layer, name: str) -> str | None:
-    return bronze.read(name).agg(F.max("_carregado_em").cast("string")).first()[0]
+def _extents(tables: Tables) -> dict[str, _Extent]:
+    """The extent of every table with a load time, from one pass over that column."""
+    times = union_all(
+        tables.read(name, "_carregado_em").withColumn("number", F.lit(number))
+        for number, name in enumerate(LOADED_TABLES)
+    )
+    found = times.groupBy("number").agg(F.count("*"), F.max("_carregado_em").cast("string"))
+    filled = {LOADED_TABLES[number]: _Extent(*figures) for number, *figures in found.collect()}
+    return dict.fromkeys(LOADED_TABLES, _Extent()) | filled
+
+
+def _bronze_extents(bronze: Layer, counted: SharedResults) -> dict[str, _Extent]:
+    return counted.get(_versions(bronze), partial(_extents, bronze))
+
+
+def _silver_rows(silver: Layer, counted: SharedResults) -> dict[str, int]:
+    return counted.get(_versions(silver), partial(silver.row_counts, LOADED_TABLES))
+
+
+def _versions(layer: Layer) -> tuple[str, ...]:
+    return layer.path, *map(layer.version, LOADED_TABLES)
 
 
 def _has_stale_flags(silver: Layer, conformed: Conformed, name: str) -> bool:
     if name not in _DERIVED_FLAGS:
         return False
-    stored, current = (side.read(name, *_DERIVED_FLAGS[name]) for side in (silver, conformed))
-    return not stored.distinct().subtract(current.distinct()).isEmpty()
+    key, flag, deserving = _DERIVED_FLAGS[name]
+    stored = silver.read(name, key, flag).distinct()
+    both = flag_members(stored, deserving(conformed.evidence), "deserved", row_key=key)
+    return not both.where(F.col(flag) != F.col("deserved")).isEmpty()
+
+
+def _flag_columns(name: str) -> list[str]:
+    return [rule.writes[0] for rule in RULES if rule.table == name and rule.writes]
 
 
 def _flags(silver: Layer, name: str) -> DataFrame:
-    """Rows counted by key and whether any flag is set; a table without flags is a single count."""
-    flags = [rule.writes[0] for rule in RULES if rule.table == name and rule.writes]
-    key = F.col(staging_schema(name).names[0]) if flags else F.lit("all")
-    flagged = F.expr(" OR ".join([*flags, "false"]))
+    """Rows counted by key and whether any flag is set."""
+    key, flagged = F.col(staging_schema(name).names[0]), F.expr(" OR ".join(_flag_columns(name)))
     return silver.read(name).groupBy(key.alias("key"), flagged.alias("flagged")).count()

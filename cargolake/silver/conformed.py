@@ -32,6 +32,10 @@ class Conformed(Tables):
     def read_as_found(self, name: str) -> DataFrame:
         return self._ruled(name, self._raw.read_as_found, set())
 
+    def conform(self, name: str, rows: DataFrame) -> DataFrame:
+        """Some of a table's raw rows, cleaned by the evidence of the whole tables."""
+        return self._ruled(name, lambda _: rows, set())
+
     def _ruled(self, name: str, read: Callable[[str], DataFrame], columns: set[str]) -> DataFrame:
         frame = lots(self._raw) if name == "lote" else read(name)
         for rule in RULES:

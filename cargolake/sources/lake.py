@@ -171,17 +171,21 @@ class Layer(Tables):
         writer = _writer(frame, "static", None).options(**own_folder)
         writer.mode("append").save(self.location(name))
 
-    def append_once(self, name: str, batch: str, frame: DataFrame) -> None:
+    def append_once(self, name: str, batch: str, frame: DataFrame) -> DataFrame:
         """As :meth:`append`, but repeating it under the same ``batch`` adds only what is missing.
 
         The rows are written aside to their end, and their files are then moved in one by one.
+        Returns the rows that this call has added, as stored.
         """
-        aside = Layer(self.spark, self.location("_appends", batch))
+        aside, schema = Layer(self.spark, self.location("_appends", batch)), self.read(name).schema
         if not aside.has(name):
-            aside.write(name, frame.select(self.read(name).columns))
+            aside.write(name, frame.select(schema.names))
         self._claim(name)
+        added = []
         for file in list_names(self.spark, aside.location(name)):
-            move(self.spark, aside.location(name, file), self.location(name, file))
+            added.append(self.location(name, file))
+            move(self.spark, aside.location(name, file), added[-1])
+        return self.spark.read.schema(schema).parquet(*added)
 
     def _table(self, name: str) -> DataFrame:
         schema = read_json(self.spark, self.location(name, _SCHEMA_FILE))

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from cargolake.gold.model import DerivedStar
 from cargolake.gold.refresh import REFRESHED_FACTS, refresh_facts
 from cargolake.plans.nightly import apply_load, apply_loads
 from cargolake.session import run_concurrently
+from cargolake.silver import rules
 from cargolake.silver.build import SILVER_TABLES, build_silver
 from cargolake.silver.conformed import Conformed
 from cargolake.sources import lake as lake_module
@@ -23,7 +25,7 @@ from cargolake.sources.lake import IncompleteLayer, Lake
 from cargolake.sources.schemas import LOADED_TABLES
 from cargolake.sources.tables import Filtered, StagingFolder
 from tests.support.compare import assert_rows, assert_same_table, rows_of
-from tests.support.files import Stop, data_files, document
+from tests.support.files import Stop, data_files, document, stop
 
 NEW_YEAR = datetime(2026, 1, 1)
 LATE = {"_carregado_em": "2026-02-01"}
@@ -162,3 +164,51 @@ def test_late_rows_change_the_flags_of_old_ones(spark, staging, lake):
         ("estoque_snapshot", 1, 1, 0, 0, 0),
     )
     assert untouched <= data_files(lake.path)
+
+
+def test_a_load_cleans_only_its_own_files_and_its_replay_none(spark, staging, lake, monkeypatch):
+    raw = StagingFolder(spark, staging(pedido=[{}, LATE], entrega=[{}]))
+    store_bronze_and_silver(before(raw, NEW_YEAR), lake)
+    earlier, real_append, read = data_files(lake.bronze.path), lake.silver.append_once, set()
+
+    def note_files(name, batch, frame):
+        read.update(Path(file).name for file in frame.inputFiles() if f"/{name}/" in file)
+        return real_append(name, batch, frame)
+
+    monkeypatch.setattr(lake.silver, "append_once", note_files)
+    report = rows_of(apply_load(raw, lake, datetime.max))
+    assert read == {Path(file).name for file in data_files(lake.bronze.path) - earlier} != set()
+
+    files = data_files(lake.path)
+    with monkeypatch.context() as patch:
+        patch.setattr(rules, "broken_timelines", stop)
+        patch.setattr(rules, "both_balances", stop)
+        assert rows_of(apply_load(raw, lake, datetime.max)) == report
+    assert data_files(lake.path) == files
+
+    # A replay still takes a row that has come since, and reports one that is dated too early.
+    grown = StagingFolder(spark, staging(pedido=[{}, LATE, {}], entrega=[{}, LATE]))
+    replayed = apply_load(grown, lake, datetime.max).where("source_rows > 0")
+    assert_rows(replayed, ("pedido", 3, 2, 2, False), ("entrega", 2, 2, 2, True))
+
+
+def test_loads_keep_repeated_rows_and_null_keys(spark, staging, lake):
+    twice = [{"id": 1}, {"id": 1}, {"id": 2, **LATE}, {"id": 2, **LATE}]
+    source = staging(
+        pedido=[{"ss": None}, {"ss": None, **LATE}, {"_carregado_em": None}],
+        pedido_item=twice,
+        agendamento=[LATE],
+        movimento_estoque=[*twice, {"item_id": None}],
+        estoque_snapshot=[{"qtde_saldo": 2}],
+    )
+    raw = StagingFolder(spark, source)
+    store_bronze_and_silver(before(raw, NEW_YEAR), lake)
+    assert_rows(
+        apply_loads(raw, lake, [datetime.max, datetime.max]),
+        ("pedido", 1, 2, 0, 0, 0),
+        ("pedido_item", 2, 4, 0, 0, 0),
+        ("agendamento", 0, 1, 0, 0, 0),
+        ("movimento_estoque", 3, 5, 0, 2, 1),
+        ("estoque_snapshot", 1, 1, 0, 0, 0),
+        *((name, 0, 0, 0, 0, 0) for name in ("pedido_fase", "entrega", "lancamento")),
+    )
