@@ -4,20 +4,23 @@ New rows name the years that they can bear on. Those years alone are rebuilt and
 is stored. Tables without a load time, such as items and code lists, are taken to be unchanged.
 """
 
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.dates import loaded_from
+from cargolake.gold.build import census
 from cargolake.gold.finance import posting_year
 from cargolake.gold.keys import extend_stored_dimensions
 from cargolake.gold.model import FACTS, DerivedStar, Star
 from cargolake.operators.cleaning import flag_members
-from cargolake.operators.joins import lookup_join, with_known_size
+from cargolake.operators.joins import with_known_size
 from cargolake.operators.reshape import union_all
 from cargolake.policy import TODAY
-from cargolake.session import run_concurrently
+from cargolake.session import SharedResults, run_concurrently
 from cargolake.silver.conformed import Conformed
 from cargolake.sources.files import read_json, write_json
 from cargolake.sources.lake import Layer
@@ -46,14 +49,16 @@ def refresh_facts(
     dimensions = extend_stored_dimensions(raw, gold, *REFRESHED_FACTS)
     star = DerivedStar(silver, today, dimensions, many_facts=True)
     news = _News(silver, loaded_since)
+    counts = census({name: gold.read(name) for name in REFRESHED_FACTS})
 
     def refresh(name: str) -> list[tuple]:
         # A stop can lose a year in the middle of its rewrite, so the years are noted first.
         stored, journal = gold.read(name), gold.location("_refreshing", f"{name}.json")
         unfinished = read_json(raw.spark, journal) or []
-        years = list({*unfinished, *news.years_borne_on(name, stored)})
+        before = {year: rows for (table, year), rows in counts.items() if table == name}
+        years = list({*unfinished, *news.years_borne_on(name, stored, before)})
         write_json(raw.spark, journal, years)
-        report = _rewrite_changed(gold, star, name, years)
+        report = _rewrite_changed(gold, star, name, years, before)
         write_json(raw.spark, journal, [])
         return report
 
@@ -61,10 +66,11 @@ def refresh_facts(
     return literal_table(raw.spark, _REPORT, (row for report in reports for row in report))
 
 
-def _rewrite_changed(gold: Layer, star: Star, name: str, years: list[int | None]) -> list[tuple]:
+def _rewrite_changed(
+    gold: Layer, star: Star, name: str, years: list[int | None], before: Mapping[int | None, int]
+) -> list[tuple]:
     """Rebuild these years of a fact, store those that differ, and account for all its years."""
     stored = gold.read(name)
-    before = dict(stored.groupBy("ano").count().collect())
     changes = {}
     if years:
         rebuilt = materialize(_in_years(star.read(name), years))
@@ -87,67 +93,109 @@ class _News:
     def __init__(self, silver: Conformed, loaded_since: datetime):
         self._silver = silver
         self._is_new = loaded_from(loaded_since)
-
-    def years_borne_on(self, name: str, stored: DataFrame) -> list[int | None]:
-        """The years that new rows belong to, were stored in before, or change old rows of."""
-        rule = {
-            "ft_saida": self._issues,
-            "ft_frete": lambda stored: self._postings(stored, "pedido", "pedido_item"),
-            "ft_mc_operacao": lambda stored: self._postings(stored, "pedido", "lancamento"),
-            "ft_armazenagem_cobranca": self._postings,
-            "ft_recebimento": self._receipts,
-            "ft_agendamento": self._appointments,
-            "ft_estoque_foto": self._snapshots,
-            "ft_validade": self._lots,
-            "ft_inventario": lambda _: [],
+        self._found = SharedResults()
+
+    def years_borne_on(
+        self, name: str, stored: DataFrame, stored_years: Collection[int | None]
+    ) -> set[int | None]:
+        """The years that new rows belong to, were stored in before, or change old rows of.
+
+        One row settles a year, so stored rows are searched only in the years not found yet.
+        """
+        in_source, *in_stored = {
+            "ft_saida": (self._issues, self._reflagged, self._moved_issues),
+            "ft_frete": (partial(self._postings, "pedido_item"), self._moved_postings),
+            "ft_mc_operacao": (partial(self._postings, "lancamento"), self._moved_postings),
+            "ft_armazenagem_cobranca": (self._new_postings, self._moved_postings),
+            "ft_recebimento": (self._new_receipts, self._moved_receipts),
+            "ft_agendamento": (self._new_appointments, self._moved_appointments),
+            "ft_estoque_foto": (self._new_snapshots, self._moved_snapshots),
+            "ft_validade": (None, self._lots),
+            "ft_inventario": (None,),
         }[name]
-        parts = [part.select("ano") for part in rule(stored)]
-        return [row.ano for row in union_all(parts).distinct().collect()] if parts else []
+        years = _years_of(in_source()) if in_source else set()
+        for search in in_stored:
+            if others := [year for year in stored_years if year not in years]:
+                years |= _years_of(search(_in_years(stored, others)))
+        return years
 
-    def _issues(self, stored: DataFrame) -> list[DataFrame]:
+    def _issues(self) -> DataFrame:
         ledger = self._silver.read("movimento_estoque", "id", "ss", "dt_movimento", "_carregado_em")
         ledger = ledger.withColumn("ano", F.year("dt_movimento"))
-        flags = stored.selectExpr("sk_item AS item_id", "ano", "fl_razao_nao_concilia AS was")
-        unreconciled = self._silver.evidence.unreconciled_items
-        reflagged = flag_members(flags.distinct(), unreconciled, "now", row_key="item_id")
-        return [
-            *self._new_or_moved(ledger, stored, "id"),
-            self._of_changed_orders(ledger, "pedido", "pedido_fase"),
-            reflagged.where("was != now"),
-        ]
+        return self._new_or_of_changed_orders(ledger, "pedido", "pedido_fase")
 
-    def _postings(self, stored: DataFrame, *order_tables: str) -> list[DataFrame]:
+    def _postings(self, order_table: str) -> DataFrame:
         postings = self._silver.read("lancamento").withColumn("ano", posting_year())
-        by_order = [self._of_changed_orders(postings, *order_tables)] if order_tables else []
-        return [*self._new_or_moved(postings, stored, "id"), *by_order]
+        return self._new_or_of_changed_orders(postings, "pedido", order_table)
+
+    def _new_or_of_changed_orders(self, rows: DataFrame, *tables: str) -> DataFrame:
+        orders = with_known_size(union_all(map(self._orders_with_new, tables)).distinct())
+        candidates = rows.where(self._is_new | F.col("ss").isNotNull())
+        marked = flag_members(candidates, orders, "order_changed", row_key="id")
+        return marked.where(self._is_new | F.col("order_changed"))
+
+    def _orders_with_new(self, table: str) -> DataFrame:
+        if table == "lancamento":
+            return self._new_postings().select("ss")
+        return self._silver.read(table, "ss", "_carregado_em").where(self._is_new).select("ss")
 
-    def _receipts(self, stored: DataFrame) -> list[DataFrame]:
+    def _new_postings(self) -> DataFrame:
+        postings = self._silver.read("lancamento").withColumn("ano", posting_year())
+        return self._once("postings", postings.where(self._is_new).select("id", "ss", "ano"))
+
+    def _new_receipts(self) -> DataFrame:
         lines = self._silver.read("agendamento").select("_carregado_em", F.inline("recebimentos"))
         lines = lines.selectExpr("*", "year(dt_recebimento) AS ano", "ordem AS ordem_recebimento")
-        return self._new_or_moved(lines, stored, "ordem_recebimento")
+        receipts = lines.where(self._is_new).select("ordem_recebimento", "ano").distinct()
+        return self._once("receipts", receipts)
 
-    def _appointments(self, stored: DataFrame) -> list[DataFrame]:
+    def _new_appointments(self) -> DataFrame:
         booked = self._silver.read("agendamento").withColumn("ano", F.year("dt_cadastro"))
-        return self._new_or_moved(booked, stored.withColumnRenamed("agendamento", "id"), "id")
+        return self._once("appointments", booked.where(self._is_new).select("id", "ano"))
 
-    def _snapshots(self, stored: DataFrame) -> list[DataFrame]:
+    def _new_snapshots(self) -> DataFrame:
         stock = self._silver.read("estoque_snapshot").withColumn("ano", F.year("dt_foto"))
-        return self._new_or_moved(stock, stored, "id")
+        return self._once("snapshots", stock.where(self._is_new).select("id", "ano"))
+
+    def _once(self, kind: str, new: DataFrame) -> DataFrame:
+        """The keys and years of the new rows of one kind, picked out once for all facts."""
+        return self._found.get(kind, partial(with_known_size, new))
+
+    def _reflagged(self, stored: DataFrame) -> DataFrame:
+        flags = stored.selectExpr("sk_item AS item_id", "ano", "fl_razao_nao_concilia AS was")
+        unreconciled = self._silver.evidence.unreconciled_items
+        reflagged = flag_members(flags.distinct(), unreconciled, "now", row_key="item_id")
+        return reflagged.where("was != now")
 
-    def _lots(self, stored: DataFrame) -> list[DataFrame]:
+    def _lots(self, stored: DataFrame) -> DataFrame:
         """Every lot carries a balance from the last snapshot."""
-        unchanged = self._silver.read("estoque_snapshot").where(self._is_new).isEmpty()
-        return [] if unchanged else [stored]
-
-    def _new_or_moved(self, rows: DataFrame, stored: DataFrame, key: str) -> list[DataFrame]:
-        new = rows.where(self._is_new)
-        keys = with_known_size(new.select(key).distinct())
-        return [new, stored.select(key, "ano").join(keys, key, "left_semi")]
-
-    def _of_changed_orders(self, rows: DataFrame, *tables: str) -> DataFrame:
-        loads = union_all(self._silver.read(name, "ss", "_carregado_em") for name in tables)
-        orders = with_known_size(loads.where(self._is_new).select("ss").distinct())
-        return lookup_join(rows, orders, "ss", "left_semi", spread_by="id")
+        return stored.limit(0) if self._new_snapshots().isEmpty() else stored
+
+    def _moved_issues(self, stored: DataFrame) -> DataFrame:
+        ledger = self._silver.read("movimento_estoque", "id", "_carregado_em")
+        return _loaded_again(stored, with_known_size(ledger.where(self._is_new).select("id")), "id")
+
+    def _moved_postings(self, stored: DataFrame) -> DataFrame:
+        return _loaded_again(stored, self._new_postings(), "id")
+
+    def _moved_receipts(self, stored: DataFrame) -> DataFrame:
+        return _loaded_again(stored, self._new_receipts(), "ordem_recebimento")
+
+    def _moved_appointments(self, stored: DataFrame) -> DataFrame:
+        booked = stored.withColumnRenamed("agendamento", "id")
+        return _loaded_again(booked, self._new_appointments(), "id")
+
+    def _moved_snapshots(self, stored: DataFrame) -> DataFrame:
+        return _loaded_again(stored, self._new_snapshots(), "id")
+
+
+def _loaded_again(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key a new row has, and which may therefore have left their year."""
+    return stored.select(key, "ano").join(new.select(key), key, "left_semi")
+
+
+def _years_of(rows: DataFrame) -> set[int | None]:
+    return {row.ano for row in rows.select("ano").distinct().collect()}
 
 
 def _in_years(rows: DataFrame, years: list[int | None]) -> DataFrame:

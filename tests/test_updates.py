@@ -9,7 +9,7 @@ import pytest
 
 from cargolake.bronze.extract import extract_tables
 from cargolake.functions.dates import loaded_from
-from cargolake.gold import tables
+from cargolake.gold import refresh, tables
 from cargolake.gold.build import write_table
 from cargolake.gold.incremental import merge_suppliers, refresh_tracking
 from cargolake.gold.keys import NUMBERED
@@ -22,6 +22,7 @@ from cargolake.silver.build import SILVER_TABLES, build_silver
 from cargolake.silver.conformed import Conformed
 from cargolake.sources import lake as lake_module
 from cargolake.sources.lake import IncompleteLayer, Lake
+from cargolake.sources.literals import literal_table
 from cargolake.sources.schemas import LOADED_TABLES
 from cargolake.sources.tables import Filtered, StagingFolder
 from tests.support.compare import assert_rows, assert_same_table, rows_of
@@ -104,6 +105,42 @@ def test_a_corrected_invoice_empties_the_year_that_it_leaves(spark, staging, lak
     assert_rows(lake.gold.read("ft_mc_operacao", "id", "ano"), (1, 2026))
 
 
+def test_new_rows_are_picked_out_once_however_odd(
+    spark, staging, lake, without_broadcasts, monkeypatch
+):
+    invoice = {"id": 1, "tipo": "ARMAZENAGEM", "competencia": "2026-01-01", **LATE}
+    source = staging(
+        pedido=[{"ss": 7, **LATE}, {"ss": None, **LATE}],
+        lancamento=[
+            invoice,
+            invoice,
+            {"id": None, "competencia": None, **LATE},
+            {"ss": 7, "competencia": "2022-01-01", "_carregado_em": None},
+            {"ss": None, "competencia": "2021-01-01"},
+        ],
+        movimento_estoque=[
+            {"dt_movimento": None, **LATE},
+            {"dt_movimento": "2024-01-01", "ss": 7},
+            {"dt_movimento": "2020-01-01"},
+        ],
+    )
+    picked, real_size = Counter(), refresh.with_known_size
+
+    def note_tables(rows):
+        picked.update(Path(file).stem for file in rows.inputFiles())
+        return real_size(rows)
+
+    monkeypatch.setattr(refresh, "with_known_size", note_tables)
+    news = refresh._News(Conformed(StagingFolder(spark, source)), NEW_YEAR)
+    stored = literal_table(spark, "id bigint, ano int", [(1, None), (None, 2023), (5, 2021)])
+    years = partial(news.years_borne_on, stored=stored, stored_years=[None, 2021, 2023])
+    assert years("ft_armazenagem_cobranca") == {2026, -1, None}
+    assert years("ft_frete") == years("ft_mc_operacao") == {2026, -1, None, 2022}
+    # With all its years found in the source, a stored fact is not searched at all.
+    assert news.years_borne_on("ft_saida", None, [2024]) == {None, 2024}
+    assert (picked["lancamento"], picked["movimento_estoque"]) == (1, 0)
+
+
 def test_a_year_lost_in_a_stopped_refresh_comes_back(spark, staging, lake, monkeypatch):
     items = [{"lotes": [{"dt_validade": "2027-01-01"}]}]
     raw = StagingFolder(spark, staging(item=items, estoque_snapshot=[{"qtde_saldo": 5, **LATE}]))
