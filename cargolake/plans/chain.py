@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cargolake.bronze.extract import extract_tables
 from cargolake.gold.build import build_gold
 from cargolake.gold.model import GOLD_TABLES
+from cargolake.operators.counts import YearCounts
 from cargolake.policy import TODAY
 from cargolake.quality.bands import BANDS_VERSION, Bands
 from cargolake.quality.gold_checks import judge_gold
@@ -44,6 +45,8 @@ class Settings:
     expected: Mapping[str, int] = field(default_factory=APPROVED_MEASURES.copy)
     today: date = TODAY
     years: Collection[int] | None = None
+    # The census of the gold that this run built, under the versions of the tables that it counted.
+    gold_rows: dict[tuple[str, ...], YearCounts] = field(default_factory=dict, init=False)
 
 
 class Outcome(NamedTuple):
@@ -74,6 +77,7 @@ def _write_silver(run: Settings) -> Outcome:
 def _write_gold(run: Settings) -> Outcome:
     silver, only_some_years = run.lake.silver.completed(accept_failed=True), run.years is not None
     report = build_gold(silver, run.lake.gold, run.today, keep_keys=only_some_years).collect()
+    run.gold_rows[_gold_versions(run.lake)] = {(name, year): rows for name, year, rows in report}
     return Outcome(report, len(GOLD_TABLES), sum(row.row_count for row in report))
 
 
@@ -82,7 +86,8 @@ def _check_gold(run: Settings) -> Outcome:
 
 
 def _publish(run: Settings) -> Outcome:
-    report = load_warehouse(run.lake, run.warehouse, run.years).collect()
+    counted = run.gold_rows.get(_gold_versions(run.lake))
+    report = load_warehouse(run.lake, run.warehouse, run.years, gold_rows=counted).collect()
     return Outcome(report, len(GOLD_TABLES), sum(row.warehouse_rows for row in report))
 
 
@@ -139,6 +144,10 @@ def lake_full_run(
     return literal_table(spark, _SUMMARY, run_chain(run, run_id, keep_going=True).collect())
 
 
+def _gold_versions(lake: Lake) -> tuple[str, ...]:
+    return tuple(map(lake.gold.version, GOLD_TABLES))
+
+
 def _record(outcome: Outcome) -> dict:
     report = [row.asDict() for row in outcome.report]
     return {

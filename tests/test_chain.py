@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import Row
 
+from cargolake.gold.build import census
 from cargolake.plans import chain
 from cargolake.sources.lake import Lake
-from tests.support.files import Stop
+from cargolake.sources.literals import literal_table
+from cargolake.warehouse import load
+from cargolake.warehouse.targets import FolderWarehouse
+from tests.support.files import Stop, stop
 
 NAMES = list(chain.STAGES)
 
@@ -61,3 +65,31 @@ def test_repeating_a_stage_repeats_all_that_were_built_on_it(run):
 def test_a_misspelt_stage_is_an_error(run):
     with pytest.raises(ValueError):
         run(until="silver")
+
+
+def test_publishing_counts_gold_again_only_if_it_has_changed(spark, tmp_path, monkeypatch):
+    lake, names = Lake(spark, tmp_path / "lake"), ("ft_frete", "dim_fase")
+    settings = chain.Settings(None, lake, FolderWarehouse(spark, tmp_path / "warehouse"))
+    invoices = literal_table(spark, "id bigint, ano int", [(1, 2024), (1, 2024), (None, None)])
+
+    def build_two_tables(_, gold, *__, **___):
+        gold.write("ft_frete", invoices, "ano")
+        gold.write("dim_fase", invoices.select("id").limit(0))
+        gold.begin_build().close(True)
+        counts = census({name: gold.read(name) for name in names})
+        rows = ((*key, count) for key, count in counts.items())
+        return literal_table(spark, "table_name string, ano int, row_count bigint", rows)
+
+    def publish():
+        return [row[1:] for row in chain.STAGES["warehouse_load"](settings).report]
+
+    monkeypatch.setattr(chain, "build_gold", build_two_tables)
+    for module in (chain, load):
+        monkeypatch.setattr(module, "GOLD_TABLES", names)
+    lake.silver.begin_build().close(True)
+    chain.STAGES["gold_build"](settings)
+    with monkeypatch.context() as patch:
+        patch.setattr(load, "census", stop)
+        assert publish() == [(None, 0, 0, True), (2024, 2, 2, True), (None, 1, 1, True)]
+    lake.gold.replace_partitions("ft_frete", invoices.distinct(), "ano")
+    assert publish() == [(None, 0, 0, True), (2024, 1, 1, True), (None, 1, 1, True)]
